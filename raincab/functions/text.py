@@ -94,3 +94,18 @@ def parse_weather_csv(line: Column | str) -> Column:
 def clean_station_name(name: Column) -> Column:
     """Drop every double quote and comma from a station name: ``A, NY US`` -> ``A NY US``."""
     return F.translate(name, '",', "")
+
+
+def evaluate_once(df, **exprs):
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst substitutes a column's expression into every filter and
+    projection that references it, so a costly parse used by several later
+    conditions would run several times per row.  Producing the columns
+    through a one-element ``inline`` makes them generator outputs, which
+    later filters can reference but not copy.
+    """
+    from pyspark.sql import functions as F
+
+    struct = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*df.columns, F.inline(F.array(struct)))

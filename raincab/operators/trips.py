@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from raincab.functions.calendar import trip_minutes
 from raincab.functions.text import (
     blank_to_null,
+    evaluate_once,
     field,
     is_decimal_text,
     is_integer_text,
@@ -48,8 +49,15 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep one row per (source_file, line_no); copies of a line are identical."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep one row per (source_file, line_no).
+
+    Copies of a (source_file, line_no) are identical lines, so every column
+    derived from a line is identical too and a plain ``distinct`` over the
+    projected columns removes exactly the copies.  It plans as a hash
+    aggregate combined map-side, without the sort a ``first()`` per column
+    would need.
+    """
+    return df.distinct()
 
 
 def tag_trip_lines(
@@ -65,15 +73,15 @@ def tag_trip_lines(
     no_zone, kept, tested in that order), ``reason`` for rejected lines
     (bad_time or bad_number) and the typed trip columns.  Empty passengers
     read as 1 and empty distance, fare and tip as 0; an unparseable value
-    rejects the line instead of taking a default.  Nothing is shuffled.
+    rejects the line instead of taking a default.  Nothing is shuffled, and
+    the split and each field check run once per line.
     """
-    f = split_fields(F.col("line"))
-    raw = {name: field(F.col("_f"), pos) for name, pos in [
+    split = evaluate_once(lines, _f=split_fields(F.col("line")))
+    f = F.col("_f")
+    raw = {name: field(f, pos) for name, pos in [
         ("pickup", PICKUP), ("dropoff", DROPOFF), ("passengers", PASSENGERS),
         ("distance", DISTANCE), ("zone", ZONE), ("fare", FARE), ("tip", TIP),
     ]}
-    pickup = parse_timestamp(raw["pickup"])
-    dropoff = parse_timestamp(raw["dropoff"])
 
     def bad_int(v):
         return (v != "") & ~is_integer_text(v)
@@ -81,43 +89,51 @@ def tag_trip_lines(
     def bad_dec(v):
         return (v != "") & ~is_decimal_text(v)
 
-    bad_time = pickup.isNull() | dropoff.isNull()
-    bad_number = (
-        bad_int(raw["passengers"]) | bad_int(raw["zone"])
-        | bad_dec(raw["distance"]) | bad_dec(raw["fare"]) | bad_dec(raw["tip"])
-    )
-    reason = F.when(bad_time, F.lit("bad_time")).when(bad_number, F.lit("bad_number"))
-
     def dec_or_zero(v):
         return F.coalesce(blank_to_null(v).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
 
-    typed = (
-        lines.withColumn("_f", f)
-        .withColumn("_size", F.size("_f"))
-        .withColumn("_head", field(F.col("_f"), 0))
-        .withColumn("_examined", (F.coalesce(F.col("_head"), F.lit("")) != "VendorID") & (F.col("_size") >= MIN_TRIP_FIELDS))
-        .withColumn("reason", F.when(F.col("_examined"), reason))
-        .withColumn("_ok", F.col("_examined") & F.col("reason").isNull())
-        .withColumn("pickup", F.when(F.col("_ok"), pickup))
-        .withColumn("dropoff", F.when(F.col("_ok"), dropoff))
-        .withColumn("passengers", F.when(F.col("_ok"), F.coalesce(blank_to_null(raw["passengers"]).try_cast("int"), F.lit(1))))
-        .withColumn("distance", F.when(F.col("_ok"), dec_or_zero(raw["distance"])))
-        .withColumn("zone", F.when(F.col("_ok"), blank_to_null(raw["zone"]).try_cast("int")))
-        .withColumn("fare", F.when(F.col("_ok"), dec_or_zero(raw["fare"])))
-        .withColumn("tip", F.when(F.col("_ok"), dec_or_zero(raw["tip"])))
-        .withColumn("minutes", trip_minutes(F.col("pickup"), F.col("dropoff")))
-        .withColumn("day", F.col("pickup").cast("date"))
+    head = field(f, 0)
+    size = F.size(f)
+    examined = (F.coalesce(head, F.lit("")) != "VendorID") & (size >= MIN_TRIP_FIELDS)
+    checked = evaluate_once(
+        split,
+        _header=F.coalesce(head == "VendorID", F.lit(False)),
+        _short=size < MIN_TRIP_FIELDS,
+        _examined=examined,
+        _pickup=F.when(examined, parse_timestamp(raw["pickup"])),
+        _dropoff=F.when(examined, parse_timestamp(raw["dropoff"])),
+        _bad_number=examined & (
+            bad_int(raw["passengers"]) | bad_int(raw["zone"])
+            | bad_dec(raw["distance"]) | bad_dec(raw["fare"]) | bad_dec(raw["tip"])
+        ),
+    )
+    bad_time = F.col("_examined") & (F.col("_pickup").isNull() | F.col("_dropoff").isNull())
+    reason = F.when(bad_time, F.lit("bad_time")).when(F.col("_bad_number"), F.lit("bad_number"))
+    typed = evaluate_once(checked, reason=reason)
+    ok = F.col("_examined") & F.col("reason").isNull()
+    typed = evaluate_once(
+        typed,
+        pickup=F.when(ok, F.col("_pickup")),
+        dropoff=F.when(ok, F.col("_dropoff")),
+        passengers=F.when(ok, F.coalesce(blank_to_null(raw["passengers"]).try_cast("int"), F.lit(1))),
+        distance=F.when(ok, dec_or_zero(raw["distance"])),
+        zone=F.when(ok, blank_to_null(raw["zone"]).try_cast("int")),
+        fare=F.when(ok, dec_or_zero(raw["fare"])),
+        tip=F.when(ok, dec_or_zero(raw["tip"])),
+        minutes=F.when(ok, trip_minutes(F.col("_pickup"), F.col("_dropoff"))),
+        day=F.when(ok, F.col("_pickup").cast("date")),
     )
     line_class = (
-        F.when(F.col("_head") == "VendorID", F.lit(HEADER))
-        .when(F.col("_size") < MIN_TRIP_FIELDS, F.lit(SHORT))
+        F.when(F.col("_header"), F.lit(HEADER))
+        .when(F.col("_short"), F.lit(SHORT))
         .when(F.col("reason").isNotNull(), F.lit(REJECTED))
         .when((F.year("pickup") < first_year) | (F.year("dropoff") > last_year), F.lit(OUT_OF_YEARS))
         .when(~F.col("minutes").between(min_minutes, max_minutes), F.lit(BAD_DURATION))
         .when(F.col("zone").isNull(), F.lit(NO_ZONE))
         .otherwise(F.lit(KEPT))
     )
-    return typed.withColumn("line_class", line_class).drop("_f", "_size", "_head", "_examined", "_ok")
+    out = evaluate_once(typed, line_class=line_class)
+    return out.drop("_f", "_header", "_short", "_examined", "_pickup", "_dropoff", "_bad_number")
 
 
 PARSED_COLUMNS = [

@@ -16,6 +16,7 @@ from raincab.functions.numbers import mean_to_cents
 from raincab.functions.text import (
     blank_to_null,
     clean_station_name,
+    evaluate_once,
     is_decimal_text,
     is_real_text,
     parse_date,
@@ -27,8 +28,13 @@ HEADER_STATION = "STATION"
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); copies of a line are identical."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no).
+
+    Copies of a line are identical, so a ``distinct`` over columns derived
+    from the line removes exactly the copies, as a map-side combined hash
+    aggregate.
+    """
+    return df.distinct()
 
 
 def tag_weather_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def tag_weather_lines(lines: DataFrame) -> DataFrame:
     def real(v):
         return F.when(is_real_text(v), v.try_cast("double"))
 
-    parsed = lines.withColumn("_r", parse_weather_csv(F.col("line")))
+    parsed = evaluate_once(lines, _r=parse_weather_csv(F.col("line")))
     is_header = F.coalesce(parsed["_r"]["f0"] == HEADER_STATION, F.lit(False))
     return parsed.select(
         *lines.columns,
@@ -87,7 +93,7 @@ def weather_rejects(lines: DataFrame) -> DataFrame:
 
 def line_station(lines: DataFrame) -> DataFrame:
     """Add ``station``: field 0 of each line, unquoted."""
-    return lines.withColumn("station", parse_weather_csv(F.col("line"))["f0"])
+    return evaluate_once(lines, station=parse_weather_csv(F.col("line"))["f0"])
 
 
 def keep_used_station_lines(lines: DataFrame, used_stations: DataFrame) -> DataFrame:
