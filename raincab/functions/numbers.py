@@ -49,4 +49,5 @@ def pearson(x: Column, y: Column, n: Column) -> Column:
     raises on a zero variance.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(n >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # greatest/least skip NULLs, so the clamp must not see an undefined r.
+    return F.when((n >= 2) & r.isNotNull() & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
