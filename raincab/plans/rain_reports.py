@@ -155,3 +155,21 @@ def borough_day_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def borough_rain_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per borough, Pearson r over days of total rain against raw ride counts."""
     return A.borough_rain_correlation(borough_day_totals(spark, base_dir), B.daily_rain(spark, base_dir))
+
+
+def rain_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaled zone-day rides regressed on weekday, season and first-reported rain."""
+    from raincab.operators.modeling import rain_demand_model as fit
+
+    stored = write_parquet(_first_rain(spark, base_dir), join_path(new_run_dir(spark, "rain_demand_model"), "first_rain"))
+    return fit(stored, "rides_norm")
+
+
+def zone_correlation_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone, a 95% Poisson-bootstrap interval for the rain to scaled rides correlation."""
+    from raincab.operators.modeling import bootstrap_correlation
+
+    stored = write_parquet(
+        _first_rain(spark, base_dir), join_path(new_run_dir(spark, "zone_correlation_bootstrap"), "first_rain")
+    )
+    return bootstrap_correlation(stored, "zone", "rain", "rides_norm")
