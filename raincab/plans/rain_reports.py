@@ -173,3 +173,78 @@ def zone_correlation_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
         _first_rain(spark, base_dir), join_path(new_run_dir(spark, "zone_correlation_bootstrap"), "first_rain")
     )
     return bootstrap_correlation(stored, "zone", "rain", "rides_norm")
+
+
+# The scaling and the rain join in plain SQL over the raw tables.  Scores are
+# min-max scaled per weekday (Sunday = 0) and printed to five places, which
+# rounds the exact binary value as the library does; an empty range is NULL.
+def _zone_day_ctes() -> str:
+    from raincab.plans.trip_reports import VALID_TRIPS_SQL
+
+    return VALID_TRIPS_SQL + """,
+zone_day AS (
+  SELECT day, zone, count(*)::BIGINT AS rides, sum(minutes)::BIGINT AS minutes FROM valid GROUP BY day, zone),
+city_day AS (
+  SELECT day, count(*)::BIGINT AS rides, sum(minutes)::BIGINT AS minutes FROM valid GROUP BY day),
+zone_bounds AS (
+  SELECT dayofweek(day)::INTEGER AS weekday, min(rides) AS rides_lo, max(rides) AS rides_hi,
+         min(minutes) AS minutes_lo, max(minutes) AS minutes_hi
+  FROM zone_day GROUP BY 1),
+city_bounds AS (
+  SELECT dayofweek(day)::INTEGER AS weekday, min(rides) AS rides_lo, max(rides) AS rides_hi,
+         min(minutes) AS minutes_lo, max(minutes) AS minutes_hi
+  FROM city_day GROUP BY 1),
+zone_day_norm AS (
+  SELECT z.day, dayofweek(z.day)::INTEGER AS weekday, z.zone,
+    CASE WHEN b.rides_hi <> b.rides_lo THEN
+      printf('%.5f', (z.rides - b.rides_lo)::DOUBLE / (b.rides_hi - b.rides_lo)::DOUBLE)::DOUBLE END AS rides_norm,
+    CASE WHEN b.minutes_hi <> b.minutes_lo THEN
+      printf('%.5f', (z.minutes - b.minutes_lo)::DOUBLE / (b.minutes_hi - b.minutes_lo)::DOUBLE)::DOUBLE END AS minutes_norm
+  FROM zone_day z LEFT JOIN zone_bounds b ON dayofweek(z.day) = b.weekday),
+city_day_norm AS (
+  SELECT c.day, dayofweek(c.day)::INTEGER AS weekday,
+    CASE WHEN b.rides_hi <> b.rides_lo THEN
+      printf('%.5f', (c.rides - b.rides_lo)::DOUBLE / (b.rides_hi - b.rides_lo)::DOUBLE)::DOUBLE END AS rides_norm,
+    CASE WHEN b.minutes_hi <> b.minutes_lo THEN
+      printf('%.5f', (c.minutes - b.minutes_lo)::DOUBLE / (b.minutes_hi - b.minutes_lo)::DOUBLE)::DOUBLE END AS minutes_norm
+  FROM city_day c LEFT JOIN city_bounds b ON dayofweek(c.day) = b.weekday)"""
+
+
+def _study_ctes() -> str:
+    from raincab.plans.station_reports import GEO_CTES
+    from raincab.plans.weather_reports import WEATHER_CTES
+
+    return _zone_day_ctes() + "," + GEO_CTES + "," + WEATHER_CTES + """,
+joined AS (
+  SELECT z.day, z.weekday, z.zone, z.rides_norm, z.minutes_norm, c.rain AS r1, d.rain AS r2, e.rain AS r3
+  FROM zone_day_norm z
+  LEFT JOIN lookup l ON z.zone = l.zone
+  LEFT JOIN weather c ON l.w1 = c.station AND z.day = c.day
+  LEFT JOIN weather d ON l.w2 = d.station AND z.day = d.day
+  LEFT JOIN weather e ON l.w3 = e.station AND z.day = e.day),
+first_rain AS (
+  SELECT day, zone, rides_norm, minutes_norm, coalesce(r1, r2, r3) AS rain,
+         (CASE WHEN r1 IS NOT NULL THEN 1 WHEN r2 IS NOT NULL THEN 2 ELSE 3 END)::INTEGER AS source_rank
+  FROM joined WHERE coalesce(r1, r2, r3) IS NOT NULL)
+"""
+
+
+ZONE_RIDE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, rides_lo AS lo, rides_hi AS hi FROM zone_bounds"
+ZONE_MINUTE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, minutes_lo AS lo, minutes_hi AS hi FROM zone_bounds"
+CITY_RIDE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, rides_lo AS lo, rides_hi AS hi FROM city_bounds"
+CITY_MINUTE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, minutes_lo AS lo, minutes_hi AS hi FROM city_bounds"
+NORMALISE_ZONE_DAY_SQL = _zone_day_ctes() + "\nSELECT day, weekday, zone, rides_norm, minutes_norm FROM zone_day_norm"
+NORMALISE_CITY_DAY_SQL = _zone_day_ctes() + "\nSELECT day, weekday, rides_norm, minutes_norm FROM city_day_norm"
+ZONE_RAIN_JOIN_SQL = _study_ctes() + "SELECT day, weekday, zone, rides_norm, minutes_norm, r1, r2, r3 FROM joined"
+ZONE_DAY_FIRST_RAIN_SQL = _study_ctes() + "SELECT day, zone, rides_norm, minutes_norm, rain, source_rank FROM first_rain"
+ZONE_RAIN_CORRELATION_SQL = _study_ctes() + """
+SELECT zone, count(*)::BIGINT AS n,
+  CASE WHEN count(*) >= 2 AND stddev_pop(rain::DOUBLE) * stddev_pop(rides_norm) > 0
+       THEN greatest(-1.0, least(1.0, covar_pop(rain::DOUBLE, rides_norm)
+                                      / (stddev_pop(rain::DOUBLE) * stddev_pop(rides_norm)))) END AS r
+FROM first_rain WHERE rides_norm IS NOT NULL GROUP BY zone
+"""
+CITY_RAIN_JOIN_SQL = _study_ctes() + """
+SELECT c.day, c.weekday, c.rides_norm, c.minutes_norm, d.rain_total, d.rain_avg
+FROM city_day_norm c JOIN daily d ON c.day = d.day
+"""

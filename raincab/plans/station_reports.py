@@ -65,3 +65,47 @@ def zone_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_position_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations whose reported position differs from their inventory position."""
     return geo.station_position_drift(B.parsed_weather(spark, base_dir), tables.station_inventory(spark, base_dir))
+
+
+# The zone and station matching in plain SQL over the raw tables, as an
+# independent statement of the same rules: bounding-box centres from every
+# coordinate pair written in the WKT, then the three nearest located
+# stations by flat distance in degrees, ties to the smaller station id.
+GEO_CTES = r"""
+centres AS (
+  SELECT object_id::INTEGER AS zone, location_id::INTEGER AS location_id,
+    (list_min(list_transform(regexp_extract_all(geometry_wkt,
+        '([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\s+([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)', 2), lambda x: x::DOUBLE))
+   + list_max(list_transform(regexp_extract_all(geometry_wkt,
+        '([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\s+([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)', 2), lambda x: x::DOUBLE))) / 2 AS lat,
+    (list_min(list_transform(regexp_extract_all(geometry_wkt,
+        '([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\s+([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)', 1), lambda x: x::DOUBLE))
+   + list_max(list_transform(regexp_extract_all(geometry_wkt,
+        '([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\s+([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)', 1), lambda x: x::DOUBLE))) / 2 AS lon
+  FROM zone_shapes),
+located AS (SELECT zone, lat, lon FROM centres WHERE lat IS NOT NULL AND lon IS NOT NULL),
+stations AS (
+  SELECT station_id AS station, latitude AS lat, longitude AS lon
+  FROM station_inventory WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+distances AS (
+  SELECT c.zone, s.station,
+         sqrt((c.lat - s.lat) * (c.lat - s.lat) + (c.lon - s.lon) * (c.lon - s.lon)) AS distance
+  FROM located c CROSS JOIN stations s),
+nearest AS (
+  SELECT zone, rank, station, distance FROM (
+    SELECT zone, station, distance,
+           row_number() OVER (PARTITION BY zone ORDER BY distance, station)::INTEGER AS rank
+    FROM distances) WHERE rank <= 3),
+lookup AS (
+  SELECT l.zone,
+         max(CASE WHEN n.rank = 1 THEN n.station END) AS w1,
+         max(CASE WHEN n.rank = 2 THEN n.station END) AS w2,
+         max(CASE WHEN n.rank = 3 THEN n.station END) AS w3
+  FROM located l LEFT JOIN nearest n ON l.zone = n.zone GROUP BY l.zone),
+usage AS (SELECT station, count(*)::BIGINT AS zones FROM nearest GROUP BY station)
+"""
+
+ZONE_CENTRES_SQL = "WITH " + GEO_CTES + "SELECT zone, location_id, lat, lon FROM centres"
+NEAREST_STATIONS_SQL = "WITH " + GEO_CTES + "SELECT zone, rank, station, distance FROM nearest"
+STATION_LOOKUP_SQL = "WITH " + GEO_CTES + "SELECT zone, w1, w2, w3 FROM lookup"
+STATION_USAGE_SQL = "WITH " + GEO_CTES + "SELECT station, zones FROM usage"

@@ -88,3 +88,58 @@ def file_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         "source_file", "dataset", "period_start",
         F.datediff(F.to_date("arrived_at"), F.col("period_start")).cast("int").alias("lag_days"),
     )
+
+
+# Weather cleaning in plain SQL over the raw tables: quoted fields are split
+# with a pattern (a quoted field may hold commas), lines of used stations
+# with a good date, good coordinates and a rain value are kept, and every
+# distinct (file, line) counts once.  Needs the GEO_CTES of station_reports.
+WEATHER_CTES = r"""
+wl AS (SELECT DISTINCT source_file, line_no, line FROM weather_lines),
+wf AS (
+  SELECT source_file, line_no, line,
+         list_transform(regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,"]*)', 1),
+                        lambda x: nullif(regexp_replace(x, '^"(.*)"$', '\1'), '')) AS f
+  FROM wl),
+wt AS (
+  SELECT source_file, line_no, line, f[1] AS station, f[2] AS name, f[3] AS lat_t, f[4] AS lon_t,
+         f[6] AS date_t, f[8] AS rain_t,
+         coalesce(f[1] = 'STATION', false) AS is_header
+  FROM wf),
+wr AS (
+  SELECT *,
+    CASE WHEN NOT coalesce(regexp_full_match(date_t, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_cast(date_t AS DATE) IS NOT NULL, false) THEN 'bad_date'
+         WHEN (lat_t IS NOT NULL AND NOT (regexp_full_match(lat_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                          AND try_cast(lat_t AS DOUBLE) IS NOT NULL))
+           OR (lon_t IS NOT NULL AND NOT (regexp_full_match(lon_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                          AND try_cast(lon_t AS DOUBLE) IS NOT NULL)) THEN 'bad_coordinate'
+         WHEN rain_t IS NOT NULL AND NOT (regexp_full_match(rain_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                                          AND try_cast(rain_t AS DECIMAL(18,2)) IS NOT NULL) THEN 'bad_rain'
+    END AS reason
+  FROM wt),
+weather AS (
+  SELECT day, rain, station, name, lat, lon FROM (
+    SELECT DISTINCT source_file, line_no, try_cast(date_t AS DATE) AS day,
+           try_cast(rain_t AS DECIMAL(18,2)) AS rain, station,
+           replace(replace(name, '"', ''), ',', '') AS name,
+           try_cast(lat_t AS DOUBLE) AS lat, try_cast(lon_t AS DOUBLE) AS lon
+    FROM wr
+    WHERE NOT is_header AND reason IS NULL AND rain_t IS NOT NULL
+      AND station IN (SELECT station FROM usage WHERE station <> 'STATION'))),
+daily AS (
+  SELECT day, sum(rain)::DECIMAL(18,2) AS rain_total,
+         (((CAST(sum(rain) * 100 AS BIGINT) * 2 + count(*)) // (2 * count(*)))::DECIMAL(18,0) * 0.01)::DECIMAL(18,2) AS rain_avg,
+         count(*)::BIGINT AS n
+  FROM weather GROUP BY day)
+"""
+
+
+def _with_geo(select: str) -> str:
+    from raincab.plans.station_reports import GEO_CTES
+
+    return "WITH " + GEO_CTES + "," + WEATHER_CTES + select
+
+
+CLEAN_WEATHER_SQL = _with_geo("SELECT day, rain, station, name, lat, lon FROM weather")
+DAILY_RAIN_SQL = _with_geo("SELECT day, rain_total, rain_avg, n FROM daily")

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raincab.sources.stages import join_path, path_exists
 
 LANDING_SCHEMA = "source_file string, line_no bigint, line string"
 LINE_KEY = ["source_file", "line_no"]
+# What every ledger holds, as read back from its batch and file folders.
+LEDGER_SCHEMA = "line_no bigint, batch int, source_file string"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,7 +51,7 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int, files: list[s
     """
     if not files or not path_exists(spark, root):
         return None
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.schema(LEDGER_SCHEMA).option("basePath", root).parquet(root)
     return df.filter((F.col("batch") < batch_id) & F.col("source_file").isin(files)).drop("batch")
 
 
@@ -61,9 +64,17 @@ def fresh_lines(batch: DataFrame, ledger_root: str, batch_id: int, files: list[s
     return lines
 
 
-def record_lines(keys: DataFrame, ledger_root: str, batch_id: int) -> None:
-    """Record the batch's (source_file, line_no) keys, partitioned by file."""
-    keys.write.mode("overwrite").partitionBy("source_file").parquet(batch_folder(ledger_root, batch_id))
+def record_lines(keys: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
+    """Record the batch's (source_file, line_no) keys, partitioned by file; returns them read back."""
+    return write_by_file(keys, batch_folder(ledger_root, batch_id))
+
+
+def write_by_file(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by source_file and read it back (also when it has no rows)."""
+    df.write.mode("overwrite").partitionBy("source_file").parquet(path)
+    others = [f for f in df.schema.fields if f.name != "source_file"]
+    schema = StructType(others + [f for f in df.schema.fields if f.name == "source_file"])
+    return df.sparkSession.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def add_totals(current: DataFrame, delta: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:

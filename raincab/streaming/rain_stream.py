@@ -18,7 +18,7 @@ from raincab.functions.numbers import mean_to_cents
 from raincab.operators import weather as W
 from raincab.sources import versions
 from raincab.sources.stages import join_path
-from raincab.streaming.batches import add_totals, batch_files, batch_folder, fresh_lines, record_lines
+from raincab.streaming.batches import add_totals, batch_files, fresh_lines, record_lines
 
 RAIN_STATE_SCHEMA = "day date, rain_total decimal(18,2), n bigint"
 RAIN_MEASURES = {"rain_total": "decimal(18,2)", "n": "bigint"}
@@ -34,9 +34,7 @@ def daily_rain_batch(out_dir: str, used_stations: DataFrame):
             files = batch_files(batch)
             ledger = join_path(out_dir, "lines")
             fresh = fresh_lines(batch, ledger, batch_id, files)
-            path = batch_folder(ledger, batch_id)
-            record_lines(fresh.select("source_file", "line_no").distinct(), ledger, batch_id)
-            stored = spark.read.option("basePath", path).parquet(path)
+            stored = record_lines(fresh.select("source_file", "line_no").distinct(), ledger, batch_id)
             # Only lines recorded by this batch count, read back through the ledger.
             new_lines = batch.select("source_file", "line_no", "line").join(stored, ["source_file", "line_no"], "left_semi")
             weather = W.clean_weather(W.keep_used_station_lines(new_lines, used_stations))

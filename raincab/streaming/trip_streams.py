@@ -23,6 +23,7 @@ from raincab.streaming.batches import (
     batch_files,
     batch_folder,
     fresh_lines,
+    write_by_file,
 )
 
 ZONE_DAY_SCHEMA = (
@@ -41,15 +42,11 @@ CLOCK_SCHEMA = "clock timestamp_ntz"
 CLOSE_AFTER_DAYS = 91
 
 
-def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, **limits) -> DataFrame:
+def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, files: list[str], **limits) -> DataFrame:
     """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags."""
-    spark = batch.sparkSession
-    files = batch_files(batch)
     ledger = join_path(out_dir, "lines")
     fresh = fresh_lines(batch, ledger, batch_id, files)
-    path = batch_folder(ledger, batch_id)
-    tagged_trip_lines(fresh, **limits).write.mode("overwrite").partitionBy("source_file").parquet(path)
-    tagged = spark.read.option("basePath", path).parquet(path)
+    tagged = write_by_file(tagged_trip_lines(fresh, **limits), batch_folder(ledger, batch_id))
     rejected_lines(tagged).write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "trip_rejects"), batch_id))
     return tagged
 
@@ -61,7 +58,7 @@ def zone_day_batch(out_dir: str, **limits):
         spark = batch.sparkSession
         batch.persist()
         try:
-            tagged = _classify_batch(batch, batch_id, out_dir, **limits)
+            tagged = _classify_batch(batch, batch_id, out_dir, batch_files(batch), **limits)
             delta = T.zone_day_totals(kept_trips(tagged))
             root = join_path(out_dir, "zone_day")
             current = versions.read_latest(spark, root, ZONE_DAY_SCHEMA, before=batch_id)
@@ -112,7 +109,7 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
         batch.persist()
         try:
             files = batch_files(batch)
-            tagged = _classify_batch(batch, batch_id, out_dir, **limits)
+            tagged = _classify_batch(batch, batch_id, out_dir, files, **limits)
             delivered = arrivals.filter(F.col("source_file").isin(files)).select(
                 "source_file", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
             )
