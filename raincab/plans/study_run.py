@@ -62,7 +62,7 @@ def run_study(
 
     tagged = stage(
         "trip_lines_tagged", lambda: tagged_trip_lines(tables.trip_lines(spark, base_dir), **limits),
-        ["line_class", "month"],
+        ["line_class"],
     )
     stage("trip_rejects", lambda: rejected_lines(tagged))
     zone_day = stage("zone_day", lambda: T.zone_day_totals(kept_trips(tagged)))

@@ -2,7 +2,7 @@
 
 ``stage_trip_lines`` is the one pass over the raw trip text.  It classifies
 every distinct line, keeps the text only for rejected lines, and writes a
-single table partitioned by line class and pickup month.  Everything else
+single table partitioned by line class.  Everything else
 (valid trips by month, the rejects quarantine, the day roll-ups, the audit)
 reads that table with partition pruning instead of rescanning the raw files.
 """
@@ -36,7 +36,7 @@ def tagged_trip_lines(lines: DataFrame, **limits) -> DataFrame:
 def stage_trip_lines(lines: DataFrame, out_dir: str, **limits) -> DataFrame:
     """Write the classified trip lines under ``out_dir/trip_lines_tagged`` and read them back."""
     path = join_path(out_dir, "trip_lines_tagged")
-    return write_parquet(tagged_trip_lines(lines, **limits), path, partition_by=["line_class", "month"])
+    return write_parquet(tagged_trip_lines(lines, **limits), path, partition_by=["line_class"])
 
 
 def kept_trips(tagged: DataFrame) -> DataFrame:

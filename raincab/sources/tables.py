@@ -39,14 +39,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions than cores.
+
+    A raw text table stored as one large row group is read by a single task,
+    which would then parse every line alone.  Large inputs split into far
+    more partitions than there are cores and are returned unchanged, so the
+    extra exchange only ever happens for small tables.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def trip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw trip file lines: source_file, line_no, line."""
-    return read_table(spark, base_dir, "trip_lines")
+    return spread_over_cores(read_table(spark, base_dir, "trip_lines"))
 
 
 def weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw weather export lines: source_file, line_no, line."""
-    return read_table(spark, base_dir, "weather_lines")
+    return spread_over_cores(read_table(spark, base_dir, "weather_lines"))
 
 
 def station_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
