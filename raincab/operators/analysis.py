@@ -207,3 +207,16 @@ def borough_rain_correlation(borough_days: DataFrame, rain: DataFrame) -> DataFr
     """Per borough, Pearson r over days of total daily rain against raw ride counts."""
     pairs = borough_days.join(rain.select("day", "rain_total"), "day", "inner")
     return correlation_by(pairs, ["borough"], "rain_total", "rides")
+
+
+def lagged_rain_correlation(zone_day_norm: DataFrame, first_rain: DataFrame, lag_days: int = 1) -> DataFrame:
+    """Per zone, Pearson r between scaled rides and the first-reported rain ``lag_days`` earlier.
+
+    The earlier day's rain is that zone-day's first-reported value (the mean
+    when repeated reports give several); each scaled zone-day pairs with it
+    through an equi-join on (zone, shifted day), one row per zone-day.
+    """
+    earlier = first_rain.groupBy("zone", "day").agg(F.avg(F.col("rain").cast("double")).alias("earlier_rain"))
+    shifted = earlier.select("zone", F.date_add(F.col("day"), lag_days).alias("day"), "earlier_rain")
+    pairs = zone_day_norm.select("zone", "day", "rides_norm").join(shifted, ["zone", "day"])
+    return correlation_by(pairs, ["zone"], "earlier_rain", "rides_norm")

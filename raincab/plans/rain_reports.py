@@ -248,3 +248,23 @@ CITY_RAIN_JOIN_SQL = _study_ctes() + """
 SELECT c.day, c.weekday, c.rides_norm, c.minutes_norm, d.rain_total, d.rain_avg
 FROM city_day_norm c JOIN daily d ON c.day = d.day
 """
+
+
+def zone_rain_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone, Pearson r between scaled rides and the previous day's first-reported rain."""
+    return A.lagged_rain_correlation(B.zone_day_norm(spark, base_dir), _first_rain(spark, base_dir), 1)
+
+
+ZONE_RAIN_LAG_CORRELATION_SQL = _study_ctes() + """,
+earlier AS (
+  SELECT zone, day + INTERVAL 1 DAY AS day, avg(rain::DOUBLE) AS earlier_rain FROM first_rain GROUP BY zone, day),
+pairs AS (
+  SELECT z.zone, z.rides_norm, e.earlier_rain
+  FROM zone_day_norm z JOIN earlier e ON z.zone = e.zone AND z.day = e.day::DATE
+  WHERE z.rides_norm IS NOT NULL AND e.earlier_rain IS NOT NULL)
+SELECT zone, count(*)::BIGINT AS n,
+  CASE WHEN count(*) >= 2 AND stddev_pop(earlier_rain) * stddev_pop(rides_norm) > 0
+       THEN greatest(-1.0, least(1.0, covar_pop(earlier_rain, rides_norm)
+                                      / (stddev_pop(earlier_rain) * stddev_pop(rides_norm)))) END AS r
+FROM pairs GROUP BY zone
+"""

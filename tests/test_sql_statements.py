@@ -25,6 +25,7 @@ CASES = [
     (rain_reports.zone_rain_correlation, rain_reports.ZONE_RAIN_CORRELATION_SQL),
     (study_run.rain_study_run, rain_reports.ZONE_RAIN_CORRELATION_SQL),
     (rain_reports.city_rain_join, rain_reports.CITY_RAIN_JOIN_SQL),
+    (rain_reports.zone_rain_lag_correlation, rain_reports.ZONE_RAIN_LAG_CORRELATION_SQL),
 ]
 
 
