@@ -6,6 +6,8 @@ writing anything; the report functions build on them.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from raincab.operators import geo, scaling, trips as T, weather as W
@@ -27,29 +29,46 @@ def nearest(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     return geo.nearest_stations(centres(spark, base_dir), stations(spark, base_dir), k)
 
 
+class StationMatching(NamedTuple):
+    """Zone centres, their ranked nearest stations, the lookup and the station usage."""
+
+    centres: DataFrame
+    nearest: DataFrame
+    lookup: DataFrame
+    usage: DataFrame
+
+
+def matching(spark: SparkSession, base_dir: str, k: int = 3) -> StationMatching:
+    """Run the nearest-station search once and derive the lookup and usage from it."""
+    c = centres(spark, base_dir)
+    n = geo.nearest_stations(c, stations(spark, base_dir), k)
+    return StationMatching(c, n, geo.station_lookup(n, c), geo.station_usage(n))
+
+
 def lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zone to w1, w2, w3."""
-    return geo.station_lookup(nearest(spark, base_dir), centres(spark, base_dir))
+    return matching(spark, base_dir).lookup
 
 
 def usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Picks per station."""
-    return geo.station_usage(nearest(spark, base_dir))
+    return matching(spark, base_dir).usage
 
 
-def kept_weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw report lines of used stations."""
-    return W.keep_used_station_lines(tables.weather_lines(spark, base_dir), usage(spark, base_dir))
+def kept_weather_lines(spark: SparkSession, base_dir: str, used: DataFrame | None = None) -> DataFrame:
+    """Raw report lines of used stations (``used`` defaults to the stations some zone picked)."""
+    used = usage(spark, base_dir) if used is None else used
+    return W.keep_used_station_lines(tables.weather_lines(spark, base_dir), used)
 
 
-def weather(spark: SparkSession, base_dir: str) -> DataFrame:
+def weather(spark: SparkSession, base_dir: str, used: DataFrame | None = None) -> DataFrame:
     """Cleaned reports of used stations with a rain value."""
-    return W.clean_weather(kept_weather_lines(spark, base_dir))
+    return W.clean_weather(kept_weather_lines(spark, base_dir, used))
 
 
-def daily_rain(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_rain(spark: SparkSession, base_dir: str, used: DataFrame | None = None) -> DataFrame:
     """Total and average rain per day over used stations."""
-    return W.daily_rain(weather(spark, base_dir))
+    return W.daily_rain(weather(spark, base_dir, used))
 
 
 def parsed_weather(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def city_minute_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.zone_rain_join(B.zone_day_norm(spark, base_dir), B.lookup(spark, base_dir), B.weather(spark, base_dir))
+    m = B.matching(spark, base_dir)
+    return A.zone_rain_join(B.zone_day_norm(spark, base_dir), m.lookup, B.weather(spark, base_dir, m.usage))
 
 
 def _first_rain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def zone_rain_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from raincab.plans.sql_views import register_study_views, ZONE_RAIN_JOIN_VIEW_SQL
 
-    register_study_views(spark, B.zone_day_norm(spark, base_dir), B.lookup(spark, base_dir), B.weather(spark, base_dir))
+    m = B.matching(spark, base_dir)
+    register_study_views(spark, B.zone_day_norm(spark, base_dir), m.lookup, B.weather(spark, base_dir, m.usage))
     joined = spark.sql(ZONE_RAIN_JOIN_VIEW_SQL)
     return write_parquet(joined, join_path(new_run_dir(spark, "zone_rain_join"), "joined"))
 
