@@ -270,3 +270,16 @@ SELECT zone, count(*)::BIGINT AS n,
                                       / (stddev_pop(earlier_rain) * stddev_pop(rides_norm)))) END AS r
 FROM pairs GROUP BY zone
 """
+
+RAINY_VS_DRY_CITY_SQL = _study_ctes() + """,
+city_joined AS (SELECT c.rides_norm, c.minutes_norm, d.rain_total FROM city_day_norm c JOIN daily d ON c.day = d.day)
+SELECT CASE WHEN rain_total > 0 THEN 'wet' ELSE 'dry' END AS class, count(*)::BIGINT AS days,
+       avg(rides_norm) AS rides_mean, avg(minutes_norm) AS minutes_mean
+FROM city_joined GROUP BY 1
+"""
+RAINY_VS_DRY_ZONE_SQL = _study_ctes() + """
+SELECT zone, count(*) FILTER (WHERE rain > 0)::BIGINT AS wet_days, count(*) FILTER (WHERE rain = 0)::BIGINT AS dry_days,
+       avg(CASE WHEN rain > 0 THEN rides_norm END) AS wet_mean, avg(CASE WHEN rain = 0 THEN rides_norm END) AS dry_mean,
+       avg(CASE WHEN rain > 0 THEN rides_norm END) - avg(CASE WHEN rain = 0 THEN rides_norm END) AS difference
+FROM first_rain GROUP BY zone
+"""

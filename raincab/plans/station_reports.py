@@ -109,3 +109,13 @@ ZONE_CENTRES_SQL = "WITH " + GEO_CTES + "SELECT zone, location_id, lat, lon FROM
 NEAREST_STATIONS_SQL = "WITH " + GEO_CTES + "SELECT zone, rank, station, distance FROM nearest"
 STATION_LOOKUP_SQL = "WITH " + GEO_CTES + "SELECT zone, w1, w2, w3 FROM lookup"
 STATION_USAGE_SQL = "WITH " + GEO_CTES + "SELECT station, zones FROM usage"
+
+STATION_COVERAGE_SQL = "WITH " + GEO_CTES + """
+SELECT count(*) FILTER (WHERE u.station IS NOT NULL)::BIGINT AS used,
+       count(*) FILTER (WHERE u.station IS NULL)::BIGINT AS unused
+FROM (SELECT DISTINCT station_id AS station FROM station_inventory) i LEFT JOIN usage u ON i.station = u.station
+"""
+UNUSED_STATIONS_SQL = "WITH " + GEO_CTES + """
+SELECT DISTINCT station_id AS station FROM station_inventory
+WHERE station_id NOT IN (SELECT station FROM usage)
+"""

@@ -219,3 +219,46 @@ TRIP_REJECTS_SQL = VALID_TRIPS_SQL.replace(
 ) + """
 SELECT source_file, line_no, line, reason FROM judged WHERE reason IS NOT NULL
 """
+
+# Profiles of the valid trips in SQL, over the same valid-trip rules.
+_ZONE_DAY_CTE = VALID_TRIPS_SQL + """,
+zone_day AS (
+  SELECT day, zone, count(*)::BIGINT AS rides, sum(minutes)::BIGINT AS minutes FROM valid GROUP BY day, zone),
+zone_rides AS (SELECT zone, sum(rides)::BIGINT AS rides FROM zone_day GROUP BY zone)
+"""
+
+MOST_USED_ZONES_SQL = _ZONE_DAY_CTE + "SELECT zone, rides FROM zone_rides"
+
+TOP_ZONES_SQL = _ZONE_DAY_CTE + """
+SELECT row_number() OVER (ORDER BY rides DESC, zone)::INTEGER AS place, zone, rides
+FROM zone_rides ORDER BY rides DESC, zone LIMIT 10
+"""
+
+ZONE_DAY_GAPS_SQL = _ZONE_DAY_CTE + """
+SELECT zone, count(*)::BIGINT AS days_with_trips, (1095 - count(*))::BIGINT AS days_without
+FROM zone_day GROUP BY zone
+"""
+
+WEEKDAY_PROFILE_SQL = _ZONE_DAY_CTE + """
+SELECT zone, dayofweek(day)::INTEGER AS weekday, count(*)::BIGINT AS days, sum(rides)::BIGINT AS rides,
+       sum(rides)::DOUBLE / count(*) AS rides_per_day,
+       CASE WHEN sum(rides) > 0 THEN sum(minutes)::DOUBLE / sum(rides)::DOUBLE END AS minutes_per_ride
+FROM zone_day GROUP BY zone, dayofweek(day)
+"""
+
+CITY_MONTH_TOTALS_SQL = VALID_TRIPS_SQL + """
+SELECT date_trunc('month', day)::DATE AS month, count(DISTINCT day)::BIGINT AS days, count(*)::BIGINT AS rides,
+       sum(minutes)::BIGINT AS minutes, sum(fare)::DECIMAL(18,2) AS fare, sum(tip)::DECIMAL(18,2) AS tips,
+       CASE WHEN count(*) > 0 THEN sum(minutes)::DOUBLE / count(*)::DOUBLE END AS minutes_per_ride
+FROM valid GROUP BY 1
+"""
+
+BOROUGH_DAY_TOTALS_SQL = _ZONE_DAY_CTE + """,
+boroughs AS (
+  SELECT location_id::INTEGER AS zone, coalesce(arg_min(borough, object_id), 'Unknown') AS borough
+  FROM zone_shapes GROUP BY location_id)
+SELECT z.day, coalesce(b.borough, 'Unknown') AS borough, count(DISTINCT z.zone)::BIGINT AS zones,
+       sum(z.rides)::BIGINT AS rides, sum(z.minutes)::BIGINT AS minutes
+FROM zone_day z LEFT JOIN boroughs b ON z.zone = b.zone
+GROUP BY z.day, coalesce(b.borough, 'Unknown')
+"""

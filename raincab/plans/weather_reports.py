@@ -143,3 +143,15 @@ def _with_geo(select: str) -> str:
 
 CLEAN_WEATHER_SQL = _with_geo("SELECT day, rain, station, name, lat, lon FROM weather")
 DAILY_RAIN_SQL = _with_geo("SELECT day, rain_total, rain_avg, n FROM daily")
+
+DAILY_RAIN_GAPS_SQL = _with_geo("""
+SELECT d.day::DATE AS day, dayofweek(d.day)::INTEGER AS weekday
+FROM (SELECT unnest(generate_series(DATE '2017-01-01', DATE '2019-12-31', INTERVAL 1 DAY)) AS day) d
+WHERE d.day::DATE NOT IN (SELECT day FROM daily)
+""")
+RAIN_STATION_SPREAD_SQL = _with_geo("""
+SELECT day, count(*)::BIGINT AS reports, count(DISTINCT station)::BIGINT AS stations,
+       min(rain) AS min_rain, max(rain) AS max_rain,
+       count(DISTINCT CASE WHEN rain > 0 THEN station END)::BIGINT AS wet_stations
+FROM weather GROUP BY day
+""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from raincab.plans import rain_reports, station_reports, study_run, weather_reports
+from raincab.plans import rain_reports, station_reports, study_run, trip_reports, weather_reports
 
 CASES = [
     (station_reports.zone_centres, station_reports.ZONE_CENTRES_SQL),
@@ -26,6 +26,18 @@ CASES = [
     (study_run.rain_study_run, rain_reports.ZONE_RAIN_CORRELATION_SQL),
     (rain_reports.city_rain_join, rain_reports.CITY_RAIN_JOIN_SQL),
     (rain_reports.zone_rain_lag_correlation, rain_reports.ZONE_RAIN_LAG_CORRELATION_SQL),
+    (trip_reports.most_used_zones, trip_reports.MOST_USED_ZONES_SQL),
+    (trip_reports.top_zones, trip_reports.TOP_ZONES_SQL),
+    (trip_reports.zone_day_gaps, trip_reports.ZONE_DAY_GAPS_SQL),
+    (trip_reports.weekday_profile, trip_reports.WEEKDAY_PROFILE_SQL),
+    (trip_reports.city_month_totals, trip_reports.CITY_MONTH_TOTALS_SQL),
+    (trip_reports.borough_day_totals, trip_reports.BOROUGH_DAY_TOTALS_SQL),
+    (station_reports.station_coverage, station_reports.STATION_COVERAGE_SQL),
+    (station_reports.unused_stations, station_reports.UNUSED_STATIONS_SQL),
+    (weather_reports.daily_rain_gaps, weather_reports.DAILY_RAIN_GAPS_SQL),
+    (weather_reports.rain_station_spread, weather_reports.RAIN_STATION_SPREAD_SQL),
+    (rain_reports.rainy_vs_dry_city, rain_reports.RAINY_VS_DRY_CITY_SQL),
+    (rain_reports.rainy_vs_dry_zone, rain_reports.RAINY_VS_DRY_ZONE_SQL),
 ]
 
 
