@@ -155,3 +155,37 @@ SELECT day, count(*)::BIGINT AS reports, count(DISTINCT station)::BIGINT AS stat
        count(DISTINCT CASE WHEN rain > 0 THEN station END)::BIGINT AS wet_stations
 FROM weather GROUP BY day
 """)
+
+# Parsing, quarantine and the station filter over all report lines, in SQL.
+_PARSED_CTE = r""",
+parsed AS (
+  SELECT DISTINCT w.source_file, w.line_no, w.station, w.name,
+    CASE WHEN regexp_full_match(w.lat_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(w.lat_t AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(w.lon_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(w.lon_t AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(f.f[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(f.f[5] AS DOUBLE) END AS elevation,
+    try_cast(w.date_t AS DATE) AS day,
+    CASE WHEN regexp_full_match(f.f[7], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(f.f[7] AS DOUBLE) END AS wind,
+    try_cast(w.rain_t AS DECIMAL(18,2)) AS rain
+  FROM wr w JOIN wf f ON w.source_file = f.source_file AND w.line_no = f.line_no
+  WHERE NOT w.is_header AND w.reason IS NULL)
+"""
+
+WEATHER_REJECTS_SQL = _with_geo("""
+SELECT DISTINCT source_file, line_no, line, reason FROM wr WHERE NOT is_header AND reason IS NOT NULL
+""")
+KEEP_USED_STATION_LINES_SQL = _with_geo("""
+SELECT DISTINCT source_file, line_no, line FROM wt
+WHERE station IN (SELECT station FROM usage WHERE station <> 'STATION')
+""")
+STATION_RETENTION_COUNTS_SQL = _with_geo("""
+SELECT count(*) FILTER (WHERE station IN (SELECT station FROM usage))::BIGINT AS kept, count(*)::BIGINT AS total
+FROM (SELECT DISTINCT source_file, line_no, station FROM wt WHERE coalesce(station <> 'STATION', true))
+""")
+PARSE_WEATHER_LINES_SQL = _with_geo(_PARSED_CTE + """
+SELECT source_file, line_no, station, name, lat, lon, elevation, day, wind, rain FROM parsed
+""")
+WEATHER_DUPLICATE_REPORTS_SQL = _with_geo(_PARSED_CTE + """
+SELECT station, day, count(*)::BIGINT AS reports, count(DISTINCT rain)::BIGINT AS rain_values,
+       min(rain) AS min_rain, max(rain) AS max_rain, count(DISTINCT source_file)::BIGINT AS files
+FROM parsed GROUP BY station, day HAVING count(*) >= 2
+""")

@@ -38,6 +38,11 @@ CASES = [
     (weather_reports.rain_station_spread, weather_reports.RAIN_STATION_SPREAD_SQL),
     (rain_reports.rainy_vs_dry_city, rain_reports.RAINY_VS_DRY_CITY_SQL),
     (rain_reports.rainy_vs_dry_zone, rain_reports.RAINY_VS_DRY_ZONE_SQL),
+    (weather_reports.weather_rejects, weather_reports.WEATHER_REJECTS_SQL),
+    (weather_reports.keep_used_station_lines, weather_reports.KEEP_USED_STATION_LINES_SQL),
+    (weather_reports.station_retention_counts, weather_reports.STATION_RETENTION_COUNTS_SQL),
+    (weather_reports.parse_weather_lines, weather_reports.PARSE_WEATHER_LINES_SQL),
+    (weather_reports.weather_duplicate_reports, weather_reports.WEATHER_DUPLICATE_REPORTS_SQL),
 ]
 
 
