@@ -283,3 +283,43 @@ SELECT zone, count(*) FILTER (WHERE rain > 0)::BIGINT AS wet_days, count(*) FILT
        avg(CASE WHEN rain > 0 THEN rides_norm END) - avg(CASE WHEN rain = 0 THEN rides_norm END) AS difference
 FROM first_rain GROUP BY zone
 """
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    """Population Pearson r in SQL, NULL for fewer than two pairs or a constant series."""
+    return (
+        f"CASE WHEN count(*) >= 2 AND stddev_pop({x}) * stddev_pop({y}) > 0 THEN greatest(-1.0, least(1.0, "
+        f"covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})))) END"
+    )
+
+
+_CITY_JOINED_CTE = """,
+city_joined AS (
+  SELECT c.day, c.weekday, c.rides_norm, c.minutes_norm, d.rain_total, d.rain_avg
+  FROM city_day_norm c JOIN daily d ON c.day = d.day)
+"""
+
+ZONE_RAIN_DURATION_CORRELATION_SQL = _study_ctes() + f"""
+SELECT zone, count(*)::BIGINT AS n, {_pearson_sql("rain::DOUBLE", "minutes_norm")} AS r
+FROM first_rain WHERE minutes_norm IS NOT NULL GROUP BY zone
+"""
+ZONE_SCATTER_SQL = _study_ctes() + """
+SELECT zone, day, rain, rides_norm FROM first_rain WHERE zone IN (132, 170, 88, 114)
+"""
+CITY_RAIN_CORRELATION_SQL = _study_ctes() + _CITY_JOINED_CTE + f""",
+long AS (
+  SELECT 'rides_norm' AS metric, rain_total::DOUBLE AS x, rides_norm AS y FROM city_joined
+  UNION ALL SELECT 'minutes_norm', rain_total::DOUBLE, minutes_norm FROM city_joined)
+SELECT metric, count(*)::BIGINT AS n, {_pearson_sql("x", "y")} AS r
+FROM long WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY metric
+"""
+RAIN_BUCKET_DEMAND_SQL = _study_ctes() + _CITY_JOINED_CTE + """
+SELECT CASE WHEN rain_avg <= 0 THEN 'dry' WHEN rain_avg <= 0.10 THEN 'light'
+            WHEN rain_avg <= 0.50 THEN 'moderate' ELSE 'heavy' END AS band,
+       count(*)::BIGINT AS days, avg(rides_norm) AS rides_mean, avg(minutes_norm) AS minutes_mean
+FROM city_joined GROUP BY 1
+"""
+ZONE_DAILY_RAIN_JOIN_SQL = _study_ctes() + """
+SELECT z.day, z.weekday, z.zone, z.rides_norm, z.minutes_norm, d.rain_total, d.rain_avg
+FROM zone_day_norm z JOIN daily d ON z.day = d.day
+"""

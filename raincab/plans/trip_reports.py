@@ -262,3 +262,10 @@ SELECT z.day, coalesce(b.borough, 'Unknown') AS borough, count(DISTINCT z.zone):
 FROM zone_day z LEFT JOIN boroughs b ON z.zone = b.zone
 GROUP BY z.day, coalesce(b.borough, 'Unknown')
 """
+
+CLEAN_TRIPS_SQL = VALID_TRIPS_SQL + """
+SELECT source_file, line_no, pickup, dropoff, day, zone, minutes, passengers, distance, fare, tip FROM valid
+"""
+PARSE_TRIP_LINES_SQL = VALID_TRIPS_SQL + """
+SELECT source_file, line_no, pickup, dropoff, passengers, distance, zone, fare, tip FROM parsed
+"""

@@ -189,3 +189,8 @@ SELECT station, day, count(*)::BIGINT AS reports, count(DISTINCT rain)::BIGINT A
        min(rain) AS min_rain, max(rain) AS max_rain, count(DISTINCT source_file)::BIGINT AS files
 FROM parsed GROUP BY station, day HAVING count(*) >= 2
 """)
+
+FILE_DELIVERY_LAG_SQL = """
+SELECT source_file, dataset, period_start, date_diff('day', period_start, arrived_at::DATE)::INTEGER AS lag_days
+FROM file_arrivals
+"""

@@ -43,6 +43,14 @@ CASES = [
     (weather_reports.station_retention_counts, weather_reports.STATION_RETENTION_COUNTS_SQL),
     (weather_reports.parse_weather_lines, weather_reports.PARSE_WEATHER_LINES_SQL),
     (weather_reports.weather_duplicate_reports, weather_reports.WEATHER_DUPLICATE_REPORTS_SQL),
+    (rain_reports.zone_rain_duration_correlation, rain_reports.ZONE_RAIN_DURATION_CORRELATION_SQL),
+    (rain_reports.zone_scatter, rain_reports.ZONE_SCATTER_SQL),
+    (rain_reports.city_rain_correlation, rain_reports.CITY_RAIN_CORRELATION_SQL),
+    (rain_reports.rain_bucket_demand, rain_reports.RAIN_BUCKET_DEMAND_SQL),
+    (rain_reports.zone_daily_rain_join, rain_reports.ZONE_DAILY_RAIN_JOIN_SQL),
+    (trip_reports.clean_trips, trip_reports.CLEAN_TRIPS_SQL),
+    (trip_reports.parse_trip_lines, trip_reports.PARSE_TRIP_LINES_SQL),
+    (weather_reports.file_delivery_lag, weather_reports.FILE_DELIVERY_LAG_SQL),
 ]
 
 
