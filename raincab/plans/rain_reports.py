@@ -323,3 +323,21 @@ ZONE_DAILY_RAIN_JOIN_SQL = _study_ctes() + """
 SELECT z.day, z.weekday, z.zone, z.rides_norm, z.minutes_norm, d.rain_total, d.rain_avg
 FROM zone_day_norm z JOIN daily d ON z.day = d.day
 """
+
+CITY_SCATTER_SQL = _study_ctes() + _CITY_JOINED_CTE + """
+SELECT day, rain_total, rain_avg, 'rides_norm' AS metric, rides_norm AS value FROM city_joined
+UNION ALL
+SELECT day, rain_total, rain_avg, 'minutes_norm' AS metric, minutes_norm AS value FROM city_joined
+"""
+BOROUGH_RAIN_CORRELATION_SQL = _study_ctes() + f""",
+boroughs AS (
+  SELECT location_id::INTEGER AS zone, coalesce(arg_min(borough, object_id), 'Unknown') AS borough
+  FROM zone_shapes GROUP BY location_id),
+borough_days AS (
+  SELECT z.day, coalesce(b.borough, 'Unknown') AS borough, sum(z.rides)::BIGINT AS rides
+  FROM zone_day z LEFT JOIN boroughs b ON z.zone = b.zone GROUP BY z.day, coalesce(b.borough, 'Unknown')),
+pairs AS (
+  SELECT bd.borough, d.rain_total::DOUBLE AS x, bd.rides::DOUBLE AS y
+  FROM borough_days bd JOIN daily d ON bd.day = d.day)
+SELECT borough, count(*)::BIGINT AS n, {_pearson_sql("x", "y")} AS r FROM pairs GROUP BY borough
+"""

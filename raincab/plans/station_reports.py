@@ -119,3 +119,5 @@ UNUSED_STATIONS_SQL = "WITH " + GEO_CTES + """
 SELECT DISTINCT station_id AS station FROM station_inventory
 WHERE station_id NOT IN (SELECT station FROM usage)
 """
+
+ZONE_STATION_DISTANCES_SQL = "WITH " + GEO_CTES + "SELECT zone, station, distance FROM distances"

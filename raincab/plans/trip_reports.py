@@ -269,3 +269,16 @@ SELECT source_file, line_no, pickup, dropoff, day, zone, minutes, passengers, di
 PARSE_TRIP_LINES_SQL = VALID_TRIPS_SQL + """
 SELECT source_file, line_no, pickup, dropoff, passengers, distance, zone, fare, tip FROM parsed
 """
+
+# Citywide days split by delivery: a trip is on time when its file arrived
+# before midnight at the start of pickup day + 91 days; no arrival record is late.
+CITY_DAY_LATE_SQL = VALID_TRIPS_SQL + """,
+delivered AS (
+  SELECT v.day, v.minutes,
+         coalesce(a.arrived_at < (v.day + INTERVAL 91 DAY), false) AS on_time
+  FROM valid v LEFT JOIN file_arrivals a ON v.source_file = a.source_file)
+SELECT day, count(*) FILTER (WHERE on_time)::BIGINT AS rides,
+       coalesce(sum(minutes) FILTER (WHERE on_time), 0)::BIGINT AS minutes,
+       count(*) FILTER (WHERE NOT on_time)::BIGINT AS late_rides
+FROM delivered GROUP BY day
+"""

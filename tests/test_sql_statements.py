@@ -51,6 +51,9 @@ CASES = [
     (trip_reports.clean_trips, trip_reports.CLEAN_TRIPS_SQL),
     (trip_reports.parse_trip_lines, trip_reports.PARSE_TRIP_LINES_SQL),
     (weather_reports.file_delivery_lag, weather_reports.FILE_DELIVERY_LAG_SQL),
+    (station_reports.zone_station_distances, station_reports.ZONE_STATION_DISTANCES_SQL),
+    (rain_reports.city_scatter, rain_reports.CITY_SCATTER_SQL),
+    (rain_reports.borough_rain_correlation, rain_reports.BOROUGH_RAIN_CORRELATION_SQL),
 ]
 
 
