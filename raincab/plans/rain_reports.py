@@ -341,3 +341,34 @@ pairs AS (
   FROM borough_days bd JOIN daily d ON bd.day = d.day)
 SELECT borough, count(*)::BIGINT AS n, {_pearson_sql("x", "y")} AS r FROM pairs GROUP BY borough
 """
+
+
+def _fixed_scores_sql(daily: str, keys: str, ride_lo, ride_hi, minute_lo, minute_hi) -> str:
+    """Scores of ``daily`` against pasted per-weekday bounds, as SQL."""
+
+    def values(lo, hi):
+        los = lo if isinstance(lo, list) else [lo] * 7
+        return ", ".join(f"({w}, {int(los[w])}, {int(hi[w])})" for w in range(7))
+
+    return f""",
+fixed AS (
+  SELECT r.weekday, r.lo AS rides_lo, r.hi AS rides_hi, m.lo AS minutes_lo, m.hi AS minutes_hi
+  FROM (VALUES {values(ride_lo, ride_hi)}) r(weekday, lo, hi)
+  JOIN (VALUES {values(minute_lo, minute_hi)}) m(weekday, lo, hi) ON r.weekday = m.weekday)
+SELECT d.day, dayofweek(d.day)::INTEGER AS weekday{keys},
+  CASE WHEN b.rides_hi <> b.rides_lo THEN
+    printf('%.5f', (d.rides - b.rides_lo)::DOUBLE / (b.rides_hi - b.rides_lo)::DOUBLE)::DOUBLE END AS rides_norm,
+  CASE WHEN b.minutes_hi <> b.minutes_lo THEN
+    printf('%.5f', (d.minutes - b.minutes_lo)::DOUBLE / (b.minutes_hi - b.minutes_lo)::DOUBLE)::DOUBLE END AS minutes_norm
+FROM {daily} d LEFT JOIN fixed b ON dayofweek(d.day) = b.weekday
+"""
+
+
+NORMALISE_ZONE_DAY_FIXED_BOUNDS_SQL = _zone_day_ctes() + _fixed_scores_sql(
+    "zone_day", ", d.zone", scaling.ZONE_FIXED_RIDE_MIN, scaling.ZONE_FIXED_RIDE_MAX,
+    scaling.ZONE_FIXED_MINUTE_MIN, scaling.ZONE_FIXED_MINUTE_MAX,
+)
+NORMALISE_CITY_DAY_FIXED_BOUNDS_SQL = _zone_day_ctes() + _fixed_scores_sql(
+    "city_day", "", scaling.CITY_FIXED_RIDE_MIN, scaling.CITY_FIXED_RIDE_MAX,
+    scaling.CITY_FIXED_MINUTE_MIN, scaling.CITY_FIXED_MINUTE_MAX,
+)

@@ -54,6 +54,8 @@ CASES = [
     (station_reports.zone_station_distances, station_reports.ZONE_STATION_DISTANCES_SQL),
     (rain_reports.city_scatter, rain_reports.CITY_SCATTER_SQL),
     (rain_reports.borough_rain_correlation, rain_reports.BOROUGH_RAIN_CORRELATION_SQL),
+    (rain_reports.normalise_zone_day_fixed_bounds, rain_reports.NORMALISE_ZONE_DAY_FIXED_BOUNDS_SQL),
+    (rain_reports.normalise_city_day_fixed_bounds, rain_reports.NORMALISE_CITY_DAY_FIXED_BOUNDS_SQL),
 ]
 
 
