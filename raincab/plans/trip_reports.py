@@ -282,3 +282,49 @@ SELECT day, count(*) FILTER (WHERE on_time)::BIGINT AS rides,
        count(*) FILTER (WHERE NOT on_time)::BIGINT AS late_rides
 FROM delivered GROUP BY day
 """
+
+# Every distinct line with its class, in the order the classes are tested.
+_LINE_CLASSES_CTE = VALID_TRIPS_SQL + """,
+classed AS (
+  SELECT f.source_file, f.line_no,
+    CASE WHEN coalesce(f.f[1], '') = 'VendorID' THEN 'header'
+         WHEN f.n < 17 THEN 'short'
+         WHEN j.reason IS NOT NULL THEN 'rejected'
+         WHEN year(p.pickup) < 2017 OR year(p.dropoff) > 2019 THEN 'out_of_years'
+         WHEN p.minutes NOT BETWEEN 2 AND 1439 THEN 'bad_duration'
+         WHEN p.zone IS NULL THEN 'no_zone'
+         ELSE 'kept' END AS line_class
+  FROM fields f
+  LEFT JOIN judged j ON f.source_file = j.source_file AND f.line_no = j.line_no
+  LEFT JOIN parsed p ON f.source_file = p.source_file AND f.line_no = p.line_no)
+"""
+
+TRIP_LINE_AUDIT_SQL = _LINE_CLASSES_CTE + """
+SELECT source_file, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE line_class = 'header')::BIGINT AS headers,
+  count(*) FILTER (WHERE line_class = 'short')::BIGINT AS short,
+  count(*) FILTER (WHERE line_class = 'rejected')::BIGINT AS rejected,
+  count(*) FILTER (WHERE line_class = 'out_of_years')::BIGINT AS out_of_years,
+  count(*) FILTER (WHERE line_class = 'bad_duration')::BIGINT AS bad_duration,
+  count(*) FILTER (WHERE line_class = 'no_zone')::BIGINT AS no_zone,
+  count(*) FILTER (WHERE line_class = 'kept')::BIGINT AS kept
+FROM classed GROUP BY source_file
+"""
+
+TRIP_MINUTES_HISTOGRAM_SQL = VALID_TRIPS_SQL + """
+SELECT CASE WHEN minutes < 0 THEN 'negative' WHEN minutes < 2 THEN 'under_2' WHEN minutes < 60 THEN '2_to_59'
+            WHEN minutes < 1440 THEN '60_to_1439' ELSE 'day_or_more' END AS bucket,
+       count(*)::BIGINT AS trips
+FROM parsed WHERE year(pickup) >= 2017 AND year(dropoff) <= 2019 GROUP BY 1
+"""
+
+LATE_TRIP_LINES_SQL = VALID_TRIPS_SQL + """,
+filed AS (
+  SELECT source_file, pickup,
+         try_cast(regexp_extract(source_file, '([0-9]{4}-[0-9]{2})', 1) || '-01' AS DATE) AS file_month
+  FROM valid)
+SELECT source_file, file_month, count(*)::BIGINT AS trips,
+       count(*) FILTER (WHERE pickup < file_month::TIMESTAMP)::BIGINT AS earlier,
+       count(*) FILTER (WHERE pickup >= (file_month + INTERVAL 1 MONTH)::TIMESTAMP)::BIGINT AS later
+FROM filed GROUP BY source_file, file_month
+"""

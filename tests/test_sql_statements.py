@@ -56,6 +56,9 @@ CASES = [
     (rain_reports.borough_rain_correlation, rain_reports.BOROUGH_RAIN_CORRELATION_SQL),
     (rain_reports.normalise_zone_day_fixed_bounds, rain_reports.NORMALISE_ZONE_DAY_FIXED_BOUNDS_SQL),
     (rain_reports.normalise_city_day_fixed_bounds, rain_reports.NORMALISE_CITY_DAY_FIXED_BOUNDS_SQL),
+    (trip_reports.trip_line_audit, trip_reports.TRIP_LINE_AUDIT_SQL),
+    (trip_reports.trip_minutes_histogram, trip_reports.TRIP_MINUTES_HISTOGRAM_SQL),
+    (trip_reports.late_trip_lines, trip_reports.LATE_TRIP_LINES_SQL),
 ]
 
 
