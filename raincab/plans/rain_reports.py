@@ -372,3 +372,23 @@ NORMALISE_CITY_DAY_FIXED_BOUNDS_SQL = _zone_day_ctes() + _fixed_scores_sql(
     "city_day", "", scaling.CITY_FIXED_RIDE_MIN, scaling.CITY_FIXED_RIDE_MAX,
     scaling.CITY_FIXED_MINUTE_MIN, scaling.CITY_FIXED_MINUTE_MAX,
 )
+
+JOINED_SUMMARY_STATS_SQL = _study_ctes() + """,
+measures AS (
+  SELECT 'rides_norm' AS column_name, rides_norm::DOUBLE AS v FROM joined
+  UNION ALL SELECT 'minutes_norm', minutes_norm::DOUBLE FROM joined
+  UNION ALL SELECT 'r1', r1::DOUBLE FROM joined
+  UNION ALL SELECT 'r2', r2::DOUBLE FROM joined
+  UNION ALL SELECT 'r3', r3::DOUBLE FROM joined)
+SELECT column_name, count(v)::BIGINT AS n, min(v) AS min, max(v) AS max, avg(v) AS avg
+FROM measures GROUP BY column_name
+"""
+ZONE_RAIN_REGRESSION_SQL = _study_ctes() + """,
+pairs AS (SELECT zone, rain::DOUBLE AS x, rides_norm AS y FROM first_rain WHERE rides_norm IS NOT NULL),
+fitted AS (
+  SELECT zone, count(*)::BIGINT AS n,
+         CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
+         avg(x) AS mx, avg(y) AS my
+  FROM pairs GROUP BY zone)
+SELECT zone, n, slope, my - slope * mx AS intercept FROM fitted
+"""

@@ -62,11 +62,6 @@ def zone_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.zone_shape_audit(tables.zone_shapes(spark, base_dir))
 
 
-def station_position_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stations whose reported position differs from their inventory position."""
-    return geo.station_position_drift(B.parsed_weather(spark, base_dir), tables.station_inventory(spark, base_dir))
-
-
 # The zone and station matching in plain SQL over the raw tables, as an
 # independent statement of the same rules: bounding-box centres from every
 # coordinate pair written in the WKT, then the three nearest located
@@ -121,3 +116,4 @@ WHERE station_id NOT IN (SELECT station FROM usage)
 """
 
 ZONE_STATION_DISTANCES_SQL = "WITH " + GEO_CTES + "SELECT zone, station, distance FROM distances"
+

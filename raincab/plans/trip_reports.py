@@ -328,3 +328,26 @@ SELECT source_file, file_month, count(*)::BIGINT AS trips,
        count(*) FILTER (WHERE pickup >= (file_month + INTERVAL 1 MONTH)::TIMESTAMP)::BIGINT AS later
 FROM filed GROUP BY source_file, file_month
 """
+
+REPEATED_TRIP_LINES_SQL = VALID_TRIPS_SQL + """
+SELECT line, count(*)::BIGINT AS places, count(DISTINCT source_file)::BIGINT AS files
+FROM examined GROUP BY line HAVING count(*) >= 2
+"""
+
+
+def _field_positions_sql() -> str:
+    from raincab.operators.trips import TRIP_FIELD_NAMES
+
+    return ", ".join(f"({i}, '{name}')" for i, name in enumerate(TRIP_FIELD_NAMES))
+
+
+# Every comma separates a field here, trailing empty ones included; a line
+# too short to have a position counts as empty there.
+TRIP_FIELD_COMPLETENESS_SQL = VALID_TRIPS_SQL + f""",
+positions (position, field_name) AS (VALUES {_field_positions_sql()})
+SELECT p.position::INTEGER AS position, p.field_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE coalesce(string_split(e.line, ',')[p.position + 1], '') = '')::BIGINT AS empty,
+       (count(*) FILTER (WHERE coalesce(string_split(e.line, ',')[p.position + 1], '') = ''))::DOUBLE
+         / count(*)::DOUBLE AS share
+FROM positions p CROSS JOIN examined e GROUP BY p.position, p.field_name
+"""

@@ -81,6 +81,13 @@ def weather_latest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.latest_reports(B.parsed_weather(spark, base_dir), tables.file_arrivals(spark, base_dir))
 
 
+def station_position_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations whose reported position differs from their inventory position."""
+    from raincab.operators import geo
+
+    return geo.station_position_drift(B.parsed_weather(spark, base_dir), tables.station_inventory(spark, base_dir))
+
+
 def file_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole days from the start of each file's period to its arrival date."""
     arr = tables.file_arrivals(spark, base_dir)
@@ -194,3 +201,34 @@ FILE_DELIVERY_LAG_SQL = """
 SELECT source_file, dataset, period_start, date_diff('day', period_start, arrived_at::DATE)::INTEGER AS lag_days
 FROM file_arrivals
 """
+
+WEATHER_FIELD_COMPLETENESS_SQL = _with_geo("""
+SELECT f[1] AS station, count(*)::BIGINT AS reports,
+       count(f[7])::BIGINT AS wind, count(f[8])::BIGINT AS rain, count(f[9])::BIGINT AS snow,
+       count(f[10])::BIGINT AS snow_depth, count(f[11])::BIGINT AS tmax, count(f[12])::BIGINT AS tmin
+FROM wf WHERE coalesce(f[1] <> 'STATION', true) GROUP BY f[1]
+""")
+WEATHER_STATION_COVERAGE_SQL = _with_geo(_PARSED_CTE + """
+SELECT station, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day)::BIGINT AS days,
+       count(DISTINCT day)::DOUBLE / 1095.0 AS coverage
+FROM parsed WHERE rain IS NOT NULL AND day BETWEEN DATE '2017-01-01' AND DATE '2019-12-31'
+GROUP BY station
+""")
+WEATHER_LATEST_REPORTS_SQL = _with_geo(_PARSED_CTE + """,
+delivered AS (
+  SELECT p.*, a.arrived_at,
+         count(*) OVER (PARTITION BY p.station, p.day) AS reports,
+         row_number() OVER (PARTITION BY p.station, p.day
+                            ORDER BY a.arrived_at DESC NULLS LAST, p.line_no DESC, p.source_file DESC) AS pick
+  FROM parsed p LEFT JOIN file_arrivals a ON p.source_file = a.source_file
+  WHERE p.rain IS NOT NULL)
+SELECT station, day, rain, replace(replace(name, '"', ''), ',', '') AS name, lat, lon, reports::BIGINT AS reports
+FROM delivered WHERE pick = 1
+""")
+STATION_POSITION_DRIFT_SQL = _with_geo(_PARSED_CTE + """
+SELECT p.station, count(*)::BIGINT AS reports,
+       max(sqrt((p.lat - s.lat) * (p.lat - s.lat) + (p.lon - s.lon) * (p.lon - s.lon))) AS max_shift
+FROM parsed p JOIN stations s ON p.station = s.station
+WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
+GROUP BY p.station
+""")

@@ -59,6 +59,14 @@ CASES = [
     (trip_reports.trip_line_audit, trip_reports.TRIP_LINE_AUDIT_SQL),
     (trip_reports.trip_minutes_histogram, trip_reports.TRIP_MINUTES_HISTOGRAM_SQL),
     (trip_reports.late_trip_lines, trip_reports.LATE_TRIP_LINES_SQL),
+    (trip_reports.repeated_trip_lines, trip_reports.REPEATED_TRIP_LINES_SQL),
+    (trip_reports.trip_field_completeness, trip_reports.TRIP_FIELD_COMPLETENESS_SQL),
+    (weather_reports.weather_field_completeness, weather_reports.WEATHER_FIELD_COMPLETENESS_SQL),
+    (weather_reports.weather_station_coverage, weather_reports.WEATHER_STATION_COVERAGE_SQL),
+    (weather_reports.weather_latest_reports, weather_reports.WEATHER_LATEST_REPORTS_SQL),
+    (weather_reports.station_position_drift, weather_reports.STATION_POSITION_DRIFT_SQL),
+    (rain_reports.joined_summary_stats, rain_reports.JOINED_SUMMARY_STATS_SQL),
+    (rain_reports.zone_rain_regression, rain_reports.ZONE_RAIN_REGRESSION_SQL),
 ]
 
 
