@@ -117,3 +117,26 @@ WHERE station_id NOT IN (SELECT station FROM usage)
 
 ZONE_STATION_DISTANCES_SQL = "WITH " + GEO_CTES + "SELECT zone, station, distance FROM distances"
 
+
+# Zones ordered by their decimal text, a NULL station written as an empty field.
+EXPORT_LOOKUP_CSV_SQL = "WITH " + GEO_CTES + """
+SELECT row_number() OVER (ORDER BY zone::VARCHAR)::BIGINT AS position,
+       zone::VARCHAR || ',' || coalesce(w1, '') || ',' || coalesce(w2, '') || ',' || coalesce(w3, '') AS line
+FROM lookup
+"""
+
+# Members of a MULTIPOLYGON are separated by ')),((' once blanks are removed,
+# so a non-empty record holds one polygon more than separators.
+ZONE_SHAPE_AUDIT_SQL = r"""
+WITH shapes AS (
+  SELECT location_id::INTEGER AS location_id, geometry_wkt AS wkt,
+         geometry_wkt IS NULL OR geometry_wkt = 'MULTIPOLYGON EMPTY' AS is_empty
+  FROM zone_shapes)
+SELECT location_id, count(*)::BIGINT AS records, count(*) FILTER (WHERE is_empty)::BIGINT AS empty,
+  coalesce(sum(CASE WHEN is_empty THEN 0 ELSE
+    1 + len(regexp_extract_all(regexp_replace(wkt, '\s+', '', 'g'), '\)\),\(\(')) END), 0)::BIGINT AS polygons,
+  coalesce(sum(CASE WHEN is_empty THEN 0 ELSE len(regexp_extract_all(wkt,
+    '[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s+[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?')) END), 0)::BIGINT
+    AS vertices
+FROM shapes GROUP BY location_id
+"""

@@ -67,6 +67,8 @@ CASES = [
     (weather_reports.station_position_drift, weather_reports.STATION_POSITION_DRIFT_SQL),
     (rain_reports.joined_summary_stats, rain_reports.JOINED_SUMMARY_STATS_SQL),
     (rain_reports.zone_rain_regression, rain_reports.ZONE_RAIN_REGRESSION_SQL),
+    (station_reports.export_lookup_csv, station_reports.EXPORT_LOOKUP_CSV_SQL),
+    (station_reports.zone_shape_audit, station_reports.ZONE_SHAPE_AUDIT_SQL),
 ]
 
 
