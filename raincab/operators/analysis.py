@@ -220,3 +220,41 @@ def lagged_rain_correlation(zone_day_norm: DataFrame, first_rain: DataFrame, lag
     shifted = earlier.select("zone", F.date_add(F.col("day"), lag_days).alias("day"), "earlier_rain")
     pairs = zone_day_norm.select("zone", "day", "rides_norm").join(shifted, ["zone", "day"])
     return correlation_by(pairs, ["zone"], "earlier_rain", "rides_norm")
+
+
+def station_rain_agreement(lookup: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per pair of stations picked for the same zone, how often they disagree about rain.
+
+    A station-day is wet when any of its reports shows rain above zero.  For
+    every unordered pair among a zone's w1, w2 and w3 (named with the smaller
+    id first) the days both stations reported are counted by outcome;
+    ``disagreement`` is the share of those days on which exactly one was wet,
+    NULL when they never reported on the same day.  The pairs come from the
+    zone table (at most three per zone), so that side is broadcast; the
+    station-days are joined on (station, day) and spread over all days of a
+    busy station.
+    """
+    ranks = [("w1", "w2"), ("w1", "w3"), ("w2", "w3")]
+    picked = lookup.select("zone", F.explode(F.array(*[
+        F.struct(F.least(a, b).alias("station_a"), F.greatest(a, b).alias("station_b")) for a, b in ranks
+    ])).alias("_p")).select("zone", "_p.*").filter(
+        F.col("station_a").isNotNull() & F.col("station_b").isNotNull() & (F.col("station_a") != F.col("station_b"))
+    )
+    pairs = picked.groupBy("station_a", "station_b").agg(F.count_distinct("zone").alias("zones"))
+    wet = weather.filter(F.col("rain").isNotNull()).groupBy("station", "day").agg((F.max("rain") > 0).alias("wet"))
+    a = wet.select(F.col("station").alias("station_a"), "day", F.col("wet").alias("wet_a"))
+    b = wet.select(F.col("station").alias("station_b"), "day", F.col("wet").alias("wet_b"))
+    both = a.join(F.broadcast(pairs.select("station_a", "station_b")), "station_a").join(b, ["station_b", "day"])
+    counts = both.groupBy("station_a", "station_b").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("wet_a") & F.col("wet_b")).alias("both_wet"),
+        F.count_if(~F.col("wet_a") & ~F.col("wet_b")).alias("both_dry"),
+        F.count_if(F.col("wet_a") & ~F.col("wet_b")).alias("only_a_wet"),
+        F.count_if(~F.col("wet_a") & F.col("wet_b")).alias("only_b_wet"),
+    )
+    out = pairs.join(counts, ["station_a", "station_b"], "left")
+    n = ["days", "both_wet", "both_dry", "only_a_wet", "only_b_wet"]
+    return out.select(
+        "station_a", "station_b", "zones", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in n],
+        F.try_divide(F.col("only_a_wet") + F.col("only_b_wet"), F.col("days").cast("double")).alias("disagreement"),
+    )

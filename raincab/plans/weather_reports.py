@@ -88,6 +88,14 @@ def station_position_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.station_position_drift(B.parsed_weather(spark, base_dir), tables.station_inventory(spark, base_dir))
 
 
+def station_rain_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station pair picked for the same zone, days both reported and how often exactly one was wet."""
+    from raincab.operators.analysis import station_rain_agreement as agreement
+
+    m = B.matching(spark, base_dir)
+    return agreement(m.lookup, B.weather(spark, base_dir, m.usage))
+
+
 def file_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole days from the start of each file's period to its arrival date."""
     arr = tables.file_arrivals(spark, base_dir)
@@ -232,3 +240,26 @@ FROM parsed p JOIN stations s ON p.station = s.station
 WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
 GROUP BY p.station
 """)
+STATION_RAIN_AGREEMENT_SQL = _with_geo(""",
+picked AS (
+  SELECT zone, least(a, b) AS station_a, greatest(a, b) AS station_b
+  FROM (SELECT zone, w1 AS a, w2 AS b FROM lookup UNION ALL SELECT zone, w1, w3 FROM lookup
+        UNION ALL SELECT zone, w2, w3 FROM lookup)
+  WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b),
+pairs AS (SELECT station_a, station_b, count(DISTINCT zone)::BIGINT AS zones FROM picked GROUP BY 1, 2),
+wet AS (SELECT station, day, max(rain) > 0 AS wet FROM weather WHERE rain IS NOT NULL GROUP BY 1, 2),
+counts AS (
+  SELECT p.station_a, p.station_b, count(*) AS days,
+         count(*) FILTER (WHERE x.wet AND y.wet) AS both_wet,
+         count(*) FILTER (WHERE NOT x.wet AND NOT y.wet) AS both_dry,
+         count(*) FILTER (WHERE x.wet AND NOT y.wet) AS only_a_wet,
+         count(*) FILTER (WHERE NOT x.wet AND y.wet) AS only_b_wet
+  FROM pairs p JOIN wet x ON x.station = p.station_a JOIN wet y ON y.station = p.station_b AND y.day = x.day
+  GROUP BY 1, 2)
+SELECT p.station_a, p.station_b, p.zones,
+       coalesce(c.days, 0)::BIGINT AS days, coalesce(c.both_wet, 0)::BIGINT AS both_wet,
+       coalesce(c.both_dry, 0)::BIGINT AS both_dry, coalesce(c.only_a_wet, 0)::BIGINT AS only_a_wet,
+       coalesce(c.only_b_wet, 0)::BIGINT AS only_b_wet,
+       (c.only_a_wet + c.only_b_wet)::DOUBLE / c.days::DOUBLE AS disagreement
+FROM pairs p LEFT JOIN counts c ON p.station_a = c.station_a AND p.station_b = c.station_b
+""")
