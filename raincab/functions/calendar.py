@@ -43,3 +43,8 @@ def study_days(spark, first: dt.date = STUDY_FIRST_DAY, last: dt.date = STUDY_LA
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("day")
     )
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A time without a zone as a literal that the session's time zone can't shift."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -84,11 +84,12 @@ def parse_date(value: Column) -> Column:
 def parse_weather_csv(line: Column | str) -> Column:
     """Parse one quoted station report line into a struct of twelve strings.
 
-    Commas inside double quotes stay in the field; a line that stops early
+    Commas inside double quotes stay in the field, and two double quotes there
+    stand for one; a line that stops early
     leaves the missing fields NULL; an empty quoted field reads as NULL.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_csv(line, WEATHER_CSV_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_csv(line, WEATHER_CSV_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def clean_station_name(name: Column) -> Column:

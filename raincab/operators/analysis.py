@@ -17,9 +17,6 @@ from raincab.functions.numbers import pearson
 # Zones charted by the study, in its order.
 SCATTER_ZONES = [132, 170, 88, 114]
 
-# Bands of average daily rain in inches: upper bounds, inclusive.
-RAIN_BANDS = [("dry", 0.0), ("light", 0.10), ("moderate", 0.50)]
-
 
 def attach_stations(zone_day_norm: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each zone-day to its zone's w1, w2, w3; zones without a lookup row keep NULLs.

@@ -1,7 +1,8 @@
 """The study's intermediate tables, built lazily from the raw tables in ``base_dir``.
 
-These compose the operators the same way the stored study run does, without
-writing anything; the report functions build on them.
+These compose the operators the same way the stored study run does; the report
+functions build on them.  The daily trip tables are stored when something reads
+them more than once, so that raw trips are parsed once a query.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raincab.operators import geo, scaling, trips as T, weather as W
 from raincab.sources import tables
+from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 
 def centres(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,10 +89,12 @@ def city_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_day_norm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Zone-days scaled against fitted per-weekday bounds."""
-    return scaling.normalise_zone_day(zone_day(spark, base_dir))
+    """Zone-days scaled against per-weekday bounds, which are fitted to the stored zone-days."""
+    days = write_parquet(zone_day(spark, base_dir), join_path(new_run_dir(spark, "zone_day"), "zone_day"))
+    return scaling.normalise_zone_day(days)
 
 
 def city_day_norm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Citywide days scaled against fitted per-weekday bounds."""
-    return scaling.normalise_city_day(city_day(spark, base_dir))
+    """Citywide days scaled against per-weekday bounds, which are fitted to the stored days."""
+    days = write_parquet(city_day(spark, base_dir), join_path(new_run_dir(spark, "city_day"), "city_day"))
+    return scaling.normalise_city_day(days)

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raincab.functions.calendar import wall_clock
 from raincab.operators import trips as T
 from raincab.sources import tables, versions
 from raincab.sources.stages import join_path, new_run_dir
@@ -61,7 +62,7 @@ def merge_new_files(
     last = _committed(spark, table_dir)
     done = processed_files(spark, table_dir)
     due = arrivals.filter(
-        (F.col("dataset") == "trips") & (F.col("arrived_at").cast("timestamp_ntz") <= F.lit(cutoff).cast("timestamp_ntz"))
+        (F.col("dataset") == "trips") & (F.col("arrived_at").cast("timestamp_ntz") <= wall_clock(cutoff))
     ).select("source_file").distinct()
     new_files = [r[0] for r in due.join(done.select("source_file"), "source_file", "left_anti").collect()]
     if not new_files:

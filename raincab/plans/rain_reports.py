@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raincab.operators import analysis as A, geo, scaling
 from raincab.plans import building_blocks as B
+from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
@@ -52,13 +53,14 @@ def city_minute_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaling.city_minute_bounds(B.city_day(spark, base_dir))
 
 
-def _joined(spark: SparkSession, base_dir: str) -> DataFrame:
+def _joined(spark: SparkSession, base_dir: str, scaled: DataFrame | None = None) -> DataFrame:
     m = B.matching(spark, base_dir)
-    return A.zone_rain_join(B.zone_day_norm(spark, base_dir), m.lookup, B.weather(spark, base_dir, m.usage))
+    scaled = B.zone_day_norm(spark, base_dir) if scaled is None else scaled
+    return A.zone_rain_join(scaled, m.lookup, B.weather(spark, base_dir, m.usage))
 
 
-def _first_rain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.first_reported_rain(_joined(spark, base_dir))
+def _first_rain(spark: SparkSession, base_dir: str, scaled: DataFrame | None = None) -> DataFrame:
+    return A.first_reported_rain(_joined(spark, base_dir, scaled))
 
 
 def _city_joined(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,14 +70,11 @@ def _city_joined(spark: SparkSession, base_dir: str) -> DataFrame:
 def zone_rain_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The study's SQL join, run through named SQL views and stored.
 
-    Scaled zone-days, the lookup and the weather are exposed as temporary
-    views and joined with the study's nested left joins.
+    Scaled zone-days, the stations of each zone and the weather reports are
+    exposed as temporary views first.
     """
-    from raincab.plans.sql_views import register_study_views, ZONE_RAIN_JOIN_VIEW_SQL
-
     m = B.matching(spark, base_dir)
-    register_study_views(spark, B.zone_day_norm(spark, base_dir), m.lookup, B.weather(spark, base_dir, m.usage))
-    joined = spark.sql(ZONE_RAIN_JOIN_VIEW_SQL)
+    joined = join_in_sql(spark, B.zone_day_norm(spark, base_dir), m.lookup, B.weather(spark, base_dir, m.usage))
     return write_parquet(joined, join_path(new_run_dir(spark, "zone_rain_join"), "joined"))
 
 
@@ -254,7 +253,8 @@ FROM city_day_norm c JOIN daily d ON c.day = d.day
 
 def zone_rain_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, Pearson r between scaled rides and the previous day's first-reported rain."""
-    return A.lagged_rain_correlation(B.zone_day_norm(spark, base_dir), _first_rain(spark, base_dir), 1)
+    scaled = B.zone_day_norm(spark, base_dir)
+    return A.lagged_rain_correlation(scaled, _first_rain(spark, base_dir, scaled), 1)
 
 
 ZONE_RAIN_LAG_CORRELATION_SQL = _study_ctes() + """,

@@ -1,34 +1,25 @@
-"""The study's join as SQL over named views.
-
-The three inputs are registered as temporary views under the names the
-study's SQL uses; the statement is the study's nested left joins, written
-against those names.  Spark plans it like the DataFrame version.
-"""
+"""The rain join in SQL, over tables that any SQL user of the session can query too."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-ZONE_RAIN_JOIN_VIEW_SQL = """
-SELECT abcd.day, abcd.weekday, abcd.zone, abcd.rides_norm, abcd.minutes_norm,
-       abcd.r1, abcd.r2, e.rain AS r3
-FROM (
-  SELECT abc.day, abc.weekday, abc.zone, abc.rides_norm, abc.minutes_norm, abc.r1, d.rain AS r2, abc.w3
-  FROM (
-    SELECT ab.day, ab.weekday, ab.zone, ab.rides_norm, ab.minutes_norm, c.rain AS r1, ab.w2, ab.w3
-    FROM (
-      SELECT a.day, a.weekday, a.zone, a.rides_norm, a.minutes_norm, b.w1, b.w2, b.w3
-      FROM taxi_normalised a LEFT JOIN lookup b ON a.zone = b.zone
-    ) ab LEFT JOIN weather c ON ab.w1 = c.station AND ab.day = c.day
-  ) abc LEFT JOIN weather d ON abc.w2 = d.station AND abc.day = d.day
-) abcd LEFT JOIN weather e ON abcd.w3 = e.station AND abcd.day = e.day
+# One left join per nearest station: a station that filed several reports for a
+# day repeats the zone-day, one that filed none leaves NULL.
+STATION_RAIN_SQL = """
+SELECT scaled.day, scaled.weekday, scaled.zone, scaled.rides_norm, scaled.minutes_norm,
+       nearest.rain AS r1, second.rain AS r2, third.rain AS r3
+FROM raincab_scaled_zone_days AS scaled
+LEFT JOIN raincab_zone_stations AS picked ON picked.zone = scaled.zone
+LEFT JOIN raincab_station_reports AS nearest ON nearest.day = scaled.day AND nearest.station = picked.w1
+LEFT JOIN raincab_station_reports AS second ON second.day = scaled.day AND second.station = picked.w2
+LEFT JOIN raincab_station_reports AS third ON third.day = scaled.day AND third.station = picked.w3
 """
 
 
-def register_study_views(
-    spark: SparkSession, zone_day_norm: DataFrame, lookup: DataFrame, weather: DataFrame
-) -> None:
-    """Expose scaled zone-days, the lookup and the weather as temporary views."""
-    zone_day_norm.createOrReplaceTempView("taxi_normalised")
-    lookup.createOrReplaceTempView("lookup")
-    weather.createOrReplaceTempView("weather")
+def join_in_sql(spark: SparkSession, scaled: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:
+    """Expose the three tables under names of the library's own and join them there."""
+    scaled.createOrReplaceTempView("raincab_scaled_zone_days")
+    stations.createOrReplaceTempView("raincab_zone_stations")
+    reports.createOrReplaceTempView("raincab_station_reports")
+    return spark.sql(STATION_RAIN_SQL)

@@ -36,7 +36,6 @@ def run_study(
     run_dir: str | None = None,
     first_year: int = 2017,
     last_year: int = 2019,
-    k: int = 3,
     min_minutes: int = 2,
     max_minutes: int = 1439,
     until: str | None = None,
@@ -44,11 +43,19 @@ def run_study(
     """Run (or resume) the study in ``run_dir``; returns zone, n, r.
 
     ``until`` names a stage after which the run stops (raising ``StopRun``);
-    a later call on the same folder carries on from there.
+    a later call on the same folder carries on from there.  A folder that
+    was begun with other inputs or limits is refused.
     """
     run_dir = run_dir or new_run_dir(spark, "rain_study")
     limits = dict(first_year=first_year, last_year=last_year, min_minutes=min_minutes, max_minutes=max_minutes)
 
+    settings = spark.createDataFrame([(base_dir, *limits.values())], ["base_dir", *limits])
+    begun = join_path(run_dir, "settings")
+    if not is_complete(spark, begun):
+        write_parquet(settings, begun)
+    elif (found := spark.read.parquet(begun).first()) != settings.first():
+        raise ValueError(f"{run_dir} holds a run with other settings: {found}")
+
     def stage(name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         path = join_path(run_dir, name)
         out = spark.read.parquet(path) if is_complete(spark, path) else write_parquet(build(), path, partition_by)
@@ -71,7 +78,7 @@ def run_study(
     )
     zone_day_norm = stage("zone_day_norm", lambda: scaling.normalise_zone_day(zone_day, bounds))
     centres = stage("zone_centres", lambda: geo.zone_centres(shapes))
-    nearest = stage("nearest_stations", lambda: geo.nearest_stations(centres, geo.located_stations(inventory), k))
+    nearest = stage("nearest_stations", lambda: geo.nearest_stations(centres, geo.located_stations(inventory)))
     lookup = stage("lookup", lambda: geo.station_lookup(nearest, centres))
     usage = stage("station_usage", lambda: geo.station_usage(nearest))
     stage("station_coverage", lambda: geo.station_coverage(inventory, usage))

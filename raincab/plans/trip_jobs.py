@@ -16,11 +16,6 @@ from raincab.functions.calendar import month_start
 from raincab.operators import trips as T
 from raincab.sources.stages import join_path, write_parquet
 
-TAGGED_COLUMNS = [
-    "source_file", "line_no", "line_class", "reason", "line", "pickup", "dropoff", "day",
-    "zone", "minutes", "passengers", "distance", "fare", "tip", "month",
-]
-
 
 def tagged_trip_lines(lines: DataFrame, **limits) -> DataFrame:
     """One narrow row per distinct trip line with its class; text kept for rejects only."""

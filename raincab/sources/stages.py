@@ -66,14 +66,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
 ) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the stored table read back."""
+    """Write ``df`` as Parquet to ``path`` and return the stored table read back.
+
+    It is read with the schema it was written with, so a table without rows
+    reads as an empty one.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored stage."""
-    return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincab.functions.calendar import wall_clock
 from raincab.operators import trips as T
 from raincab.plans.trip_jobs import kept_trips, rejected_lines, tagged_trip_lines
 from raincab.sources import versions
@@ -135,7 +136,7 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
             )
             now = versions.write_version(clock, clock_root, batch_id).first()["clock"]
             closed_root = join_path(out_dir, "closed_days")
-            closed = state.filter(closes <= F.lit(now)) if now is not None else state.limit(0)
+            closed = state.filter(closes <= wall_clock(now)) if now is not None else state.limit(0)
             earlier = versions.committed_versions(spark, closed_root)
             earlier = [v for v in earlier if v < batch_id]
             if earlier:
