@@ -68,7 +68,7 @@ SENTENCES = {
     "lgpl-3": ["This work is licensed under the GNU Lesser General Public License, version 3"],
     "agpl-3": ["This work is licensed under the GNU Affero General Public License, version 3"],
     "mpl-2": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v",  # ends there: v. 2.0
         "Licensed under the Mozilla Public License, Version 2.0",
     ],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
@@ -112,8 +112,13 @@ def normalised_sentence(sentence: Column) -> Column:
 
 
 def _cut(passages: Column) -> Column:
-    """The normalised sentences of an array of passages, cut after ``.!?:;`` and white space."""
-    return F.flatten(F.transform(passages, lambda p: F.transform(F.split(p, r"(?<=[.!?:;])\s+"), normalised_sentence)))
+    """The normalised sentences of an array of passages.
+
+    They end at ``.``, ``!`` or ``?`` before white space, and at a colon before
+    anything but a small letter, such as a list.
+    """
+    end = r"(?<=[.!?])\s+|(?<=:)\s+(?![a-z])"
+    return F.flatten(F.transform(passages, lambda p: F.transform(F.split(p, end), normalised_sentence)))
 
 
 def line_sentences(text: Column) -> Column:
