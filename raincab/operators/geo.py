@@ -25,6 +25,7 @@ from raincab.functions.geo import (
     vertex_lats,
     vertex_lons,
 )
+from raincab.sources.stages import stage_root
 
 # Average number of stations per grid cell the search aims for.
 STATIONS_PER_CELL = 4
@@ -145,6 +146,7 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
         done_cond = (F.col("r_full") <= r) | (
             (F.col("_found") >= k) & (F.col("_kth") < F.lit(r * size * (1 - _BOUND_SLACK)))
         )
+        stage_root(centres.sparkSession)  # names a checkpoint folder in local sessions without one
         judged = judged.withColumn("_done", done_cond).checkpoint()
         settled_parts.append(judged.filter("_done").select(
             F.col("zone").cast("int"), F.col("rank").cast("int"), "station", "distance"
