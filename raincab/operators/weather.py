@@ -214,8 +214,8 @@ def station_coverage_days(parsed: DataFrame, first=STUDY_FIRST_DAY, last=STUDY_L
 EARLIEST = "0001-01-01 00:00:00"
 
 
-def latest_reports(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """One current report per (station, day): the latest delivered line wins.
+def ranked_reports(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per (station, day) the latest delivered line and the number of lines with a rain value.
 
     Delivery is the arrival time of the line's file (a file with no arrival
     record counts as earliest); ties go to the larger line_no, then the
@@ -233,10 +233,21 @@ def latest_reports(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.col("rain").alias("rain"), clean_station_name(F.col("name")).alias("name"),
         F.col("lat").alias("lat"), F.col("lon").alias("lon"),
     )
-    best = delivered.groupBy("station", "day").agg(
-        F.max(order_key).alias("_w"), F.count(F.lit(1)).alias("reports")
-    )
-    return best.select(
-        "station", "day", F.col("_w.rain").alias("rain"), F.col("_w.name").alias("name"),
-        F.col("_w.lat").alias("lat"), F.col("_w.lon").alias("lon"), "reports",
-    )
+    return delivered.groupBy("station", "day").agg(F.max(order_key).alias("latest"), F.count(F.lit(1)).alias("reports"))
+
+
+def merge_ranked(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert newly delivered station-days into the stored ones; the later line wins and counts add up."""
+    both = stored.unionByName(delivered)
+    return both.groupBy("station", "day").agg(F.max("latest").alias("latest"), F.sum("reports").alias("reports"))
+
+
+def current_reports(ranked: DataFrame) -> DataFrame:
+    """One current report per station-day, with the number of reports it had."""
+    fields = [F.col(f"latest.{c}").alias(c) for c in ("rain", "name", "lat", "lon")]
+    return ranked.select("station", "day", *fields, "reports")
+
+
+def latest_reports(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One current report per (station, day) over all deliveries at once."""
+    return current_reports(ranked_reports(parsed, arrivals))

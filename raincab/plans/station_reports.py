@@ -26,12 +26,15 @@ def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.nearest(spark, base_dir)
 
 
-def station_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Zone to nearest, second and third station; written as headerless zone,w1,w2,w3 text."""
+def station_lookup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Zone to nearest, second and third station; written as headerless zone,w1,w2,w3 text.
+
+    Earlier output in the folder ``out`` is replaced; without one, a fresh folder is taken.
+    """
     lookup = B.lookup(spark, base_dir)
-    out = new_run_dir(spark, "station_lookup")
-    write_stage(lookup.select("zone", "w1", "w2", "w3"), join_path(out, "lookup"))
-    return read_stage(spark, join_path(out, "lookup"), "zone int, w1 string, w2 string, w3 string")
+    out = out or join_path(new_run_dir(spark, "station_lookup"), "lookup")
+    write_stage(lookup.select("zone", "w1", "w2", "w3"), out)
+    return read_stage(spark, out, "zone int, w1 string, w2 string, w3 string")
 
 
 def station_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,10 +52,13 @@ def unused_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.unused_stations(tables.station_inventory(spark, base_dir), B.usage(spark, base_dir))
 
 
-def export_lookup_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lookup as ordered text lines, written as one text output replacing earlier output."""
+def export_lookup_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The lookup as ordered text lines, written as one text output.
+
+    Earlier output in the folder ``out`` is replaced; without one, a fresh folder is taken.
+    """
     lines = geo.lookup_lines(B.lookup(spark, base_dir))
-    out = join_path(new_run_dir(spark, "export_lookup_csv"), "lookup_text")
+    out = out or join_path(new_run_dir(spark, "export_lookup_csv"), "lookup_text")
     write_lines(lines.orderBy("position").select("line"), out, mode="overwrite", single_file=True)
     return lines
 

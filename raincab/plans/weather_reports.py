@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raincab.functions.calendar import study_days
 from raincab.operators import weather as W
 from raincab.plans import building_blocks as B
-from raincab.sources import tables
+from raincab.sources import tables, versions
 from raincab.sources.sinks import append_lines
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
@@ -24,12 +24,12 @@ def weather_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_parquet(rejects, join_path(new_run_dir(spark, "weather_rejects"), "weather_rejects"))
 
 
-def keep_used_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report lines of used stations, appended unchanged to a kept-lines folder."""
+def keep_used_station_lines(spark: SparkSession, base_dir: str, kept_lines: str | None = None) -> DataFrame:
+    """Report lines of used stations, appended unchanged to the folder ``kept_lines`` (a fresh one if not given)."""
     kept = B.kept_weather_lines(spark, base_dir)
     run = new_run_dir(spark, "keep_used_station_lines")
     stored = write_parquet(kept, join_path(run, "kept_keys"))
-    append_lines(stored.select("line"), join_path(run, "kept_lines"))
+    append_lines(stored.select("line"), kept_lines or join_path(run, "kept_lines"))
     return stored
 
 
@@ -76,9 +76,50 @@ def weather_station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.station_coverage_days(B.parsed_weather(spark, base_dir))
 
 
+RANKED_SCHEMA = (
+    "station string, day date, latest struct<t: timestamp_ntz, l: bigint, s: string, rain: decimal(18,2), "
+    "name: string, lat: double, lon: double>, reports bigint"
+)
+
+
+def merge_weather_deliveries(
+    spark: SparkSession, lines: DataFrame, arrivals: DataFrame, table_dir: str, until_year: int | None = None
+) -> int:
+    """Upsert the files delivered up to the end of a year (all if None) that no earlier call took.
+
+    The list of merged files is written last and commits the call, so a call
+    that stopped half way is redone, and delivering a file again changes
+    nothing.  Returns the number of files merged.
+    """
+    reports_dir, files_dir = join_path(table_dir, "reports"), join_path(table_dir, "files")
+    last = versions.latest_version(spark, files_dir)
+    done = versions.read_latest(spark, files_dir, "source_file string")
+    files = lines.select("source_file").distinct().join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
+    if until_year is not None:
+        files = files.filter(F.col("arrived_at").isNull() | (F.year("arrived_at") <= until_year))
+    version = 0 if last is None else last + 1
+    new = files.select("source_file").distinct().join(done, "source_file", "left_anti")
+    new = write_parquet(new, join_path(table_dir, "due", f"v={version}"))
+    if not (found := new.count()):
+        return 0
+    delivered = W.ranked_reports(W.parse_weather_lines(lines.join(new, "source_file", "left_semi")), arrivals)
+    stored = versions.read_latest(spark, reports_dir, RANKED_SCHEMA, before=version)
+    versions.write_version(W.merge_ranked(stored, delivered), reports_dir, version)
+    versions.write_version(done.unionByName(new), files_dir, version)
+    return found
+
+
 def weather_latest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current report per station-day: the latest delivered line wins."""
-    return W.latest_reports(B.parsed_weather(spark, base_dir), tables.file_arrivals(spark, base_dir))
+    """One current report per station-day: the latest delivered line wins.
+
+    The deliveries of each year are merged into a stored table in turn.
+    """
+    table_dir = new_run_dir(spark, "weather_latest_reports")
+    arrivals = tables.file_arrivals(spark, base_dir).filter("dataset = 'weather'")
+    years = [r[0] for r in arrivals.select(F.year("arrived_at")).distinct().collect()]
+    for year in [*sorted(years), None]:
+        merge_weather_deliveries(spark, tables.weather_lines(spark, base_dir), arrivals, table_dir, year)
+    return W.current_reports(versions.read_latest(spark, join_path(table_dir, "reports"), RANKED_SCHEMA))
 
 
 def station_position_drift(spark: SparkSession, base_dir: str) -> DataFrame:

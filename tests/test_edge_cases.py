@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from raincab.functions.text import parse_weather_csv
-from raincab.operators import analysis
-from raincab.plans import incremental, rain_reports, study_run, trip_reports
+from raincab.operators import analysis, weather
+from raincab.plans import incremental, rain_reports, station_reports, study_run, trip_reports, weather_reports
 from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
@@ -89,3 +89,22 @@ def test_sketches_are_close_to_exact_counts(spark, sf01):
     found = {r[0]: r[1] for r in trip_reports.approx_zone_heavy_hitters(spark, sf01).collect()}
     assert {z for z, n in zones.items() if n >= 0.011 * total} <= set(found)
     assert all(abs(n - zones[z]) <= 0.01 * total for z, n in found.items())
+
+
+def test_weather_deliveries_merge_once_each(spark, sf001):
+    folder, lines, arrivals = new_run_dir(spark, "upsert"), tables.weather_lines(spark, sf001), tables.file_arrivals(spark, sf001)
+    assert weather_reports.merge_weather_deliveries(spark, lines, arrivals, folder, 2018) > 0
+    assert weather_reports.merge_weather_deliveries(spark, lines, arrivals, folder, 2018) == 0
+    merged = {tuple(r) for r in weather_reports.weather_latest_reports(spark, sf001).collect()}
+    batch = weather.latest_reports(weather.parse_weather_lines(lines), arrivals)
+    assert merged == {tuple(r) for r in batch.collect()}
+
+
+def test_lookup_output_is_replaced_and_kept_lines_are_appended(spark, sf001):
+    folder = new_run_dir(spark, "outputs")
+    lookup, kept = join_path(folder, "lookup"), join_path(folder, "kept")
+    for run in (1, 2):
+        rows = station_reports.station_lookup(spark, sf001, lookup).count()
+        lines = weather_reports.keep_used_station_lines(spark, sf001, kept).count()
+        assert spark.read.text(lookup).count() == rows
+        assert spark.read.text(kept).count() == run * lines
