@@ -30,11 +30,20 @@ def season(day) -> F.Column:
     )
 
 
-def model_features(first_rain: DataFrame, metric: str = "rides_norm") -> tuple[DataFrame, list[str]]:
+def last_year_start(first_rain: DataFrame):
+    """The first day of the last year in the data; None without rows."""
+    last = first_rain.agg(F.max("day")).first()[0]
+    return None if last is None else last.replace(month=1, day=1)
+
+
+def model_features(first_rain: DataFrame, metric: str = "rides_norm", holdout_from=None) -> tuple[DataFrame, list[str]]:
     """Rows with a ``features`` vector and ``label``; returns them and the feature names.
 
     Features: weekday indicators (Sunday is the baseline), season indicators
-    (winter is the baseline), reported rain in inches and a wet-day flag.
+    (winter is the baseline), reported rain in inches, a wet-day flag and the
+    zone's usual level.  The level is the zone's mean before ``holdout_from``,
+    so held-out days don't shape it; zones without earlier days get the mean of
+    all.  Features that never vary, such as absent seasons, are left out.
     """
     from pyspark.ml.feature import VectorAssembler
 
@@ -47,9 +56,15 @@ def model_features(first_rain: DataFrame, metric: str = "rides_norm") -> tuple[D
     cols["rain_inches"] = F.col("rain").cast("double")
     cols["wet_day"] = (F.col("rain") > 0).cast("double")
     rows = first_rain.filter(F.col(metric).isNotNull() & F.col("rain").isNotNull()).select(
-        "day", F.col(metric).cast("double").alias("label"), *[c.alias(n) for n, c in cols.items()]
+        "day", "zone", F.col(metric).cast("double").alias("label"), *[c.alias(n) for n, c in cols.items()]
     )
-    names = list(cols)
+    holdout_from = holdout_from or last_year_start(rows)
+    earlier = rows.filter(F.col("day") < F.lit(holdout_from).cast("date"))
+    usual = earlier.agg(F.avg("label")).first()[0] or 0.0
+    levels = earlier.groupBy("zone").agg(F.avg("label").alias("zone_level"))
+    rows = rows.join(levels, "zone", "left").fillna(usual, ["zone_level"])
+    spans = rows.agg(*[(F.max(n) > F.min(n)).alias(n) for n in [*cols, "zone_level"]]).first()
+    names = [n for n in [*cols, "zone_level"] if spans[n]]
     return VectorAssembler(inputCols=names, outputCol="features").transform(rows), names
 
 
@@ -60,7 +75,7 @@ def _fit(rows: DataFrame):
 
 
 def rain_demand_model(first_rain: DataFrame, metric: str = "rides_norm", holdout_from=None) -> DataFrame:
-    """Fit scaled demand on weekday, season and rain; report coefficients and held-out accuracy.
+    """Fit scaled demand on weekday, season, zone and rain; report coefficients and held-out accuracy.
 
     Coefficients (``kind = 'coefficient'``) come from a fit on every row.
     Accuracy (``kind = 'metric'``) comes from a second fit on days before
@@ -68,7 +83,8 @@ def rain_demand_model(first_rain: DataFrame, metric: str = "rides_norm", holdout
     scored on the later days it never saw.
     """
     spark = first_rain.sparkSession
-    rows, names = model_features(first_rain, metric)
+    holdout_from = holdout_from or last_year_start(first_rain)
+    rows, names = model_features(first_rain, metric, holdout_from)
     rows = rows.select("day", "label", "features").persist()
     try:
         full = _fit(rows)
@@ -83,9 +99,6 @@ def rain_demand_model(first_rain: DataFrame, metric: str = "rides_norm", holdout
         out = [("coefficient", t, e, a, b, c) for t, e, a, b, c in zip(terms, est, se, tv, pv)]
         out += [("metric", "r2_all", float(s.r2), None, None, None), ("metric", "rows_all", float(s.numInstances), None, None, None)]
 
-        if holdout_from is None:
-            last = rows.agg(F.max("day")).first()[0]
-            holdout_from = None if last is None else last.replace(month=1, day=1)
         if holdout_from is not None:
             train = rows.filter(F.col("day") < F.lit(holdout_from))
             test = rows.filter(F.col("day") >= F.lit(holdout_from))

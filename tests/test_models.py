@@ -72,3 +72,15 @@ def test_bootstrap_weights_average_one(spark):
     w = spark.range(200000).select(poisson_one_weight(_uniform(F.col("id"), F.lit(5))).alias("w"))
     stats = w.agg(F.avg("w").alias("m"), F.variance("w").alias("v")).first()
     assert abs(stats.m - 1) < 0.01 and abs(stats.v - 1) < 0.02
+
+
+def test_one_month_of_data_leaves_out_absent_seasons(spark):
+    terms = {r.term: r for r in rain_demand_model(_zone_days(spark, n_days=31)).collect()}
+    assert "rain_inches" in terms and not any(t.startswith("season_") for t in terms)
+    assert "r2_held_out" not in terms
+
+
+def test_zone_level_carries_over_to_held_out_days(spark):
+    rows = _zone_days(spark, n_days=500).withColumn("rides_norm", F.col("rides_norm") + F.col("zone") / 5)
+    terms = {r.term: r for r in rain_demand_model(rows).collect()}
+    assert terms["r2_held_out"].estimate > 0.9
