@@ -24,6 +24,7 @@ from raincab.functions.text import (
     split_all_fields,
     split_fields,
 )
+from raincab.operators.membership import likely_in
 
 # Field names of the trip files' 2019 header, positions 0 to 17.
 TRIP_FIELD_NAMES = [
@@ -288,13 +289,14 @@ def repeated_trip_lines(lines: DataFrame) -> DataFrame:
     line is reduced to its place and a 64-bit hash of its text, and hashes
     held by two or more places are found; then only lines with such a hash
     are grouped by their exact text, so a hash collision can never merge two
-    different texts.
+    different texts.  Most other lines are dropped within the scan.
     """
     hashed = _data_line_filter(lines).select(*LINE_KEY, F.xxhash64("line").alias("h"))
     candidates = (
         distinct_lines(hashed).groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("h")
     )
-    suspects = _data_line_filter(lines).withColumn("h", F.xxhash64("line")).join(candidates, "h", "left_semi")
+    hashed_lines = _data_line_filter(lines).withColumn("h", F.xxhash64("line"))
+    suspects = likely_in(hashed_lines, candidates, "h").join(candidates, "h", "left_semi")
     return (
         distinct_lines(suspects.select(*LINE_KEY, "line"))
         .groupBy("line")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.operators import analysis as A, geo, scaling
+from raincab.operators import analysis as A, geo, profiling, scaling
 from raincab.plans import building_blocks as B
 from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
@@ -392,3 +392,22 @@ fitted AS (
   FROM pairs GROUP BY zone)
 SELECT zone, n, slope, my - slope * mx AS intercept FROM fitted
 """
+
+
+def unusual_zone_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone-days far from the zone's usual rides for the weekday, and whether they set the scaling bounds."""
+    days = write_parquet(B.zone_day(spark, base_dir), join_path(new_run_dir(spark, "unusual_zone_days"), "zone_day"))
+    return profiling.unusual_zone_days(days, scaling.zone_ride_bounds(days))
+
+
+UNUSUAL_ZONE_DAYS_SQL = _zone_day_ctes() + """,
+usual AS (
+  SELECT day, zone, dayofweek(day)::INTEGER AS weekday, rides,
+         median(rides) OVER (PARTITION BY zone, dayofweek(day)) AS usual FROM zone_day),
+spread AS (
+  SELECT *, median(abs(rides - usual)) OVER (PARTITION BY zone, weekday) AS spread FROM usual)
+SELECT s.day, s.zone, s.weekday, s.rides, s.usual, s.spread, (s.rides - s.usual) / s.spread AS score,
+       s.rides IN (b.rides_lo, b.rides_hi) AS sets_bound
+FROM spread s JOIN zone_bounds b ON b.weekday = s.weekday
+WHERE s.spread > 0 AND abs(s.rides - s.usual) > 5 * s.spread
+"""

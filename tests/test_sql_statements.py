@@ -68,6 +68,7 @@ CASES = [
     (rain_reports.joined_summary_stats, rain_reports.JOINED_SUMMARY_STATS_SQL),
     (rain_reports.zone_rain_regression, rain_reports.ZONE_RAIN_REGRESSION_SQL),
     (station_reports.export_lookup_csv, station_reports.EXPORT_LOOKUP_CSV_SQL),
+    (rain_reports.unusual_zone_days, rain_reports.UNUSUAL_ZONE_DAYS_SQL),
     (station_reports.zone_shape_audit, station_reports.ZONE_SHAPE_AUDIT_SQL),
     (weather_reports.station_rain_agreement, weather_reports.STATION_RAIN_AGREEMENT_SQL),
 ]
