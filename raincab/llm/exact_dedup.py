@@ -25,10 +25,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raincab.operators.membership import likely_in
 from raincab.sources.stages import join_path, new_run_dir, path_exists, write_parquet
 
 LEDGER_SCHEMA = "doc_id BIGINT, digest STRING, file STRING"
-FILTER_SLOTS = 1 << 26
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -96,27 +96,6 @@ def current_state(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("digest", F.col("s.keeper.doc_id").alias("keep_id"), F.col("s.keeper.file").alias("keep_file"), F.col("s.n").alias("n"))
 
 
-def _slot(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_SLOTS))
-
-
-def likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is in ``ids``, and a few others.
-
-    A bitmap of fixed size (8 MB) over hashed ids is broadcast, so most rows
-    that a following join would drop never reach its exchange.
-    """
-    slot = _slot(F.col("doc_id"))
-    bitmap = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
-    )
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0
-    near = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("_bucket"))
-    return near.filter(is_set).drop("_bucket", "_bits")
-
-
 def decide(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Per ledger row: doc_id, keep_id, group_size, kept, digest; hits are compared byte by byte.
 
@@ -127,7 +106,7 @@ def decide(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     hits = ledger.join(state.filter("n > 1").select("digest"), "digest")
     hits = write_parquet(hits, join_path(new_run_dir(spark, "dedup"), "hits"))
     texts = docs.select(F.col("doc_id").cast("bigint"), normalised(F.col("text")).alias("text"), F.input_file_name().alias("file"))
-    compared = likely_in(texts, hits).join(hits.distinct(), ["doc_id", "file"])
+    compared = likely_in(texts, hits, "doc_id").join(hits.distinct(), ["doc_id", "file"])
     groups = compared.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
     clashes = groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
     clashes = write_parquet(clashes, join_path(new_run_dir(spark, "dedup"), "clashes"))
