@@ -9,7 +9,7 @@ never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincab.functions.numbers import pearson
@@ -255,3 +255,29 @@ def station_rain_agreement(lookup: DataFrame, weather: DataFrame) -> DataFrame:
         "station_a", "station_b", "zones", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in n],
         F.try_divide(F.col("only_a_wet") + F.col("only_b_wet"), F.col("days").cast("double")).alias("disagreement"),
     )
+
+
+def rained(rain: str) -> Column:
+    """Aggregate: whether any value of ``rain`` is above zero."""
+    return F.coalesce(F.max(rain) > 0, F.lit(False))
+
+
+def matched_rain_effect(days: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per zone, rides on wet days against its dry days whole weeks away, up to ``weeks`` before or after.
+
+    ``days`` has zone, day, rides and wet, one row per zone-day.  Comparing
+    with the same weekday nearby keeps season and trend out of the effect of
+    rain.  Each wet day looks up two days a week of distance, so the join grows
+    with the wet days only.
+    """
+    away = F.array(*[F.lit(7 * w) for w in range(-weeks, weeks + 1) if w])
+    asked = days.filter("wet").select("zone", "day", "rides", F.explode(away).alias("away"))
+    asked = asked.withColumn("other", F.date_add("day", F.col("away")))
+    dry = days.filter(~F.col("wet")).select("zone", F.col("day").alias("other"), F.col("rides").alias("control"))
+    matched = asked.join(dry, ["zone", "other"], "left").groupBy("zone", "day", "rides").agg(F.avg("control").alias("usual"))
+    has = F.col("usual").isNotNull()
+    sums = matched.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("wet_days"), F.count("usual").alias("matched_days"),
+        F.sum(F.when(has, F.col("rides"))).alias("rides"), F.sum("usual").alias("expected"),
+    )
+    return sums.withColumn("effect", F.col("rides") / F.col("expected") - 1)

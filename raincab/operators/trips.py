@@ -10,6 +10,8 @@ aggregates partially in every task, so a hot zone never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ TRIP_FIELD_NAMES = [
 MIN_TRIP_FIELDS = 17
 
 # Positions of the fields the study uses.
-PICKUP, DROPOFF, PASSENGERS, DISTANCE, ZONE, FARE, TIP = 1, 2, 3, 4, 7, 10, 13
+PICKUP, DROPOFF, PASSENGERS, DISTANCE, ZONE, DROPOFF_ZONE, FARE, TIP = 1, 2, 3, 4, 7, 8, 10, 13
 
 # Line classes, in the order they are tested.
 HEADER, SHORT, REJECTED, OUT_OF_YEARS, BAD_DURATION, NO_ZONE, KEPT = (
@@ -164,9 +166,9 @@ def trip_rejects(lines: DataFrame) -> DataFrame:
     return distinct_lines(rejected.select("source_file", "line_no", "line", "reason"))
 
 
-def valid_trips(lines: DataFrame, **limits) -> DataFrame:
-    """Kept trips before copies of a line are removed; every column typed."""
-    return tag_trip_lines(lines, **limits).filter(F.col("line_class") == KEPT).select(*CLEAN_COLUMNS)
+def valid_trips(lines: DataFrame, extra: Sequence[str] = (), **limits) -> DataFrame:
+    """Kept trips before copies of a line are removed; every column typed, besides ``extra`` columns of the lines."""
+    return tag_trip_lines(lines, **limits).filter(F.col("line_class") == KEPT).select(*CLEAN_COLUMNS, *extra)
 
 
 def clean_trips(lines: DataFrame, **limits) -> DataFrame:

@@ -230,6 +230,7 @@ first_rain AS (
 """
 
 
+STUDY_CTES = _study_ctes()
 ZONE_RIDE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, rides_lo AS lo, rides_hi AS hi FROM zone_bounds"
 ZONE_MINUTE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, minutes_lo AS lo, minutes_hi AS hi FROM zone_bounds"
 CITY_RIDE_BOUNDS_SQL = _zone_day_ctes() + "\nSELECT weekday, rides_lo AS lo, rides_hi AS hi FROM city_bounds"

@@ -92,8 +92,9 @@ JOINED_SCHEMA = (
 
 
 def write_joined(joined: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Export the joined table as headerless CSV with ``NULL`` for a missing value."""
-    joined.select(*[c.split()[0] for c in JOINED_SCHEMA.split(", ")]).write.mode(mode).option(
+    """Export the joined table as headerless CSV: ``NULL`` for a missing value, numbers in their shortest form."""
+    rain = {c: F.col(c).cast("double") for c in ("r1", "r2", "r3")}
+    joined.select(*[c.split()[0] for c in JOINED_SCHEMA.split(", ")]).withColumns(rain).write.mode(mode).option(
         "nullValue", "NULL"
     ).option("header", "false").csv(path)
 

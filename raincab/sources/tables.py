@@ -23,6 +23,7 @@ TABLE_COLUMNS = {
         "object_id", "shape_length", "geometry_wkt", "shape_area", "zone_name",
         "location_id", "borough",
     ],
+    "hourly_rain": ["station_id", "day", "hundredths"],
     "file_arrivals": ["source_file", "dataset", "period_start", "arrived_at"],
 }
 
@@ -49,6 +50,11 @@ def weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "weather_lines")
 
 
+def hourly_rain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rain per hour of each station-day, in hundredths of an inch."""
+    return read_table(spark, base_dir, "hourly_rain")
+
+
 def station_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known weather stations with their inventory position."""
     return read_table(spark, base_dir, "station_inventory")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["trip_lines", "weather_lines", "station_inventory", "zone_shapes", "file_arrivals"]
+RAW_TABLES = ["trip_lines", "weather_lines", "station_inventory", "zone_shapes", "file_arrivals", "hourly_rain"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

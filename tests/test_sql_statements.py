@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from raincab.plans import rain_reports, station_reports, study_run, trip_reports, weather_reports
+from raincab.plans import hourly_reports, rain_reports, station_reports, study_files, study_run, trip_reports, weather_reports
 
 CASES = [
     (station_reports.zone_centres, station_reports.ZONE_CENTRES_SQL),
@@ -71,6 +71,11 @@ CASES = [
     (rain_reports.unusual_zone_days, rain_reports.UNUSUAL_ZONE_DAYS_SQL),
     (station_reports.zone_shape_audit, station_reports.ZONE_SHAPE_AUDIT_SQL),
     (weather_reports.station_rain_agreement, weather_reports.STATION_RAIN_AGREEMENT_SQL),
+    (hourly_reports.zone_hourly_rain_demand, hourly_reports.ZONE_HOURLY_RAIN_DEMAND_SQL),
+    (hourly_reports.trip_earnings_in_rain, hourly_reports.TRIP_EARNINGS_IN_RAIN_SQL),
+    (hourly_reports.route_minutes_in_rain, hourly_reports.ROUTE_MINUTES_IN_RAIN_SQL),
+    (hourly_reports.matched_rain_effect, hourly_reports.MATCHED_RAIN_EFFECT_SQL),
+    (study_files.export_study_files, study_files.EXPORT_STUDY_FILES_SQL),
 ]
 
 
