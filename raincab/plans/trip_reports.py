@@ -283,6 +283,21 @@ SELECT day, count(*) FILTER (WHERE on_time)::BIGINT AS rides,
 FROM delivered GROUP BY day
 """
 
+# Days with an on-time trip, and the first delivery at or after their closing time.
+CLOSED_CITY_DAYS_SQL = VALID_TRIPS_SQL + """,
+days AS (
+  SELECT v.day, count(*)::BIGINT AS rides, sum(minutes)::BIGINT AS minutes
+  FROM valid v JOIN file_arrivals a ON v.source_file = a.source_file AND a.arrived_at < v.day + INTERVAL 91 DAY
+  GROUP BY v.day),
+deliveries AS (
+  SELECT source_file, arrived_at, row_number() OVER (ORDER BY arrived_at, source_file)::BIGINT AS batch
+  FROM file_arrivals WHERE source_file IN (SELECT source_file FROM trip_lines))
+SELECT d.day, d.rides, d.minutes, min(f.batch) AS batch, arg_min(f.source_file, f.batch) AS source_file,
+       min(f.arrived_at) AS closed_at
+FROM days d JOIN deliveries f ON f.arrived_at >= d.day + INTERVAL 91 DAY
+GROUP BY ALL
+"""
+
 # Every distinct line with its class, in the order the classes are tested.
 _LINE_CLASSES_CTE = VALID_TRIPS_SQL + """,
 classed AS (

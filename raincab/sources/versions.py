@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.sources.stages import SUCCESS_MARKER, join_path
+from raincab.sources.stages import SUCCESS_MARKER, is_complete, join_path
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -41,7 +41,13 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest committed version, or the newest below ``before`` when given."""
+    """Newest committed version, or the newest below ``before`` when given.
+
+    The version right before ``before`` is looked up first: a job that commits
+    one version after the other never has to list the older ones.
+    """
+    if before and is_complete(spark, version_path(root, before - 1)):
+        return before - 1
     versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None
 

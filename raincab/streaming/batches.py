@@ -8,16 +8,16 @@ rewrites the same folders with the same rows.  Nothing is counted twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from raincab.sources.stages import join_path, path_exists
 
 LANDING_SCHEMA = "source_file string, line_no bigint, line string"
 LINE_KEY = ["source_file", "line_no"]
-# What every ledger holds, as read back from its batch and file folders.
-LEDGER_SCHEMA = "line_no bigint, batch int, source_file string"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,38 +43,41 @@ def batch_files(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select("source_file").distinct().collect()]
 
 
-def earlier_batches(spark: SparkSession, root: str, batch_id: int, files: list[str]) -> DataFrame | None:
-    """Rows written under ``root`` by batches before ``batch_id`` for the given files.
+def _file_folder(root: str, source_file: str) -> str:
+    """Folder of one raw file's lines in the ledger; named by a digest, which is safe in any path."""
+    return join_path(root, f"file={hashlib.md5(source_file.encode()).hexdigest()}")
 
-    Folders are partitioned by batch and source file, so only the named
-    files' folders are read.
-    """
-    if not files or not path_exists(spark, root):
-        return None
-    df = spark.read.schema(LEDGER_SCHEMA).option("basePath", root).parquet(root)
-    return df.filter((F.col("batch") < batch_id) & F.col("source_file").isin(files)).drop("batch")
+
+def _read_ledger(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
+    """Rows of those of the given ledger folders that exist; no others are listed."""
+    found = [f for f in folders if path_exists(spark, f)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*found).select(*schema.names)
 
 
 def fresh_lines(batch: DataFrame, ledger_root: str, batch_id: int, files: list[str]) -> DataFrame:
-    """Distinct lines of the batch that no earlier batch recorded in the ledger."""
-    lines = batch.select("source_file", "line_no", "line")
-    seen = earlier_batches(batch.sparkSession, ledger_root, batch_id, files)
-    if seen is not None:
-        lines = lines.join(seen.select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
-    return lines
+    """Lines of the batch that no earlier batch recorded in the ledger.
 
+    Only the folders of the batch's own files are opened, however many files
+    came before.
+    """
+    keys = StructType([*batch.select(*LINE_KEY).schema.fields, StructField("batch", IntegerType())])
+    seen = _read_ledger(batch.sparkSession, ledger_root, [_file_folder(ledger_root, f) for f in files], keys)
+    seen = seen.filter(F.col("batch") < batch_id).select(*LINE_KEY).distinct()
+    return batch.select("source_file", "line_no", "line").join(seen, LINE_KEY, "left_anti")
 
-def record_lines(keys: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
-    """Record the batch's (source_file, line_no) keys, partitioned by file; returns them read back."""
-    return write_by_file(keys, batch_folder(ledger_root, batch_id))
 
+def record_lines(lines: DataFrame, ledger_root: str, batch_id: int, files: list[str]) -> DataFrame:
+    """Record a batch's lines in the ledger, by file and batch; returns them read back.
 
-def write_by_file(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` partitioned by source_file and read it back (also when it has no rows)."""
-    df.write.mode("overwrite").partitionBy("source_file").parquet(path)
-    others = [f for f in df.schema.fields if f.name != "source_file"]
-    schema = StructType(others + [f for f in df.schema.fields if f.name == "source_file"])
-    return df.sparkSession.read.schema(schema).option("basePath", path).parquet(path)
+    A batch that is repeated replaces its own folders only.
+    """
+    keyed = lines.withColumns({"file": F.md5("source_file"), "batch": F.lit(batch_id)})
+    writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file", "batch").parquet(ledger_root)
+    own = [join_path(_file_folder(ledger_root, f), f"batch={batch_id}") for f in files]
+    return _read_ledger(lines.sparkSession, ledger_root, own, lines.schema)
 
 
 def add_totals(current: DataFrame, delta: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:

@@ -34,7 +34,7 @@ def daily_rain_batch(out_dir: str, used_stations: DataFrame):
             files = batch_files(batch)
             ledger = join_path(out_dir, "lines")
             fresh = fresh_lines(batch, ledger, batch_id, files)
-            stored = record_lines(fresh.select("source_file", "line_no").distinct(), ledger, batch_id)
+            stored = record_lines(fresh.select("source_file", "line_no").distinct(), ledger, batch_id, files)
             # Only lines recorded by this batch count, read back through the ledger.
             new_lines = batch.select("source_file", "line_no", "line").join(stored, ["source_file", "line_no"], "left_semi")
             weather = W.clean_weather(W.keep_used_station_lines(new_lines, used_stations))

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from raincab.functions.calendar import wall_clock
 from raincab.operators import trips as T
 from raincab.plans.trip_jobs import kept_trips, rejected_lines, tagged_trip_lines
 from raincab.sources import versions
-from raincab.sources.stages import join_path
+from raincab.sources.stages import join_path, path_exists
 from raincab.streaming.batches import (
     add_totals,
     batch_files,
     batch_folder,
     fresh_lines,
-    write_by_file,
+    record_lines,
 )
 
 ZONE_DAY_SCHEMA = (
@@ -36,6 +35,7 @@ ZONE_DAY_MEASURES = {
     "distance": "decimal(18,2)", "fare": "decimal(18,2)", "tips": "decimal(18,2)",
 }
 CITY_LATE_SCHEMA = "day date, rides bigint, minutes bigint, late_rides bigint"
+CLOSED_SCHEMA = "day date, rides bigint, minutes bigint, batch bigint, source_file string, closed_at timestamp_ntz"
 CITY_LATE_MEASURES = {"rides": "bigint", "minutes": "bigint", "late_rides": "bigint"}
 CLOCK_SCHEMA = "clock timestamp_ntz"
 
@@ -47,7 +47,7 @@ def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, files: list[s
     """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags."""
     ledger = join_path(out_dir, "lines")
     fresh = fresh_lines(batch, ledger, batch_id, files)
-    tagged = write_by_file(tagged_trip_lines(fresh, **limits), batch_folder(ledger, batch_id))
+    tagged = record_lines(tagged_trip_lines(fresh, **limits), ledger, batch_id, files)
     rejected_lines(tagged).write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "trip_rejects"), batch_id))
     return tagged
 
@@ -130,19 +130,19 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
             state = versions.write_version(
                 add_totals(current, delta, ["day"], CITY_LATE_MEASURES), state_root, batch_id
             )
-            old_clock = versions.read_latest(spark, clock_root, CLOCK_SCHEMA, before=batch_id)
-            clock = old_clock.unionByName(delivered.select(F.col("arrived_at").alias("clock"))).agg(
-                F.max("clock").alias("clock")
+            before = versions.read_latest(spark, clock_root, CLOCK_SCHEMA, before=batch_id)
+            clock = before.unionByName(delivered.select(F.col("arrived_at").alias("clock"))).agg(F.max("clock").alias("clock"))
+            versions.write_version(clock, clock_root, batch_id)
+            # Days that the clock passes in this batch, each closed by the first delivery at or after its closing time.
+            passed = state.filter("rides > 0").select("day", "rides", "minutes", closes.alias("closes"))
+            passed = passed.join(F.broadcast(before), F.col("clock") >= F.col("closes"), "left_anti")
+            closed = passed.join(F.broadcast(delivered), F.col("arrived_at") >= F.col("closes"))
+            closed = closed.groupBy("day", "rides", "minutes").agg(F.min(F.struct("arrived_at", "source_file")).alias("by"))
+            closed = closed.select(
+                "day", "rides", "minutes", F.lit(batch_id + 1).cast("bigint").alias("batch"),
+                "by.source_file", F.col("by.arrived_at").alias("closed_at"),
             )
-            now = versions.write_version(clock, clock_root, batch_id).first()["clock"]
-            closed_root = join_path(out_dir, "closed_days")
-            closed = state.filter(closes <= wall_clock(now)) if now is not None else state.limit(0)
-            earlier = versions.committed_versions(spark, closed_root)
-            earlier = [v for v in earlier if v < batch_id]
-            if earlier:
-                done = spark.read.parquet(*[versions.version_path(closed_root, v) for v in earlier]).select("day")
-                closed = closed.join(done, "day", "left_anti")
-            versions.write_version(closed.withColumn("closed_in_batch", F.lit(batch_id)), closed_root, batch_id)
+            closed.write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "closed_days"), batch_id))
         finally:
             batch.unpersist()
 
@@ -174,9 +174,12 @@ def current_city_day_late(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every day emitted on closing, with the batch that closed it."""
+    """Every day with an on-time trip, as emitted on closing.
+
+    ``batch`` (from 1), ``source_file`` and ``closed_at`` name the batch and
+    the delivery that closed it.
+    """
     root = join_path(out_dir, "closed_days")
-    vs = versions.committed_versions(spark, root)
-    if not vs:
-        return spark.createDataFrame([], CITY_LATE_SCHEMA + ", closed_in_batch int")
-    return spark.read.parquet(*[versions.version_path(root, v) for v in vs])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], CLOSED_SCHEMA)
+    return spark.read.schema(CLOSED_SCHEMA).parquet(join_path(root, "batch=*"))
