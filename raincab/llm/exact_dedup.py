@@ -67,7 +67,7 @@ def update_state(spark: SparkSession, store: str, files_per_batch: int = 1000) -
     state = (
         ledger.parquet(join_path(store, "ledger"))
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "file")).alias("keeper"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "file")).alias("keeper"), F.count(F.lit(1)).alias("n"))
     )
 
     def save(changed: DataFrame, batch: int) -> None:
@@ -87,7 +87,7 @@ def current_state(spark: SparkSession, store: str) -> DataFrame:
     """Per digest its latest state: keep_id, keep_file and the number of rows n."""
     if not path_exists(spark, join_path(store, "changes")):
         return spark.createDataFrame([], "digest STRING, keep_id BIGINT, keep_file STRING, n BIGINT")
-    changes = spark.read.schema("digest STRING, keeper STRUCT<doc_id: BIGINT, file: STRING>, n BIGINT, batch BIGINT")
+    changes = spark.read.schema("digest STRING, keeper STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, file: STRING>, n BIGINT, batch BIGINT")
     latest = (
         changes.parquet(join_path(store, "changes"))
         .groupBy("digest")
@@ -117,7 +117,7 @@ def decide(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
             apart.select("digest", "doc_id", "file", "keep_id", "n")
         )
     return decided.select(
-        "doc_id", "keep_id", F.col("n").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", F.col("n").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 
 
@@ -126,8 +126,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, store: str | None = None)
 
     Texts are equal when identical after white-space runs become single
     spaces; null counts as empty.  The smallest doc_id of equal texts stays.
-    Rows that share text and doc_id all count and are all marked as kept.  An
-    empty table gives an empty result; further columns are ignored.
+    Rows that share text and doc_id all count and are all marked as kept.  Rows
+    without a doc_id stay only where no equal text has one.  An empty table
+    gives an empty result; further columns are ignored.
     """
     store = store or new_run_dir(spark, "exact-dedup")
     record(docs, store)
@@ -135,7 +136,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, store: str | None = None)
     return decide(spark, docs, store).withColumnRenamed("digest", "text_sha256")
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id; rows without one are told apart by their text."""
+    unnamed = F.when(F.isnull("doc_id"), sha256(normalised(F.col("text"))))
+    return docs.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+
+
 def keep_first(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; repeated rows of one id become one."""
+    """The documents that stay, with all their columns; repeated rows of one id become one.
+
+    Documents without an id stay, one for each text.
+    """
     dropped = deduplicate(spark, docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return one_per_id(docs.join(dropped, "doc_id", "left_anti"))

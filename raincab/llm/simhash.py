@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincab.llm.components import smallest_reachable
+from raincab.llm.exact_dedup import one_per_id
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 SHINGLE_WORDS = 4
@@ -129,6 +130,9 @@ def hex_digits(fp: Column) -> Column:
 
 
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns."""
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Documents without an id can't be named as a duplicate; they stay, one for each text.
+    """
     dropped = near_duplicates(spark, docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return one_per_id(docs.join(dropped, "doc_id", "left_anti"))

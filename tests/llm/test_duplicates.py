@@ -98,3 +98,16 @@ def test_a_chain_is_one_component(spark, length):
     links = spark.createDataFrame([(i, i + 1) for i in range(length)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {tuple(r) for r in components.smallest_reachable(spark, links).collect()}
     assert found == {(i, 0) for i in range(1, length + 1)} | {(101, 100)}
+
+
+def test_documents_without_an_id_are_told_apart_by_text(spark):
+    rows = [(None, "one text"), (None, "one  text"), (None, "another text"), (4, "a third text"), (None, "a third text"), (7, "a third text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    decided = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact_dedup.deduplicate(spark, docs).collect())
+    assert decided == [
+        ("4", "4", 3, True), ("7", "4", 3, False), ("None", "4", 3, False),
+        ("None", "None", 1, True), ("None", "None", 2, True), ("None", "None", 2, True),
+    ]
+    for keep in (exact_dedup.keep_first, simhash.keep_one):
+        texts = sorted(" ".join(r.text.split()) for r in keep(spark, docs).collect())
+        assert texts == ["a third text", "a third text", "another text", "one text"], keep
