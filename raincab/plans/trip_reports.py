@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincab.functions.calendar import STUDY_DAYS, month_start, weekday_index
-from raincab.operators import sketches, trips as T
+from raincab.operators import demand_groups, sketches, trips as T
 from raincab.plans import trip_jobs
 from raincab.sources import tables
-from raincab.sources.stages import new_run_dir
+from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,6 +103,12 @@ def top_zones(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return top(zone_rides(zone_day(spark, base_dir)), n)
 
 
+def zone_demand_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zones grouped by when in the week their rides start: commuter, night-life and airport zones fall apart."""
+    profiles = demand_groups.weekly_profiles(_lines(spark, base_dir))
+    return demand_groups.demand_groups(write_parquet(profiles, join_path(new_run_dir(spark, "demand_groups"), "profiles")))
+
+
 def zone_day_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, study days with and without valid trips."""
     return zone_day(spark, base_dir).groupBy("zone").agg(F.count(F.lit(1)).alias("days_with_trips")).select(

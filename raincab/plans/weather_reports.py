@@ -82,6 +82,23 @@ RANKED_SCHEMA = (
 )
 
 
+def new_deliveries(lines: DataFrame, arrivals: DataFrame, done: DataFrame, until_year: int | None) -> DataFrame:
+    """Files of ``lines`` that arrived up to the end of a year (all if None) and aren't in ``done``.
+
+    Files without a known arrival count as the earliest.
+    """
+    files = lines.select("source_file").distinct().join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
+    if until_year is not None:
+        files = files.filter(F.col("arrived_at").isNull() | (F.year("arrived_at") <= until_year))
+    return files.select("source_file").distinct().join(done, "source_file", "left_anti")
+
+
+def delivery_years(arrivals: DataFrame) -> list[int | None]:
+    """The years with deliveries in order, then None for whatever is left."""
+    years = [r[0] for r in arrivals.filter("arrived_at IS NOT NULL").select(F.year("arrived_at")).distinct().collect()]
+    return [*sorted(years), None]
+
+
 def merge_weather_deliveries(
     spark: SparkSession, lines: DataFrame, arrivals: DataFrame, table_dir: str, until_year: int | None = None
 ) -> int:
@@ -94,12 +111,8 @@ def merge_weather_deliveries(
     reports_dir, files_dir = join_path(table_dir, "reports"), join_path(table_dir, "files")
     last = versions.latest_version(spark, files_dir)
     done = versions.read_latest(spark, files_dir, "source_file string")
-    files = lines.select("source_file").distinct().join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
-    if until_year is not None:
-        files = files.filter(F.col("arrived_at").isNull() | (F.year("arrived_at") <= until_year))
     version = 0 if last is None else last + 1
-    new = files.select("source_file").distinct().join(done, "source_file", "left_anti")
-    new = write_parquet(new, join_path(table_dir, "due", f"v={version}"))
+    new = write_parquet(new_deliveries(lines, arrivals, done, until_year), join_path(table_dir, "due", f"v={version}"))
     if not (found := new.count()):
         return 0
     delivered = W.ranked_reports(W.parse_weather_lines(lines.join(new, "source_file", "left_semi")), arrivals)
@@ -116,8 +129,7 @@ def weather_latest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     table_dir = new_run_dir(spark, "weather_latest_reports")
     arrivals = tables.file_arrivals(spark, base_dir).filter("dataset = 'weather'")
-    years = [r[0] for r in arrivals.select(F.year("arrived_at")).distinct().collect()]
-    for year in [*sorted(years), None]:
+    for year in delivery_years(arrivals):
         merge_weather_deliveries(spark, tables.weather_lines(spark, base_dir), arrivals, table_dir, year)
     return W.current_reports(versions.read_latest(spark, join_path(table_dir, "reports"), RANKED_SCHEMA))
 
@@ -213,7 +225,7 @@ FROM weather GROUP BY day
 """)
 
 # Parsing, quarantine and the station filter over all report lines, in SQL.
-_PARSED_CTE = r""",
+PARSED_CTE = r""",
 parsed AS (
   SELECT DISTINCT w.source_file, w.line_no, w.station, w.name,
     CASE WHEN regexp_full_match(w.lat_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(w.lat_t AS DOUBLE) END AS lat,
@@ -237,10 +249,10 @@ STATION_RETENTION_COUNTS_SQL = _with_geo("""
 SELECT count(*) FILTER (WHERE station IN (SELECT station FROM usage))::BIGINT AS kept, count(*)::BIGINT AS total
 FROM (SELECT DISTINCT source_file, line_no, station FROM wt WHERE coalesce(station <> 'STATION', true))
 """)
-PARSE_WEATHER_LINES_SQL = _with_geo(_PARSED_CTE + """
+PARSE_WEATHER_LINES_SQL = _with_geo(PARSED_CTE + """
 SELECT source_file, line_no, station, name, lat, lon, elevation, day, wind, rain FROM parsed
 """)
-WEATHER_DUPLICATE_REPORTS_SQL = _with_geo(_PARSED_CTE + """
+WEATHER_DUPLICATE_REPORTS_SQL = _with_geo(PARSED_CTE + """
 SELECT station, day, count(*)::BIGINT AS reports, count(DISTINCT rain)::BIGINT AS rain_values,
        min(rain) AS min_rain, max(rain) AS max_rain, count(DISTINCT source_file)::BIGINT AS files
 FROM parsed GROUP BY station, day HAVING count(*) >= 2
@@ -257,13 +269,13 @@ SELECT f[1] AS station, count(*)::BIGINT AS reports,
        count(f[10])::BIGINT AS snow_depth, count(f[11])::BIGINT AS tmax, count(f[12])::BIGINT AS tmin
 FROM wf WHERE coalesce(f[1] <> 'STATION', true) GROUP BY f[1]
 """)
-WEATHER_STATION_COVERAGE_SQL = _with_geo(_PARSED_CTE + """
+WEATHER_STATION_COVERAGE_SQL = _with_geo(PARSED_CTE + """
 SELECT station, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day)::BIGINT AS days,
        count(DISTINCT day)::DOUBLE / 1095.0 AS coverage
 FROM parsed WHERE rain IS NOT NULL AND day BETWEEN DATE '2017-01-01' AND DATE '2019-12-31'
 GROUP BY station
 """)
-WEATHER_LATEST_REPORTS_SQL = _with_geo(_PARSED_CTE + """,
+WEATHER_LATEST_REPORTS_SQL = _with_geo(PARSED_CTE + """,
 delivered AS (
   SELECT p.*, a.arrived_at,
          count(*) OVER (PARTITION BY p.station, p.day) AS reports,
@@ -274,7 +286,7 @@ delivered AS (
 SELECT station, day, rain, replace(replace(name, '"', ''), ',', '') AS name, lat, lon, reports::BIGINT AS reports
 FROM delivered WHERE pick = 1
 """)
-STATION_POSITION_DRIFT_SQL = _with_geo(_PARSED_CTE + """
+STATION_POSITION_DRIFT_SQL = _with_geo(PARSED_CTE + """
 SELECT p.station, count(*)::BIGINT AS reports,
        max(sqrt((p.lat - s.lat) * (p.lat - s.lat) + (p.lon - s.lon) * (p.lon - s.lon))) AS max_shift
 FROM parsed p JOIN stations s ON p.station = s.station
