@@ -136,16 +136,20 @@ def deduplicate(spark: SparkSession, docs: DataFrame, store: str | None = None)
     return decide(spark, docs, store).withColumnRenamed("digest", "text_sha256")
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id; rows without one are told apart by their text."""
-    unnamed = F.when(F.isnull("doc_id"), sha256(normalised(F.col("text"))))
-    return docs.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+def one_per_text(docs: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
+    """One row for each doc_id and text, without those in ``dropped`` (doc_id, digest)."""
+    keyed = docs.withColumn("_digest", sha256(normalised(F.col("text"))))
+    if dropped is not None:
+        gone = dropped.select("doc_id", F.col("digest").alias("_digest"))
+        keyed = keyed.join(gone, ["doc_id", "_digest"], "left_anti")
+    return keyed.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def keep_first(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; repeated rows of one id become one.
+    """The documents that stay, with all their columns; repeated rows become one.
 
-    Documents without an id stay, one for each text.
+    Different texts under one id are judged each by itself.  Documents without
+    an id stay, one for each text.
     """
-    dropped = deduplicate(spark, docs).filter(~F.col("kept")).select("doc_id")
-    return one_per_id(docs.join(dropped, "doc_id", "left_anti"))
+    dropped = deduplicate(spark, docs).filter(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("digest"))
+    return one_per_text(docs, dropped)

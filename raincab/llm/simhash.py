@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincab.llm.components import smallest_reachable
-from raincab.llm.exact_dedup import one_per_id
+from raincab.llm.exact_dedup import one_per_text
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 SHINGLE_WORDS = 4
@@ -132,7 +132,10 @@ def hex_digits(fp: Column) -> Column:
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Documents without an id can't be named as a duplicate; they stay, one for each text.
+    An id with different texts stays, with all of them, if one of them does.
+    Documents without an id can't be named as a duplicate; they stay, one for
+    each text.
     """
-    dropped = near_duplicates(spark, docs).filter("doc_id != component_id").select("doc_id")
-    return one_per_id(docs.join(dropped, "doc_id", "left_anti"))
+    groups = near_duplicates(spark, docs).groupBy("doc_id")
+    dropped = groups.agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("gone")).filter("gone")
+    return one_per_text(docs.join(dropped, "doc_id", "left_anti"))

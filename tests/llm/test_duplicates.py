@@ -111,3 +111,11 @@ def test_documents_without_an_id_are_told_apart_by_text(spark):
     for keep in (exact_dedup.keep_first, simhash.keep_one):
         texts = sorted(" ".join(r.text.split()) for r in keep(spark, docs).collect())
         assert texts == ["a third text", "a third text", "another text", "one text"], keep
+
+
+def test_different_texts_under_one_id_are_not_lost(spark):
+    rows = [(1, "a text about rain"), (5, "a text  about rain"), (5, "something else altogether, of another kind"), (5, "a text about rain")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.text[:9]) for r in exact_dedup.keep_first(spark, docs).collect()) == [(1, "a text ab"), (5, "something")]
+    kept = {(r.doc_id, r.text[:9]) for r in simhash.keep_one(spark, docs).collect()}
+    assert {(1, "a text ab"), (5, "something")} <= kept
