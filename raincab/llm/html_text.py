@@ -3,7 +3,9 @@
 The standard library's parser reports tags and text as it reads.  They are
 gathered into lines, one per block of the page, with the number of tags each
 took.  Elements that never belong to an article (menus, forms, scripts, adverts,
-comments ...) are left out as they stream by.
+comments ...) are left out as they stream by.  A name in class or id is a weaker
+sign: a layout may carry it around the whole page.  Such elements are judged once
+the page is read, by the article and the running text in them.
 
 Running text has much text per tag.  The ratios of the lines are smoothed with a
 Gaussian, so that a short line between long ones counts as text too, and split
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame
 CHUNK = 1 << 20
 REGION_SHARE = 0.8
 LINK_SHARE = 0.6
+LARGE_SHARE = 0.3
+LEAST_ARTICLE = 250
 PAGE_SCHEMA = "page_id bigint, url string, text string, n_chars bigint"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,12 +45,23 @@ LEFT_OUT = frozenset(
     "style svg template textarea".split()
 )
 ROLES_LEFT_OUT = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class and id that mark an element as no part of the article.
+# Start tag -> the open elements that it ends, and those it doesn't look beyond.
+CELLS = frozenset("button caption html object table td template th".split())
+ENDS = {
+    "li": (frozenset(["li"]), CELLS | {"menu", "ol", "ul"}),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), CELLS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+}
+KEEPS_P = frozenset("body caption head html legend tbody td tfoot th thead tr".split())
+# Words in class and id that mark an element as no part of the article, if it holds little of the page.
 NAMES_LEFT_OUT = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them whose elements have running text of their own.
+NAMES_WITH_TEXT = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies disqus gdpr newsletter".split())
 NAMES_KEPT = frozenset("article body content entry main post story text".split())
 
 
@@ -60,17 +75,23 @@ class Line:
     regions: tuple[int, ...]
 
 
-def _left_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+def _left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     """Whether an element and all in it is no part of an article."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    named = dict(attrs)
-    if "hidden" in named or (named.get("role") or "").lower() in ROLES_LEFT_OUT:
-        return True
-    words = set(re.split(r"[^a-z]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower()))
-    return bool(words & NAMES_LEFT_OUT) and not words & NAMES_KEPT
+    return "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES_LEFT_OUT
+
+
+def _doubtful(tag: str, attrs: dict[str, str | None]) -> float | None:
+    """The share of the running text from which an element stays despite its name; None if its name says nothing."""
+    if tag in ("html", "body", "main", "article") or not ("class" in attrs or "id" in attrs):
+        return None
+    words = set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
+    if not words & NAMES_LEFT_OUT or words & NAMES_KEPT:
+        return None
+    return REGION_SHARE if words & NAMES_WITH_TEXT else LARGE_SHARE
 
 
 class LineReader(HTMLParser):
@@ -79,7 +100,8 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.articles: set[int] = set()
+        self.articles: dict[int, tuple[int, ...]] = {}  # region -> the regions around it
+        self.doubtful: dict[int, float] = {}  # region -> share of the running text from which it stays
         self._open: list[tuple[str, int]] = []  # (tag, its region or 0)
         self._names: Counter[str] = Counter()
         self._regions: tuple[int, ...] = (0,)
@@ -104,23 +126,41 @@ class LineReader(HTMLParser):
         if self._skipped_from is not None and depth <= self._skipped_from:
             self._skipped_from = None
 
+    def _end_open(self, ended: frozenset[str], within: frozenset[str]) -> None:
+        """Close the innermost of the ``ended`` elements, unless one of ``within`` lies in between."""
+        if any(self._names[tag] for tag in ended):
+            for i in range(len(self._open) - 1, -1, -1):
+                if self._open[i][0] in ended:
+                    return self._close_to(i)
+                if self._open[i][0] in within:
+                    return None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._names["head"] and tag not in IN_HEAD and tag != "head":
             self._close_to(next(i for i, (name, _) in enumerate(self._open) if name == "head"))
         if tag in BLOCKS and self._skipped_from is None:
             self.end_line()
+        if tag in ENDS:
+            self._end_open(*ENDS[tag])
+        if tag in BLOCKS and tag not in KEEPS_P:
+            self._end_open(frozenset(["p"]), CELLS)
         self._tags += 1
         if tag in VOID:
             self._parts.append(" ")
             return
-        if self._skipped_from is None and _left_out(tag, attrs, bool(self.articles & set(self._regions))):
+        named = dict(attrs)
+        if self._skipped_from is None and _left_out(tag, named, any(r in self.articles for r in self._regions)):
             self._skipped_from = len(self._open)
         region = 0
-        if tag in REGIONS and self._skipped_from is None:
-            region = self._last_region = self._last_region + 1
-            self._regions += (region,)
-            if tag in ("article", "main"):
-                self.articles.add(region)
+        if self._skipped_from is None:
+            stays_from = _doubtful(tag, named)
+            if tag in REGIONS or stays_from is not None:
+                region = self._last_region = self._last_region + 1
+                if tag in ("article", "main"):
+                    self.articles[region] = self._regions
+                if stays_from is not None:
+                    self.doubtful[region] = stays_from
+                self._regions += (region,)
         self._open.append((tag, region))
         self._names[tag] += 1
 
@@ -152,6 +192,38 @@ def read_lines(html: str) -> LineReader:
     return reader
 
 
+def is_text(line: Line) -> bool:
+    """Whether a line is more than a list of links."""
+    return line.linked <= LINK_SHARE * len(line.text)
+
+
+def kept_lines(page: LineReader) -> list[Line]:
+    """The lines of a page without the elements whose names mark them as no part of the article.
+
+    Such an element stays if it holds the article or a large part of the running
+    text.  Where an article stands outside all of them, only its text counts.
+    """
+    if not page.doubtful:
+        return page.lines
+    running = [(x.regions, len(x.text) - x.linked) for x in page.lines if is_text(x)]
+    marked = page.doubtful.keys() | page.articles.keys()
+    first = [next((r for r in regions if r in marked), 0) for regions, _ in running]
+    clear = sum(n for (regions, n), r in zip(running, first) if r in page.articles and not page.doubtful.keys() & set(regions))
+    has_article = clear >= min(LEAST_ARTICLE, LARGE_SHARE * sum(n for _, n in running)) and clear > 0
+    held: Counter[int] = Counter()
+    total = 0
+    for (regions, n), r in zip(running, first):
+        if not has_article or r in page.articles:
+            total += n
+            held.update(dict.fromkeys(regions, n))
+    stay = {r for r, share in page.doubtful.items() if held[r] > share * total}
+    if not has_article:
+        around = {r for a, regions in page.articles.items() if held[a] >= LEAST_ARTICLE for r in regions}
+        stay |= {r for r in around if page.doubtful.get(r) == LARGE_SHARE}
+    gone = page.doubtful.keys() - stay
+    return [x for x in page.lines if not gone & set(x.regions)]
+
+
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Gaussian smoothing along the lines, with the ends weighted by what lies inside."""
     reach = int(3 * sigma)
@@ -177,7 +249,8 @@ def threshold(values: np.ndarray) -> float:
 def main_text(html: str | None) -> str:
     """The lines of a page's content region, joined by line breaks; empty if there is none."""
     page = read_lines(html or "")
-    lines = [x for x in page.lines if x.linked <= LINK_SHARE * len(x.text)]
+    found = kept_lines(page)
+    lines = [x for x in found if is_text(x)]
     if not lines:
         return ""
     ratio = smoothed(np.array([len(x.text) / (x.tags + 1) for x in lines]))
@@ -191,7 +264,7 @@ def main_text(html: str | None) -> str:
     around = next(x.regions for x in lines if region in x.regions)
     articles = [r for r in around[: around.index(region) + 1] if r in page.articles]
     chosen = articles[-1] if articles else region
-    kept = page.lines if articles else lines
+    kept = found if articles else lines
     return "\n".join(x.text for x in kept if chosen in x.regions)
 
 
