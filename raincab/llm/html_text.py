@@ -9,9 +9,11 @@ the page is read, by the article and the running text in them.
 
 Running text has much text per tag.  The ratios of the lines are smoothed with a
 Gaussian, so that a short line between long ones counts as text too, and split
-at a threshold into two clusters.  The content region is the smallest element
-that holds nearly all text of the upper cluster, or the article around it; all
-its lines are the main text.
+at a threshold into two clusters.  The content region is the article around
+nearly all text of the upper cluster.  On pages without one it is the smallest
+element that holds every line of that cluster but for short ones that stand
+alone, such as a legal note.  All lines of the region are the main text, after
+the page's headline if that stands before it.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ REGION_SHARE = 0.8
 LINK_SHARE = 0.6
 LARGE_SHARE = 0.3
 LEAST_ARTICLE = 250
+NEAR_LINES = 3
+ALONE_SHARE = 0.1
 PAGE_SCHEMA = "page_id bigint, url string, text string, n_chars bigint"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -67,12 +71,13 @@ NAMES_KEPT = frozenset("article body content entry main post story text".split()
 
 @dataclass
 class Line:
-    """One block of text with the tags and link text in it, and the regions around it, outermost first."""
+    """One block of text with the tags and link text in it, the regions around it, outermost first, and if it is an h1."""
 
     text: str
     tags: int
     linked: int
     regions: tuple[int, ...]
+    headline: bool
 
 
 def _left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
@@ -113,7 +118,7 @@ class LineReader(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.lines.append(Line(text, self._tags, self._linked, self._regions))
+            self.lines.append(Line(text, self._tags, self._linked, self._regions, self._names["h1"] > 0))
         self._parts, self._tags, self._linked = [], 0, 0
 
     def _close_to(self, depth: int) -> None:
@@ -246,26 +251,40 @@ def threshold(values: np.ndarray) -> float:
     return cut
 
 
+def without_outliers(at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of the dense lines at the places ``at`` belong to the text: all but short ones with none near them."""
+    group = np.cumsum(np.diff(at, prepend=at[0]) > NEAR_LINES)
+    held = np.bincount(group, sizes)
+    stays = (np.bincount(group) > NEAR_LINES) | (held >= ALONE_SHARE * sizes.sum())
+    return stays[group]
+
+
 def main_text(html: str | None) -> str:
     """The lines of a page's content region, joined by line breaks; empty if there is none."""
     page = read_lines(html or "")
     found = kept_lines(page)
-    lines = [x for x in found if is_text(x)]
-    if not lines:
+    places = [i for i, x in enumerate(found) if is_text(x)]
+    if not places:
         return ""
-    ratio = smoothed(np.array([len(x.text) / (x.tags + 1) for x in lines]))
-    upper = ratio >= threshold(ratio)
-    held: Counter[int] = Counter()
-    for line, dense in zip(lines, upper):
-        if dense:
-            held.update(dict.fromkeys(line.regions, len(line.text)))
-    full = max(held.values())
-    region = max(r for r, n in held.items() if n >= REGION_SHARE * full)
-    around = next(x.regions for x in lines if region in x.regions)
+    own = np.array([len(found[i].text) / (found[i].tags + 1) for i in places])
+    ratio = smoothed(own)
+    at = np.array(places)[np.maximum(own, ratio) >= threshold(ratio)]  # long lines at the end of a text count by themselves
+    sizes = np.array([len(found[i].text) for i in at])
+
+    def smallest_around(lines: np.ndarray, share: float) -> int:
+        held: Counter[int] = Counter()
+        for i in lines:
+            held.update(dict.fromkeys(found[i].regions, len(found[i].text)))
+        return max(r for r, n in held.items() if n >= share * max(held.values()))
+
+    region = smallest_around(at, REGION_SHARE)
+    around = next(x.regions for x in found if region in x.regions)
     articles = [r for r in around[: around.index(region) + 1] if r in page.articles]
-    chosen = articles[-1] if articles else region
-    kept = found if articles else lines
-    return "\n".join(x.text for x in kept if chosen in x.regions)
+    chosen = articles[-1] if articles else smallest_around(at[without_outliers(at, sizes)], 1.0)
+    inside = [i for i, x in enumerate(found) if chosen in x.regions]
+    before = [x for x in found[: inside[0]] if x.headline]
+    headline = before[-1:] if not any(found[i].headline for i in inside) else []
+    return "\n".join(x.text for x in [*headline, *(found[i] for i in inside)])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
