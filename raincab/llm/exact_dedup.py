@@ -96,25 +96,24 @@ def current_state(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("digest", F.col("s.keeper.doc_id").alias("keep_id"), F.col("s.keeper.file").alias("keep_file"), F.col("s.n").alias("n"))
 
 
-def decide(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
+def decide(spark: SparkSession, docs: DataFrame, store: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Per ledger row: doc_id, keep_id, group_size, kept, digest; hits are compared byte by byte.
 
-    ``docs`` holds the recorded documents with the same ids and files.
+    ``docs`` holds the recorded documents and ``digest`` is what they were
+    recorded with.
     """
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(join_path(store, "ledger"))
     state = current_state(spark, store)
-    hits = ledger.join(state.filter("n > 1").select("digest"), "digest")
-    hits = write_parquet(hits, join_path(new_run_dir(spark, "dedup"), "hits"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), normalised(F.col("text")).alias("text"), F.input_file_name().alias("file"))
-    compared = likely_in(texts, hits, "doc_id").join(hits.distinct(), ["doc_id", "file"])
+    texts = docs.select(F.col("doc_id").cast("bigint"), normalised(F.col("text")).alias("text"))
+    compared = likely_in(texts.withColumn("digest", digest(F.col("text"))), state.filter("n > 1"), "digest")
     groups = compared.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
     clashes = groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
     clashes = write_parquet(clashes, join_path(new_run_dir(spark, "dedup"), "clashes"))
     decided = ledger.join(state.select("digest", "keep_id", "n"), "digest")
     if not clashes.isEmpty():
         apart = compared.join(clashes, "digest").join(groups, ["digest", "text"])
-        decided = decided.join(clashes, "digest", "left_anti").unionByName(
-            apart.select("digest", "doc_id", "file", "keep_id", "n")
+        decided = decided.drop("file").join(clashes, "digest", "left_anti").unionByName(
+            apart.select("digest", "doc_id", "keep_id", "n")
         )
     return decided.select(
         "doc_id", "keep_id", F.col("n").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"

@@ -39,9 +39,13 @@ def test_equal_texts_are_grouped(spark):
 
 def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark):
     docs, store = _docs(spark, ODD[:-1]), new_run_dir(spark, "clash")
-    exact_dedup.record(docs, store, digest=lambda text: F.length(text).cast("string"))
+
+    def length(text):
+        return F.length(text).cast("string")
+
+    exact_dedup.record(docs, store, digest=length)
     exact_dedup.update_state(spark, store)
-    found = exact_dedup.decide(spark, docs, store).select("doc_id", "keep_id", "group_size", "kept")
+    found = exact_dedup.decide(spark, docs, store, digest=length).select("doc_id", "keep_id", "group_size", "kept")
     assert sorted(tuple(r) for r in found.collect()) == [r[:4] for r in _equal_texts(ODD[:-1])]
 
 
@@ -113,6 +117,14 @@ def test_documents_without_an_id_are_told_apart_by_text(spark):
         assert texts == ["a third text", "a third text", "another text", "one text"], keep
 
 
+def test_a_copied_text_does_not_lend_its_digest_to_others_under_the_same_id(spark):
+    rows = [(1, "one"), (1, "other"), (2, "one"), (None, "one"), (None, "a third")]
+    found = exact_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    one, other, third = (hashlib.sha256(t.encode()).hexdigest() for t in ("one", "other", "a third"))
+    want = {(1, 1, 3, True, one), (2, 1, 3, False, one), (None, 1, 3, False, one), (1, 1, 1, True, other), (None, None, 1, True, third)}
+    assert len(found) == len(rows) and {tuple(r) for r in found} == want
+
+
 def test_different_texts_under_one_id_are_not_lost(spark):
     rows = [(1, "a text about rain"), (5, "a text  about rain"), (5, "something else altogether, of another kind"), (5, "a text about rain")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
