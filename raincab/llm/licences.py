@@ -1,7 +1,8 @@
 """Licence recognition by sentence rules.
 
 Sentences are normalised and looked up in a table of known licence sentences,
-each with an identifier.  The identifiers of a document, in order, are matched
+each with an identifier.  Parts that differ from notice to notice, such as the
+holder's name, are replaced by fixed words first.  The identifiers of a document, in order, are matched
 against ordered rules: a rule names the identifiers that must follow each other,
 and the first rules are the most specific.  Parts that a rule has used are not
 matched again, so the sentences of a longer notice don't also count as those of
@@ -9,7 +10,8 @@ a shorter one.
 
 Every known sentence contains one of ``KEY_WORDS``; only documents that contain
 one too are cut into sentences.  A notice may stand on a line of its own or be
-wrapped over several, so texts are read both ways.
+wrapped over several, so texts are read both ways.  SPDX lines name their
+licences themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +21,22 @@ from pyspark.sql import functions as F
 
 KEY_WORDS = ("licen", "permission", "redistribution", "warrant", "public domain", "liable", "copyright holder")
 
+
+
+def _gnu(name: str, version: str) -> str:
+    """The notice at the head of files under a GNU licence."""
+    terms = f"under the terms of the GNU {name} Public License as published by the Free Software Foundation"
+    return f"This program is free software: you can redistribute it and/or modify it {terms}, {version}"
+
+
+def _or_later(name: str, version: str) -> list[str]:
+    return [_gnu(name, f"either version {version} of the License, or (at your option) any later version")]
+
+
+def _only(name: str, version: str) -> list[str]:
+    return [_gnu(name, f"version {version}"), _gnu(name, f"version {version} of the License")]
+
+
 # Identifier -> known sentences, as they read in the licences and their usual notices.
 SENTENCES = {
     "apache-2": [
@@ -56,17 +74,23 @@ SENTENCES = {
     ],
     "bsd-names": [
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
     ],
-    "gpl-2": ["This work is licensed under the GNU General Public License, version 2", "Licensed under the GNU General Public License v2.0"],
-    "gpl-3": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License v3.0"],
+    "gpl-2": [*_only("General", "2"), "This work is licensed under the GNU General Public License, version 2", "Licensed under the GNU General Public License v2.0"],
+    "gpl-3": [*_only("General", "3"), "This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License v3.0"],
     "gpl-2-later": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     ],
     "gpl-3-later": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     ],
-    "lgpl-3": ["This work is licensed under the GNU Lesser General Public License, version 3"],
-    "agpl-3": ["This work is licensed under the GNU Affero General Public License, version 3"],
+    "lgpl-2-later": _or_later("Library General", "2"),
+    "lgpl-2.1-later": _or_later("Lesser General", "2.1"),
+    "lgpl-3-later": _or_later("Lesser General", "3"),
+    "agpl-3-later": _or_later("Affero General", "3"),
+    "lgpl-2.1": _only("Lesser General", "2.1"),
+    "lgpl-3": [*_only("Lesser General", "3"), "This work is licensed under the GNU Lesser General Public License, version 3"],
+    "agpl-3": [*_only("Affero General", "3"), "This work is licensed under the GNU Affero General Public License, version 3"],
     "mpl-2": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v",  # ends there: v. 2.0
         "Licensed under the Mozilla Public License, Version 2.0",
@@ -77,6 +101,7 @@ SENTENCES = {
     "cc-by-nd": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "cc0": ["Licensed under CC0 1.0", "This work is released into the public domain under CC0 1.0"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "spdx": ["SPDX-License-Identifier"],  # ends there: the licences follow a colon
 }
 
 # Ordered rules: licence (SPDX identifier) and the sentence identifiers that must follow each other.
@@ -94,6 +119,11 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-only", ["gpl-2"]),
     ("GPL-3.0-only", ["gpl-3"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("LGPL-2.1-only", ["lgpl-2.1"]),
     ("LGPL-3.0-only", ["lgpl-3"]),
     ("AGPL-3.0-only", ["agpl-3"]),
     ("MPL-2.0", ["mpl-2"]),
@@ -105,10 +135,28 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
+# The holder's name may hold full stops, so it is replaced before sentences are cut.
+HOLDER = r"(?i)\bneither the names? of .{1,300}? nor (?:the )?names? of (?:its|the|any|other|their) contributors"
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+
 
 def normalised_sentence(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with every run of other characters than letters and digits as one space.
+
+    The program's name before "is free software" becomes "this program".
+    """
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, r"^.{1,100}? is free software you can", "this program is free software you can")
+
+
+def spdx_licences(text: Column) -> Column:
+    """The identifiers in a text's SPDX lines, without exceptions; the older GNU ones in their present form."""
+    plain = F.transform(F.regexp_extract_all(text, F.lit(SPDX)), lambda e: F.regexp_replace(e, r"\s+WITH\s+[\w.+-]+|[()]", ""))
+    named = F.flatten(F.transform(plain, lambda e: F.split(e, r"\s+(?:AND|OR)\s+")))
+    named = F.transform(named, lambda i: F.regexp_replace(i, r"[.-]+$", ""))
+    named = F.transform(named, lambda i: F.regexp_replace(i, r"^([AL]?GPL-[\d.]+)$", "$1-only"))
+    named = F.transform(named, lambda i: F.regexp_replace(i, r"^([AL]?GPL-[\d.]+)\+$", "$1-or-later"))
+    return F.filter(named, lambda i: ~i.isin("", "NONE", "NOASSERTION"))
 
 
 def _cut(passages: Column) -> Column:
@@ -118,6 +166,8 @@ def _cut(passages: Column) -> Column:
     anything but a small letter, such as a list.
     """
     end = r"(?<=[.!?])\s+|(?<=:)\s+(?![a-z])"
+    holder = "Neither the name of the copyright holder nor the names of its contributors"
+    passages = F.transform(passages, lambda p: F.regexp_replace(p, HOLDER, holder))
     return F.flatten(F.transform(passages, lambda p: F.transform(F.split(p, end), normalised_sentence)))
 
 
@@ -166,10 +216,13 @@ def scan_licences(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def ids(found: Column) -> Column:
         return F.when(hinted, F.array_compact(F.transform(found, lambda s: F.try_element_at(lookup, s)))).otherwise(none)
 
-    read = docs.select("doc_id", ids(line_sentences(text)).alias("lined"), ids(wrapped_sentences(text)).alias("wrapped"))
+    spdx = F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), spdx_licences(text)).otherwise(none)
+    read = docs.select(
+        "doc_id", ids(line_sentences(text)).alias("lined"), ids(wrapped_sentences(text)).alias("wrapped"), spdx.alias("spdx")
+    )
     both = F.concat("lined", F.array(F.lit("/")), "wrapped")
     return read.select(
         "doc_id",
-        F.when(F.size(both) > 1, match_rules(both)).otherwise(none).alias("licences"),
+        F.array_union(F.when(F.size(both) > 1, match_rules(both)).otherwise(none), "spdx").alias("licences"),
         F.when(F.size("wrapped") > F.size("lined"), F.col("wrapped")).otherwise(F.col("lined")).alias("sentence_ids"),
     )
