@@ -7,6 +7,7 @@ import pytest
 
 from raincab.llm import quality, toxicity
 from raincab.llm.text_features import BLOCK_BYTES, FeatureSpec, linear_sums, text_counts
+from raincab.llm.training_texts import sample_texts
 
 # Words made up for this test.
 CLEAN = "the river runs past a quiet mill and under seven old bridges before it meets the sea".split()
@@ -63,3 +64,11 @@ def test_odd_rows_are_scored_and_empty_tables_give_empty_results(spark, model):
         found = model.score_documents(docs, known).collect()
         assert len(found) == len(odd) and all(0 <= r.score <= 1 for r in found)
     assert model.score_documents(docs.limit(0), labels).count() == 0
+
+
+def test_long_documents_keep_no_others_out_of_the_sample(spark):
+    ids = spark.range(40).selectExpr("id AS doc_id", "1 AS y")
+    for size, taken in ((5000, 0), (400, 1)):
+        docs = ids.selectExpr("doc_id", f"repeat('a', IF(doc_id % 2 = 0, {size}, 20)) AS text")
+        found = [len(text) for text, _ in sample_texts(docs, ids, 1000)]
+        assert found == [20] * 20 + [size] * taken
