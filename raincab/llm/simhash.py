@@ -115,12 +115,11 @@ def near_duplicates(
     """
     folder = new_run_dir(spark, "simhash")
     prints = write_parquet(with_fingerprints(docs, words_each), join_path(folder, "prints"))
-    nodes = write_parquet(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), join_path(folder, "nodes"))
+    nodes = write_parquet(prints.groupBy("fp").agg(F.min("doc_id").alias("smallest")), join_path(folder, "nodes"))
     found = write_parquet(links(nodes.select("fp"), max_bits), join_path(folder, "links"))
-    ends = found.join(nodes.withColumnsRenamed({"fp": "a", "node": "x"}), "a")
-    ends = ends.join(nodes.withColumnsRenamed({"fp": "b", "node": "y"}), "b")
-    roots = smallest_reachable(spark, ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
+    roots = smallest_reachable(spark, found).withColumnRenamed("node", "fp")
+    rooted = nodes.join(roots, "fp", "left").select("fp", "smallest", F.coalesce("root", "fp").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
 
 

@@ -97,6 +97,13 @@ def test_near_duplicates_of_documents(spark):
     assert simhash.near_duplicates(spark, _docs(spark, [])).count() == 0
 
 
+def test_documents_without_an_id_link_others(spark, monkeypatch):
+    prints = spark.createDataFrame([(3, 0), (None, 0b1111), (2, 0b11111111), (None, -1)], "doc_id bigint, fp bigint")
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda docs, words_each: docs)
+    found = {(r.doc_id, r.fingerprint[-2:], r.component_id) for r in simhash.near_duplicates(spark, prints).collect()}
+    assert found == {(3, "00", 2), (None, "0f", 2), (2, "ff", 2), (None, "ff", None)}
+
+
 @pytest.mark.parametrize("length", [2, 40])
 def test_a_chain_is_one_component(spark, length):
     links = spark.createDataFrame([(i, i + 1) for i in range(length)] + [(100, 101), (7, 7)], "a bigint, b bigint")
