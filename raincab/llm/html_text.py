@@ -19,8 +19,8 @@ the page's headline if that stands before it.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -58,7 +58,7 @@ ENDS = {
     "tr": (frozenset(["tr"]), frozenset(["table"])),
 }
 KEEPS_P = frozenset("body caption head html legend tbody td tfoot th thead tr".split())
-# Words in class and id that mark an element as no part of the article, if it holds little of the page.
+# Words that mark an element as no part of the article, if it holds little of the page.
 NAMES_LEFT_OUT = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
@@ -67,16 +67,22 @@ NAMES_LEFT_OUT = frozenset(
 # Those of them whose elements have running text of their own.
 NAMES_WITH_TEXT = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies disqus gdpr newsletter".split())
 NAMES_KEPT = frozenset("article body content entry main post story text".split())
+# Words that say nothing by themselves; with any other word beside it, a listed word is part of a topic, as in "share-of-market".
+NAMES_NEUTRAL = NAMES_KEPT | frozenset(
+    "area bar block box button buttons container item items left link links list page panel posts right section signup site slot "
+    "thread title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
 class Line:
-    """One block of text with the tags and link text in it, the regions around it, outermost first, and if it is an h1."""
+    """One block of text with the tags and link text in it, the innermost region around it, and if it is an h1."""
 
     text: str
     tags: int
     linked: int
-    regions: tuple[int, ...]
+    region: int
     headline: bool
 
 
@@ -89,28 +95,46 @@ def _left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     return "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES_LEFT_OUT
 
 
-def _doubtful(tag: str, attrs: dict[str, str | None]) -> float | None:
-    """The share of the running text from which an element stays despite its name; None if its name says nothing."""
+def _doubtful(tag: str, attrs: dict[str, str | None], in_article: bool) -> float | None:
+    """The share of the running text from which an element stays despite its name; None if its name says nothing.
+
+    Ids of headings, and of an article's sections, are made from what they are about.
+    """
     if tag in ("html", "body", "main", "article") or not ("class" in attrs or "id" in attrs):
         return None
-    words = set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
-    if not words & NAMES_LEFT_OUT or words & NAMES_KEPT:
+    names = (attrs.get("class") or "").split()
+    own = attrs.get("id") or ""
+    if tag not in HEADINGS and (own == "comments" or not (in_article and tag == "section")):
+        names.append(own)
+    listed: set[str] = set()
+    for name in names:
+        words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", name) if len(w) > 1}
+        if words and words <= NAMES_KEPT:
+            return None
+        if words <= NAMES_LEFT_OUT | NAMES_NEUTRAL:
+            listed |= words & NAMES_LEFT_OUT
+    if not listed:
         return None
-    return REGION_SHARE if words & NAMES_WITH_TEXT else LARGE_SHARE
+    return REGION_SHARE if listed & NAMES_WITH_TEXT else LARGE_SHARE
 
 
 class LineReader(HTMLParser):
-    """Gathers the lines of a page from parser events."""
+    """Gathers the lines of a page from parser events.
+
+    Regions are numbered as they open, so each has a higher number than the one
+    around it.  Region 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.articles: dict[int, tuple[int, ...]] = {}  # region -> the regions around it
+        self.around: list[int] = [0]  # the region around each region
+        self.articles: set[int] = set()
         self.doubtful: dict[int, float] = {}  # region -> share of the running text from which it stays
-        self._open: list[tuple[str, int]] = []  # (tag, its region or 0)
-        self._names: Counter[str] = Counter()
-        self._regions: tuple[int, ...] = (0,)
-        self._last_region = 0
+        self._open: list[tuple[str, int]] = []  # (tag, the region around it)
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # tag -> where it is open
+        self._region = 0
+        self._articles_open = 0
         self._skipped_from: int | None = None  # depth of the element that is left out
         self._parts: list[str] = []
         self._tags = self._linked = 0
@@ -118,31 +142,33 @@ class LineReader(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.lines.append(Line(text, self._tags, self._linked, self._regions, self._names["h1"] > 0))
+            self.lines.append(Line(text, self._tags, self._linked, self._region, bool(self._places["h1"])))
         self._parts, self._tags, self._linked = [], 0, 0
 
     def _close_to(self, depth: int) -> None:
         """Close all elements from ``depth`` on."""
-        for tag, region in self._open[depth:]:
-            self._names[tag] -= 1
-            if region:
-                self._regions = self._regions[: self._regions.index(region)]
-        del self._open[depth:]
+        while len(self._open) > depth:
+            tag, region = self._open.pop()
+            self._places[tag].pop()
+            if region != self._region:
+                self._articles_open -= self._region in self.articles
+                self._region = region
         if self._skipped_from is not None and depth <= self._skipped_from:
             self._skipped_from = None
 
+    def _innermost(self, tags: frozenset[str]) -> int:
+        """Depth of the innermost open element among ``tags``; -1 if there is none."""
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=-1)
+
     def _end_open(self, ended: frozenset[str], within: frozenset[str]) -> None:
         """Close the innermost of the ``ended`` elements, unless one of ``within`` lies in between."""
-        if any(self._names[tag] for tag in ended):
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] in ended:
-                    return self._close_to(i)
-                if self._open[i][0] in within:
-                    return None
+        depth = self._innermost(ended)
+        if depth >= 0 and depth >= self._innermost(within):
+            self._close_to(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._names["head"] and tag not in IN_HEAD and tag != "head":
-            self._close_to(next(i for i, (name, _) in enumerate(self._open) if name == "head"))
+        if self._places["head"] and tag not in IN_HEAD and tag != "head":
+            self._close_to(self._places["head"][0])
         if tag in BLOCKS and self._skipped_from is None:
             self.end_line()
         if tag in ENDS:
@@ -154,20 +180,21 @@ class LineReader(HTMLParser):
             self._parts.append(" ")
             return
         named = dict(attrs)
-        if self._skipped_from is None and _left_out(tag, named, any(r in self.articles for r in self._regions)):
+        if self._skipped_from is None and _left_out(tag, named, self._articles_open > 0):
             self._skipped_from = len(self._open)
-        region = 0
+        around = self._region
         if self._skipped_from is None:
-            stays_from = _doubtful(tag, named)
+            stays_from = _doubtful(tag, named, self._articles_open > 0)
             if tag in REGIONS or stays_from is not None:
-                region = self._last_region = self._last_region + 1
+                self._region = len(self.around)
+                self.around.append(around)
                 if tag in ("article", "main"):
-                    self.articles[region] = self._regions
+                    self.articles.add(self._region)
+                    self._articles_open += 1
                 if stays_from is not None:
-                    self.doubtful[region] = stays_from
-                self._regions += (region,)
-        self._open.append((tag, region))
-        self._names[tag] += 1
+                    self.doubtful[self._region] = stays_from
+        self._places[tag].append(len(self._open))
+        self._open.append((tag, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -177,21 +204,49 @@ class LineReader(HTMLParser):
             self._tags += 1
             if tag in BLOCKS:
                 self.end_line()
-        if self._names[tag] > 0:
-            self._close_to(next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag))
+        if self._places[tag]:
+            self._close_to(self._places[tag][-1])
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Markers such as ``<![if IE]>`` end at the next ``>``, whatever they hold."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def handle_data(self, data: str) -> None:
         if self._skipped_from is None:
             self._parts.append(data)
-            if self._names["a"] > 0:
+            if self._places["a"]:
                 self._linked += len(data.strip())
 
+    def held(self, lines: Iterable[tuple[int, int]]) -> list[int]:
+        """What each region holds of the given (region, size) lines, inner regions included."""
+        sums = [0] * len(self.around)
+        for region, size in lines:
+            sums[region] += size
+        for region in range(len(sums) - 1, 0, -1):
+            sums[self.around[region]] += sums[region]
+        return sums
+
+    def within(self, regions: Container[int]) -> list[bool]:
+        """Whether each region is one of ``regions`` or lies in one."""
+        found = [0 in regions]
+        for region in range(1, len(self.around)):
+            found.append(region in regions or found[self.around[region]])
+        return found
+
 
 def read_lines(html: str) -> LineReader:
-    """Stream a page through the parser, piece by piece."""
+    """Stream a page through the parser, piece by piece.
+
+    A comment that never ends hides nothing but itself.  Behind the last ``>`` no
+    tag can end, so what looks like one there is text.
+    """
     reader = LineReader()
+    tail = html.rfind(">") + 1
+    comments = html.rfind("-->", 0, tail) + 3 if "-->" in html else 0
+    html, rest = html[:comments] + html[comments:tail].replace("<!--", ""), html[tail:].partition("<!--")[0]
     for at in range(0, len(html), CHUNK):
         reader.feed(html[at : at + CHUNK])
+    reader.feed(rest.replace("<", "&lt;"))
     reader.close()
     reader.end_line()
     return reader
@@ -210,23 +265,21 @@ def kept_lines(page: LineReader) -> list[Line]:
     """
     if not page.doubtful:
         return page.lines
-    running = [(x.regions, len(x.text) - x.linked) for x in page.lines if is_text(x)]
-    marked = page.doubtful.keys() | page.articles.keys()
-    first = [next((r for r in regions if r in marked), 0) for regions, _ in running]
-    clear = sum(n for (regions, n), r in zip(running, first) if r in page.articles and not page.doubtful.keys() & set(regions))
+    running = [(x.region, len(x.text) - x.linked) for x in page.lines if is_text(x)]
+    in_article, in_doubtful = [False], page.within(page.doubtful)  # by the outermost article or doubtful element around
+    for region in range(1, len(page.around)):
+        around = page.around[region]
+        in_article.append(in_article[around] or (region in page.articles and region not in page.doubtful and not in_doubtful[around]))
+    clear = sum(n for r, n in running if in_article[r] and not in_doubtful[r])
     has_article = clear >= min(LEAST_ARTICLE, LARGE_SHARE * sum(n for _, n in running)) and clear > 0
-    held: Counter[int] = Counter()
-    total = 0
-    for (regions, n), r in zip(running, first):
-        if not has_article or r in page.articles:
-            total += n
-            held.update(dict.fromkeys(regions, n))
+    counted = [(r, n) for r, n in running if not has_article or in_article[r]]
+    held, total = page.held(counted), sum(n for _, n in counted)
     stay = {r for r, share in page.doubtful.items() if held[r] > share * total}
     if not has_article:
-        around = {r for a, regions in page.articles.items() if held[a] >= LEAST_ARTICLE for r in regions}
-        stay |= {r for r in around if page.doubtful.get(r) == LARGE_SHARE}
-    gone = page.doubtful.keys() - stay
-    return [x for x in page.lines if not gone & set(x.regions)]
+        articles = page.held((page.around[r], 1) for r in page.articles if held[r] >= LEAST_ARTICLE)
+        stay |= {r for r, share in page.doubtful.items() if share == LARGE_SHARE and articles[r]}
+    gone = page.within(page.doubtful.keys() - stay)
+    return [x for x in page.lines if not gone[x.region]]
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -272,16 +325,15 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(found[i].text) for i in at])
 
     def smallest_around(lines: np.ndarray, share: float) -> int:
-        held: Counter[int] = Counter()
-        for i in lines:
-            held.update(dict.fromkeys(found[i].regions, len(found[i].text)))
-        return max(r for r, n in held.items() if n >= share * max(held.values()))
+        held = page.held((found[i].region, len(found[i].text)) for i in lines)
+        return max(r for r, n in enumerate(held) if n >= share * held[0])
 
     region = smallest_around(at, REGION_SHARE)
-    around = next(x.regions for x in found if region in x.regions)
-    articles = [r for r in around[: around.index(region) + 1] if r in page.articles]
-    chosen = articles[-1] if articles else smallest_around(at[without_outliers(at, sizes)], 1.0)
-    inside = [i for i, x in enumerate(found) if chosen in x.regions]
+    while region and region not in page.articles:
+        region = page.around[region]
+    chosen = region or smallest_around(at[without_outliers(at, sizes)], 1.0)
+    is_inside = page.within({chosen})
+    inside = [i for i, x in enumerate(found) if is_inside[x.region]]
     before = [x for x in found[: inside[0]] if x.headline]
     headline = before[-1:] if not any(found[i].headline for i in inside) else []
     return "\n".join(x.text for x in [*headline, *(found[i] for i in inside)])
