@@ -11,8 +11,9 @@ A store folder holds three things, all on the shared file system:
 
 Later deliveries are recorded in the same store and only they are read by the
 next ``update_state``.  A digest seen more than once is a hit.  ``decide`` reads the
-texts of hits again and compares them in full; if two texts ever share a digest
-they are told apart by their bytes.
+texts of hits again and compares them in full.  Where the row that stays came with
+an earlier delivery, its text is read from the stored location.  If two texts ever
+share a digest they are told apart by their bytes.
 
 Hot texts are harmless: counts are partial sums before any exchange, and equal
 texts collapse within each task before the comparison.
@@ -21,6 +22,7 @@ texts collapse within each task before the comparison.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +47,33 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _texts(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """(doc_id, text, file, digest) of the documents, with their normalised texts."""
+    text = normalised(F.col("text")).alias("text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), text, F.input_file_name().alias("file"))
+    return rows.withColumn("digest", digest(F.col("text")))
+
+
+def _located(spark: SparkSession, rows: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """The texts of recorded rows (doc_id, digest, file), read from the Parquet files that hold them."""
+    files = [unquote(r.file) for r in rows.select("file").distinct().collect() if r.file]
+    if not files:
+        return rows.limit(0).withColumn("text", F.lit("")).select("doc_id", "text", "file", "digest")
+    read = _texts(spark.read.parquet(*files), digest)
+    r = rows.distinct().alias("r")
+    same = (F.col("r.digest") == read["digest"]) & F.col("r.doc_id").eqNullSafe(read["doc_id"]) & (F.col("r.file") == read["file"])
+    return read.join(r, same, "left_semi")
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """Per digest: how many different texts have it, and how many rows."""
+    groups = texts.groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("found"))
+
+
 def record(docs: DataFrame, store: str, digest: Callable[[Column], Column] = sha256) -> None:
     """Append the documents' digests, ids and content locations to the store's ledger."""
-    rows = docs.select(F.col("doc_id").cast("bigint"), digest(normalised(F.col("text"))).alias("digest"), F.input_file_name().alias("file"))
+    rows = _texts(docs, digest).select("doc_id", "digest", "file")
     rows.write.mode("append").parquet(join_path(store, "ledger"))
 
 
@@ -99,22 +125,31 @@ def current_state(spark: SparkSession, store: str) -> DataFrame:
 def decide(spark: SparkSession, docs: DataFrame, store: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Per ledger row: doc_id, keep_id, group_size, kept, digest; hits are compared byte by byte.
 
-    ``docs`` holds the recorded documents and ``digest`` is what they were
-    recorded with.
+    ``docs`` holds the documents recorded last and ``digest`` is what all were
+    recorded with.  Earlier deliveries must still lie where they were; those not
+    read from Parquet files can't be compared again.
     """
+    folder = new_run_dir(spark, "dedup")
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(join_path(store, "ledger"))
     state = current_state(spark, store)
-    texts = docs.select(F.col("doc_id").cast("bigint"), normalised(F.col("text")).alias("text"))
-    compared = likely_in(texts.withColumn("digest", digest(F.col("text"))), state.filter("n > 1"), "digest")
-    groups = compared.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-    clashes = groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
-    clashes = write_parquet(clashes, join_path(new_run_dir(spark, "dedup"), "clashes"))
-    decided = ledger.join(state.select("digest", "keep_id", "n"), "digest")
+    compared = likely_in(_texts(docs, digest), state.filter("n > 1"), "digest")
+    counted = write_parquet(_counted(compared), join_path(folder, "compared"))
+    clashes = counted.filter("texts > 1").select("digest")
+    earlier = state.filter("n > 1").join(counted, "digest").filter("n > found")
+    earlier = write_parquet(earlier.select(F.col("keep_id").alias("doc_id"), "digest", F.col("keep_file").alias("file")), join_path(folder, "earlier"))
+    if not earlier.isEmpty():
+        both = compared.join(earlier.select("digest"), "digest", "left_semi").unionByName(_located(spark, earlier, digest))
+        clashes = clashes.union(_counted(both).filter("texts > 1").select("digest"))
+    clashes = write_parquet(clashes.distinct(), join_path(folder, "clashes"))
+    decided = ledger.join(state.select("digest", "keep_id", "n"), "digest").drop("file")
     if not clashes.isEmpty():
-        apart = compared.join(clashes, "digest").join(groups, ["digest", "text"])
-        decided = decided.drop("file").join(clashes, "digest", "left_anti").unionByName(
-            apart.select("digest", "doc_id", "keep_id", "n")
-        )
+        given = compared.join(clashes, "digest", "left_semi")
+        row = ["doc_id", "digest", "file"]
+        others = ledger.join(clashes, "digest", "left_semi").select(*row).exceptAll(given.select(*row))
+        texts = given.unionByName(_located(spark, others, digest))
+        groups = texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
+        apart = texts.join(groups, ["digest", "text"]).select("digest", "doc_id", "keep_id", "n")
+        decided = decided.join(clashes, "digest", "left_anti").unionByName(apart)
     return decided.select(
         "doc_id", "keep_id", F.col("n").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
@@ -137,11 +172,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, store: str | None = None)
 
 def one_per_text(docs: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
     """One row for each doc_id and text, without those in ``dropped`` (doc_id, digest)."""
-    keyed = docs.withColumn("_digest", sha256(normalised(F.col("text"))))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    keyed = docs.select(whole, "doc_id", sha256(normalised(F.col("text"))).alias("digest"))
     if dropped is not None:
-        gone = dropped.select("doc_id", F.col("digest").alias("_digest"))
-        keyed = keyed.join(gone, ["doc_id", "_digest"], "left_anti")
-    return keyed.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+        keyed = keyed.join(dropped.select("doc_id", "digest"), ["doc_id", "digest"], "left_anti")
+    return keyed.dropDuplicates(["doc_id", "digest"]).select("doc.*")
 
 
 def keep_first(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -58,6 +58,22 @@ def test_later_deliveries_meet_the_state_of_earlier_ones(spark):
     assert state == {(r[1], r[2]) for r in _equal_texts(rows)}
 
 
+def test_a_later_delivery_alone_is_compared_with_the_stored_texts(spark):
+    store, folder = new_run_dir(spark, "alone"), new_run_dir(spark, "delivered texts")
+
+    def length(text):
+        return F.length(text).cast("string")
+
+    parts = [[(1, "aa"), (2, "c c"), (3, "only")], [(4, "bb"), (5, "c \t c"), (6, "aa"), (7, "seven")]]
+    for i, part in enumerate(parts):
+        _docs(spark, part).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
+        exact_dedup.record(docs, store, digest=length)
+        exact_dedup.update_state(spark, store)
+        found = exact_dedup.decide(spark, docs, store, digest=length).select("doc_id", "keep_id", "group_size", "kept")
+        assert sorted(tuple(r) for r in found.collect()) == [r[:4] for r in _equal_texts(sum(parts[: i + 1], []))]
+
+
 def _components(prints, max_bits):
     """Smallest id reachable, by growing each group until nothing joins it."""
     found = {}
