@@ -18,6 +18,11 @@ from raincab.operators.trips import DROPOFF_ZONE, LINE_KEY, distinct_lines, vali
 HOURS = 24
 
 
+def study_rain(hourly_rain: DataFrame) -> DataFrame:
+    """The hourly rain of the study's days."""
+    return hourly_rain.filter(F.col("day").between(F.lit(STUDY_FIRST_DAY), F.lit(STUDY_LAST_DAY)))
+
+
 def zone_wet_hours(lookup: DataFrame, hourly_rain: DataFrame) -> DataFrame:
     """(zone, day, wet): per hour of the day whether it rained in the zone, NULL without a reading.
 
@@ -27,8 +32,7 @@ def zone_wet_hours(lookup: DataFrame, hourly_rain: DataFrame) -> DataFrame:
     """
     picks = F.array(*[F.struct(F.lit(i).alias("rank"), F.col(f"w{i}").alias("station_id")) for i in (1, 2, 3)])
     picked = lookup.select("zone", F.inline(picks)).filter("station_id IS NOT NULL")
-    days = hourly_rain.filter(F.col("day").between(F.lit(STUDY_FIRST_DAY), F.lit(STUDY_LAST_DAY)))
-    ranked = days.join(F.broadcast(picked), "station_id").groupBy("zone", "day").agg(
+    ranked = hourly_rain.join(F.broadcast(picked), "station_id").groupBy("zone", "day").agg(
         *[F.max(F.when(F.col("rank") == i, F.col("hundredths"))).alias(f"r{i}") for i in (1, 2, 3)]
     )
     rain = [F.coalesce(*[F.get(f"r{i}", F.lit(h)) for i in (1, 2, 3)]) for h in range(HOURS)]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from raincab.operators import analysis as A, hourly, scaling
+from raincab.operators import analysis as A, hourly, rain_spells, scaling
 from raincab.plans import building_blocks as B
 from raincab.plans.rain_reports import STUDY_CTES
 from raincab.plans.station_reports import GEO_CTES
@@ -15,7 +16,7 @@ from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 def _wet_hours(spark: SparkSession, base_dir: str, lookup: DataFrame) -> DataFrame:
     """The zones' wet hours, stored, since reports read them more than once."""
-    wet = hourly.zone_wet_hours(lookup, tables.hourly_rain(spark, base_dir))
+    wet = hourly.zone_wet_hours(lookup, hourly.study_rain(tables.hourly_rain(spark, base_dir)))
     return write_parquet(wet, join_path(new_run_dir(spark, "wet_hours"), "zone_days"))
 
 
@@ -38,6 +39,16 @@ def route_minutes_in_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly.route_minutes(trips, _wet_hours(spark, base_dir, B.lookup(spark, base_dir)))
 
 
+def rain_onset_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides by hours since rain began or ended, against what is usual at that time of the week."""
+    folder = new_run_dir(spark, "rain_onset_demand")
+    trips = hourly.hourly_trips(tables.trip_lines(spark, base_dir))
+    rides = trips.groupBy("zone", "day", "hour").agg(F.count(F.lit(1)).alias("rides"))
+    rides = write_parquet(rides, join_path(folder, "rides"))
+    wet = hourly.zone_wet_hours(B.lookup(spark, base_dir), tables.hourly_rain(spark, base_dir))
+    return rain_spells.onset_demand(rides, rain_spells.spell_hours(wet))
+
+
 def matched_rain_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, rides on wet days against dry days of the same weekday up to four weeks away."""
     folder = new_run_dir(spark, "matched_rain_effect")
@@ -105,3 +116,33 @@ SELECT zone, count(*) AS wet_days, count(expected) AS matched_days,
        sum(rides) FILTER (expected IS NOT NULL) / sum(expected) - 1 AS effect
 FROM matched GROUP BY zone
 """
+# Spells by numbering: consecutive hours of one kind share the difference of hour and row number.
+RAIN_ONSET_DEMAND_SQL = VALID_TRIPS_SQL + "," + GEO_CTES + """,
+picks AS (SELECT zone, unnest([1, 2, 3]) AS rank, unnest([w1, w2, w3]) AS station FROM lookup),
+readings AS (
+  SELECT DISTINCT station_id AS station, day, h::INTEGER AS hour, hundredths[h + 1] AS rain
+  FROM hourly_rain, range(24) AS hours(h) WHERE hundredths[h + 1] IS NOT NULL),
+zone_hours AS (
+  SELECT zone, date_diff('hour', TIMESTAMP '2000-01-01', day) + hour AS clock, day, hour, arg_min(rain, rank) > 0 AS wet
+  FROM picks JOIN readings USING (station) GROUP BY ALL),
+runs AS (
+  SELECT *, clock - row_number() OVER (PARTITION BY zone, wet ORDER BY clock) AS run FROM zone_hours),
+spells AS (SELECT zone, wet, run, min(clock) AS start FROM runs GROUP BY ALL),
+known AS (
+  SELECT s.* FROM spells s JOIN zone_hours b ON b.zone = s.zone AND b.clock = s.start - 1),
+rides AS (SELECT zone, day, hour(pickup)::INTEGER AS hour, count(*) AS n FROM valid GROUP BY ALL),
+weeks AS (
+  SELECT dayofweek(d) AS weekday, count(*) AS weeks
+  FROM generate_series(DATE '2017-01-01', DATE '2019-12-31', INTERVAL 1 DAY) AS days(d) GROUP BY 1),
+usual AS (
+  SELECT zone, weekday, hour, sum(n) / any_value(weeks) AS usual
+  FROM rides JOIN weeks ON weekday = dayofweek(day) GROUP BY ALL)
+SELECT CASE WHEN r.wet THEN 'wet' ELSE 'dry' END AS spell, (r.clock - k.start)::INTEGER AS age, count(*) AS hours,
+       coalesce(sum(t.n), 0)::BIGINT AS rides, coalesce(sum(u.usual), 0) AS expected,
+       coalesce(sum(t.n), 0) / nullif(sum(u.usual), 0) AS ratio
+FROM runs r JOIN known k USING (zone, wet, run)
+LEFT JOIN rides t ON t.zone = r.zone AND t.day = r.day AND t.hour = r.hour
+LEFT JOIN usual u ON u.zone = r.zone AND u.weekday = dayofweek(r.day) AND u.hour = r.hour
+WHERE r.day BETWEEN DATE '2017-01-01' AND DATE '2019-12-31' AND r.zone IN (SELECT zone FROM rides)
+GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.operators import geo
+from raincab.operators import geo, outlines
 from raincab.plans import building_blocks as B
 from raincab.sources import tables
 from raincab.sources.sinks import read_stage, write_lines, write_stage
@@ -68,6 +68,12 @@ def zone_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.zone_shape_audit(tables.zone_shapes(spark, base_dir))
 
 
+def station_zone_containment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which zones each station lies in, and which of them the matching by zone centres gives that station."""
+    edges = outlines.outline_edges(tables.zone_shapes(spark, base_dir))
+    return outlines.matched_zones(outlines.containing_zones(B.stations(spark, base_dir), edges), B.lookup(spark, base_dir))
+
+
 # The zone and station matching in plain SQL over the raw tables, as an
 # independent statement of the same rules: bounding-box centres from every
 # coordinate pair written in the WKT, then the three nearest located

@@ -75,6 +75,7 @@ CASES = [
     (hourly_reports.trip_earnings_in_rain, hourly_reports.TRIP_EARNINGS_IN_RAIN_SQL),
     (hourly_reports.route_minutes_in_rain, hourly_reports.ROUTE_MINUTES_IN_RAIN_SQL),
     (hourly_reports.matched_rain_effect, hourly_reports.MATCHED_RAIN_EFFECT_SQL),
+    (hourly_reports.rain_onset_demand, hourly_reports.RAIN_ONSET_DEMAND_SQL),
     (study_files.export_study_files, study_files.EXPORT_STUDY_FILES_SQL),
 ]
 
