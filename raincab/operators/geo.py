@@ -99,9 +99,9 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
         F.count(F.lit(1)).alias("n"), F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
     ).first()
-    schema = "zone int, rank int, station string, distance double"
     if stats is None or not stats["n"]:
-        return located.sparkSession.createDataFrame([], schema)
+        none = [F.lit(None).cast(t).alias(c) for c, t in (("rank", "int"), ("station", "string"), ("distance", "double"))]
+        return located.select("zone", *none).limit(0)
     n = int(stats["n"])
     span = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"])
     per_side = max(1, math.ceil(math.sqrt(n / STATIONS_PER_CELL)))
@@ -149,7 +149,7 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
         stage_root(centres.sparkSession)  # names a checkpoint folder in local sessions without one
         judged = judged.withColumn("_done", done_cond).checkpoint()
         settled_parts.append(judged.filter("_done").select(
-            F.col("zone").cast("int"), F.col("rank").cast("int"), "station", "distance"
+            "zone", F.col("rank").cast("int"), "station", "distance"
         ))
         settled_zones = judged.filter("_done").select("zone").distinct()
         pending = pending.join(settled_zones, "zone", "left_anti").checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.operators import analysis as A, geo, profiling, scaling
+from raincab.operators import analysis as A, geo, profiling, scaling, significance
 from raincab.plans import building_blocks as B
 from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
@@ -88,6 +88,11 @@ def zone_rain_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.rain_correlation(_first_rain(spark, base_dir), "rides_norm")
 
 
+def rain_effect_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which zones' correlations of rides with rain are real, and which chance alone would give."""
+    return significance.rain_effect_significance(_first_rain(spark, base_dir))
+
+
 def zone_rain_duration_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, Pearson r between first-reported rain and scaled minutes."""
     return A.rain_correlation(_first_rain(spark, base_dir), "minutes_norm")

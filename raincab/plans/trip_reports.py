@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincab.functions.calendar import STUDY_DAYS, month_start, weekday_index
-from raincab.operators import demand_groups, sketches, trips as T
+from raincab.operators import demand_breaks, demand_groups, sketches, travel_areas, trips as T
+from raincab.operators.hourly import hourly_trips
 from raincab.plans import trip_jobs
 from raincab.sources import tables
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
@@ -109,6 +110,18 @@ def zone_demand_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand_groups.demand_groups(write_parquet(profiles, join_path(new_run_dir(spark, "demand_groups"), "profiles")))
 
 
+def zone_demand_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady demand of every zone, and how much demand changed between them."""
+    return demand_breaks.demand_breaks(zone_day(spark, base_dir).select("zone", "day", "rides"))
+
+
+def zone_flow_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zones grouped by the trips between them."""
+    trips = hourly_trips(_lines(spark, base_dir)).filter("dropoff_zone IS NOT NULL")
+    flows = trips.groupBy("zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("trips"))
+    return travel_areas.travel_areas(write_parquet(flows, join_path(new_run_dir(spark, "travel_areas"), "flows")))
+
+
 def zone_day_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, study days with and without valid trips."""
     return zone_day(spark, base_dir).groupBy("zone").agg(F.count(F.lit(1)).alias("days_with_trips")).select(

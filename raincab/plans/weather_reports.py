@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincab.functions.calendar import study_days
-from raincab.operators import weather as W
+from raincab.operators import rain_gaps, weather as W
 from raincab.plans import building_blocks as B
 from raincab.sources import tables, versions
 from raincab.sources.sinks import append_lines
@@ -122,6 +122,25 @@ def merge_weather_deliveries(
     return found
 
 
+def rain_gap_estimates(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rain of every station-day as estimated from other stations, beside its own report.
+
+    The estimates and their errors are stored as ``estimates`` and ``errors`` in ``run_dir``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "rain_gap_estimates")
+    reports = W.latest_reports(B.parsed_weather(spark, base_dir), tables.file_arrivals(spark, base_dir))
+    reports = write_parquet(reports.select("station", "day", "rain"), join_path(run_dir, "reports"))
+    found = rain_gaps.gap_estimates(spark, B.stations(spark, base_dir), reports, study_days(spark))
+    found = write_parquet(found, join_path(run_dir, "estimates"))
+    write_parquet(rain_gaps.estimate_errors(found), join_path(run_dir, "errors"))
+    return found
+
+
+def rain_gap_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far estimated rain is off on reported days, against taking the nearest station; station NULL is all."""
+    return rain_gaps.estimate_errors(rain_gap_estimates(spark, base_dir))
+
+
 def weather_latest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current report per station-day: the latest delivered line wins.
 
@@ -286,6 +305,30 @@ delivered AS (
 SELECT station, day, rain, replace(replace(name, '"', ''), ',', '') AS name, lat, lon, reports::BIGINT AS reports
 FROM delivered WHERE pick = 1
 """)
+RAIN_GAP_ESTIMATES_SQL = f"""
+WITH latest AS ({WEATHER_LATEST_REPORTS_SQL}),
+places AS (
+  SELECT station_id AS station, latitude AS lat, longitude AS lon FROM station_inventory
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND station_id IN (SELECT station FROM latest)),
+distances AS (
+  SELECT a.station, b.station AS source, sqrt((a.lat - b.lat) ** 2 + (a.lon - b.lon) ** 2) AS d
+  FROM places a JOIN places b ON a.station <> b.station),
+ranked AS (
+  SELECT p.station, r.day, d, r.rain, row_number() OVER (PARTITION BY p.station, r.day ORDER BY d, source) AS nth
+  FROM distances p JOIN latest r ON r.station = p.source),
+estimates AS (
+  SELECT station, day, count(*)::INTEGER AS sources, arg_min(rain, nth) AS nearest,
+         CASE WHEN min(d) = 0 THEN avg(rain) FILTER (d = 0) ELSE sum(rain / (d * d)) / sum(1 / (d * d)) END AS estimate
+  FROM ranked WHERE nth <= 3 GROUP BY ALL)
+SELECT p.station, d::DATE AS day, r.rain, coalesce(sources, 0) AS sources, estimate, nearest
+FROM places p CROSS JOIN generate_series(DATE '2017-01-01', DATE '2019-12-31', INTERVAL 1 DAY) AS days(d)
+LEFT JOIN latest r ON r.station = p.station AND r.day = d
+LEFT JOIN estimates e ON e.station = p.station AND e.day = d
+"""
+RAIN_GAP_ERRORS_SQL = f"""
+SELECT station, count(*) AS days, avg(abs(rain - estimate)) AS estimate_error, avg(abs(rain - nearest)) AS nearest_error
+FROM ({RAIN_GAP_ESTIMATES_SQL}) WHERE rain IS NOT NULL AND sources > 0 GROUP BY ROLLUP (station)
+"""
 STATION_POSITION_DRIFT_SQL = _with_geo(PARSED_CTE + """
 SELECT p.station, count(*)::BIGINT AS reports,
        max(sqrt((p.lat - s.lat) * (p.lat - s.lat) + (p.lon - s.lon) * (p.lon - s.lon))) AS max_shift

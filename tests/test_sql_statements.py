@@ -65,6 +65,8 @@ CASES = [
     (weather_reports.weather_station_coverage, weather_reports.WEATHER_STATION_COVERAGE_SQL),
     (weather_reports.weather_latest_reports, weather_reports.WEATHER_LATEST_REPORTS_SQL),
     (weather_reports.station_position_drift, weather_reports.STATION_POSITION_DRIFT_SQL),
+    (weather_reports.rain_gap_estimates, weather_reports.RAIN_GAP_ESTIMATES_SQL),
+    (weather_reports.rain_gap_errors, weather_reports.RAIN_GAP_ERRORS_SQL),
     (rain_reports.joined_summary_stats, rain_reports.JOINED_SUMMARY_STATS_SQL),
     (rain_reports.zone_rain_regression, rain_reports.ZONE_RAIN_REGRESSION_SQL),
     (station_reports.export_lookup_csv, station_reports.EXPORT_LOOKUP_CSV_SQL),
