@@ -9,6 +9,8 @@ never gathers its rows in one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,21 @@ from raincab.functions.numbers import pearson
 SCATTER_ZONES = [132, 170, 88, 114]
 
 
+def _ranked(df: DataFrame, letter: str) -> list[str]:
+    """The columns for the nearest, second, third ... station, such as w1, w2, w3."""
+    return [c for c in df.columns if re.fullmatch(rf"{letter}\d+", c)]
+
+
 def attach_stations(zone_day_norm: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Left-join each zone-day to its zone's w1, w2, w3; zones without a lookup row keep NULLs.
+    """Left-join each zone-day to its zone's stations w1, w2 ...; zones without a lookup row keep NULLs.
 
     The lookup holds one row per zone record, so it is broadcast.
     """
-    return zone_day_norm.join(F.broadcast(lookup.select("zone", "w1", "w2", "w3")), "zone", "left")
+    return zone_day_norm.join(F.broadcast(lookup.select("zone", *_ranked(lookup, "w"))), "zone", "left")
 
 
 def attach_station_rain(with_stations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Three left joins on (station, day), one per neighbour rank, giving r1, r2, r3.
+    """A left join on (station, day) per neighbour rank, giving r1, r2 ...
 
     Several reports for one station-day multiply the row, as a plain left
     join does.  The weather side is cut to (station, day, rain) before the
@@ -35,26 +42,28 @@ def attach_station_rain(with_stations: DataFrame, weather: DataFrame) -> DataFra
     """
     rain = weather.select("station", "day", "rain")
     out = with_stations
-    for i in (1, 2, 3):
+    ranks = range(1, len(_ranked(with_stations, "w")) + 1)
+    for i in ranks:
         side = rain.select(F.col("station").alias(f"_s{i}"), F.col("day").alias(f"_d{i}"), F.col("rain").alias(f"r{i}"))
         out = out.join(side, (F.col(f"w{i}") == F.col(f"_s{i}")) & (F.col("day") == F.col(f"_d{i}")), "left")
-    return out.select("day", "weekday", "zone", "rides_norm", "minutes_norm", "r1", "r2", "r3")
+    return out.select("day", "weekday", "zone", "rides_norm", "minutes_norm", *[f"r{i}" for i in ranks])
 
 
 def zone_rain_join(zone_day_norm: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each scaled zone-day with the rain its three nearest stations reported that day."""
+    """Each scaled zone-day with the rain its nearest stations reported that day."""
     return attach_station_rain(attach_stations(zone_day_norm, lookup), weather)
 
 
 def first_reported_rain(joined: DataFrame) -> DataFrame:
     """Rain of the nearest station that reported, and which rank it came from.
 
-    Rows where none of the three reported are dropped, never read as dry.
+    Rows where none of the stations reported are dropped, never read as dry.
     """
-    rank = F.when(F.col("r1").isNotNull(), 1).when(F.col("r2").isNotNull(), 2).when(F.col("r3").isNotNull(), 3)
-    return joined.filter(F.col("r1").isNotNull() | F.col("r2").isNotNull() | F.col("r3").isNotNull()).select(
+    reports = _ranked(joined, "r")
+    rank = F.coalesce(*[F.when(F.col(c).isNotNull(), i) for i, c in enumerate(reports, 1)])
+    return joined.filter(F.coalesce(*reports).isNotNull()).select(
         "day", "zone", "rides_norm", "minutes_norm",
-        F.coalesce("r1", "r2", "r3").alias("rain"), rank.cast("int").alias("source_rank"),
+        F.coalesce(*reports).alias("rain"), rank.cast("int").alias("source_rank"),
     )
 
 

@@ -162,14 +162,14 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
     return out
 
 
-def station_lookup(nearest: DataFrame, centres: DataFrame | None = None) -> DataFrame:
-    """One row per zone: its nearest, second and third station as w1, w2, w3.
+def station_lookup(nearest: DataFrame, centres: DataFrame | None = None, k: int = 3) -> DataFrame:
+    """One row per zone: its ``k`` nearest stations in order, as w1, w2, w3 ...
 
     With ``centres`` given, every located centre gets a row even when it has
-    no station at all (w1-w3 NULL).
+    no station at all (all NULL).
     """
     lookup = nearest.groupBy("zone").agg(
-        *[F.max(F.when(F.col("rank") == i, F.col("station"))).alias(f"w{i}") for i in (1, 2, 3)]
+        *[F.max(F.when(F.col("rank") == i, F.col("station"))).alias(f"w{i}") for i in range(1, k + 1)]
     )
     if centres is not None:
         lookup = located_centres(centres).select("zone").join(lookup, "zone", "left")

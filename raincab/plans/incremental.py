@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from raincab.functions.calendar import wall_clock
 from raincab.operators import trips as T
 from raincab.sources import tables, versions
+from raincab.sources.by_file import store_by_file
 from raincab.sources.stages import join_path, new_run_dir
 from raincab.streaming.batches import add_totals
 from raincab.streaming.trip_streams import ZONE_DAY_MEASURES, ZONE_DAY_SCHEMA
@@ -55,9 +56,8 @@ def merge_new_files(
     """One scheduled run: load trip files delivered by ``cutoff`` that no run loaded yet.
 
     Returns the processed-files rows of this run (empty when there was
-    nothing new).  The per-trip work reads only the new files' lines; the
-    list of new file names is as long as the number of files delivered
-    since the last run.
+    nothing new).  Only the new files' lines are read, and where ``lines`` are
+    stored by file, no other file is opened.
     """
     last = _committed(spark, table_dir)
     done = processed_files(spark, table_dir)
@@ -103,7 +103,7 @@ def incremental_zone_day_merge(spark: SparkSession, base_dir: str, every_days: i
     nothing.
     """
     table_dir = new_run_dir(spark, "incremental_zone_day")
-    lines = tables.trip_lines(spark, base_dir)
+    lines, _ = store_by_file(spark, tables.trip_lines(spark, base_dir), join_path(table_dir, "raw"))
     arrivals = tables.file_arrivals(spark, base_dir)
     schedule = cutoff_schedule(arrivals, every_days)
     for cutoff in schedule + schedule[-1:]:

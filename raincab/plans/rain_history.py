@@ -10,11 +10,18 @@ from raincab.plans import building_blocks as B
 from raincab.plans.station_reports import GEO_CTES
 from raincab.plans.weather_reports import PARSED_CTE, WEATHER_CTES, delivery_years, new_deliveries
 from raincab.sources import tables, versions
+from raincab.sources.by_file import lines_of, store_by_file
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 
 def apply_deliveries(
-    spark: SparkSession, lines: DataFrame, arrivals: DataFrame, lookup: DataFrame, table_dir: str, until_year: int | None = None
+    spark: SparkSession,
+    lines: DataFrame,
+    arrivals: DataFrame,
+    lookup: DataFrame,
+    table_dir: str,
+    until_year: int | None = None,
+    files: DataFrame | None = None,
 ) -> int:
     """Apply the files delivered up to the end of a year (all if None) that no earlier call took.
 
@@ -22,16 +29,17 @@ def apply_deliveries(
     current ones are stored anew.  The list of applied files is written last
     and commits the call, so a call that stopped half way is redone and a file
     delivered again changes nothing.  Calls must follow the order of arrival.
-    Returns the number of files applied.
+    ``files`` names the files of ``lines``, where they are known without reading
+    these.  Returns the number of files applied.
     """
     files_dir = join_path(table_dir, "files")
     last = versions.latest_version(spark, files_dir)
     version = 0 if last is None else last + 1
     done = versions.read_latest(spark, files_dir, "source_file string")
-    new = write_parquet(new_deliveries(lines, arrivals, done, until_year), join_path(table_dir, "due", f"v={version}"))
+    new = write_parquet(new_deliveries(lines if files is None else files, arrivals, done, until_year), join_path(table_dir, "due", f"v={version}"))
     if not (found := new.count()):
         return 0
-    parsed = W.parse_weather_lines(lines.join(new, "source_file", "left_semi"))
+    parsed = W.parse_weather_lines(lines_of(lines, new))
     current = versions.read_latest(spark, join_path(table_dir, "current"), H.HISTORY_SCHEMA, before=version)
     changed = H.next_versions(current, H.delivered_reports(parsed, arrivals, lookup))
     changed = write_parquet(changed, join_path(table_dir, "changed", f"v={version}"))
@@ -54,11 +62,11 @@ def stored_history(spark: SparkSession, table_dir: str) -> DataFrame:
 def zone_rain_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which rain each zone-day had at what time; the deliveries of each year are applied in turn."""
     table_dir = new_run_dir(spark, "zone_rain_history")
-    lines = tables.weather_lines(spark, base_dir)
+    lines, files = store_by_file(spark, tables.weather_lines(spark, base_dir), join_path(table_dir, "raw"))
     arrivals = tables.file_arrivals(spark, base_dir).filter("dataset = 'weather'")
     lookup = write_parquet(B.lookup(spark, base_dir), join_path(table_dir, "lookup"))
     for year in delivery_years(arrivals):
-        apply_deliveries(spark, lines, arrivals, lookup, table_dir, year)
+        apply_deliveries(spark, lines, arrivals, lookup, table_dir, year, files)
     return stored_history(spark, table_dir)
 
 

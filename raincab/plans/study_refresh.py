@@ -10,6 +10,7 @@ replaces its own folders when it is run again, and a finished one is left alone.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from raincab.functions.calendar import wall_clock
 from raincab.operators import analysis as A, scaling, trips as T, weather as W
 from raincab.plans import building_blocks as B
 from raincab.sources import tables
+from raincab.sources.by_file import lines_of, store_by_file
 from raincab.sources.stages import is_complete, join_path, new_run_dir, write_parquet
 from raincab.streaming.batches import add_totals
 from raincab.streaming.trip_streams import ZONE_DAY_MEASURES, ZONE_DAY_SCHEMA
@@ -46,21 +48,28 @@ def _stored(spark: SparkSession, run_dir: str, table: str, schema: str, cutoffs:
     return spark.read.schema(f"{schema}, cutoff date").option("basePath", join_path(run_dir, table)).parquet(*folders)
 
 
-def refresh(spark: SparkSession, base_dir: str, run_dir: str, lookup: DataFrame, cutoff: dt.date, earlier: list[dt.date]) -> None:
+class Deliveries(NamedTuple):
+    """Raw lines stored by file, and when each file arrived."""
+
+    trips: DataFrame
+    weather: DataFrame
+    arrivals: DataFrame
+
+
+def refresh(spark: SparkSession, raw: Deliveries, run_dir: str, lookup: DataFrame, cutoff: dt.date, earlier: list[dt.date]) -> None:
     """Bring the study in ``run_dir`` up to ``cutoff``; ``earlier`` names the refreshes before it."""
     if is_complete(spark, _folder(run_dir, "result", cutoff)):
         return
     midnight = wall_clock(dt.datetime.combine(cutoff, dt.time()))
-    delivered = tables.file_arrivals(spark, base_dir).filter(F.col("arrived_at").cast("timestamp_ntz") < midnight)
+    delivered = raw.arrivals.filter(F.col("arrived_at").cast("timestamp_ntz") < midnight)
     taken = _stored(spark, run_dir, "files", "source_file string", earlier)
     new = delivered.select("source_file").distinct().join(taken, "source_file", "left_anti")
-    names = [r[0] for r in write_parquet(new, _folder(run_dir, "files", cutoff)).collect()]  # the files of a quarter
+    new = write_parquet(new, _folder(run_dir, "files", cutoff))
 
-    is_new = F.col("source_file").isin(names)
-    trips = T.narrow_clean_trips(tables.trip_lines(spark, base_dir).filter(is_new))
+    trips = T.narrow_clean_trips(lines_of(raw.trips, new))
     write_parquet(T.zone_day_totals(trips), _folder(run_dir, "zone_day", cutoff))
     used = lookup.select(F.explode(F.array("w1", "w2", "w3")).alias("station"))
-    kept = W.keep_used_station_lines(tables.weather_lines(spark, base_dir).filter(is_new), used)
+    kept = W.keep_used_station_lines(lines_of(raw.weather, new), used)
     write_parquet(W.clean_weather(kept).select("station", "day", "rain"), _folder(run_dir, "rain", cutoff))
 
     so_far = [*earlier, cutoff]
@@ -78,9 +87,12 @@ def refresh_study(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame
     if not is_complete(spark, place):
         write_parquet(B.lookup(spark, base_dir), place)
     lookup = spark.read.parquet(place)
-    cutoffs = quarter_cutoffs(tables.file_arrivals(spark, base_dir))
+    trips, _ = store_by_file(spark, tables.trip_lines(spark, base_dir), join_path(run_dir, "raw_trips"))
+    weather, _ = store_by_file(spark, tables.weather_lines(spark, base_dir), join_path(run_dir, "raw_weather"))
+    raw = Deliveries(trips, weather, tables.file_arrivals(spark, base_dir))
+    cutoffs = quarter_cutoffs(raw.arrivals)
     for i, cutoff in enumerate(cutoffs):
-        refresh(spark, base_dir, run_dir, lookup, cutoff, cutoffs[:i])
+        refresh(spark, raw, run_dir, lookup, cutoff, cutoffs[:i])
     return _stored(spark, run_dir, "result", RESULT_SCHEMA, cutoffs).select("cutoff", "zone", "rides", "n", "r")
 
 

@@ -10,9 +10,11 @@ Raw trips are read once, by the first stage.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from raincab.operators import analysis as A, geo, scaling, trips as T, weather as W
 from raincab.plans.trip_jobs import kept_trips, rejected_lines, tagged_trip_lines
@@ -38,9 +40,10 @@ def run_study(
     last_year: int = 2019,
     min_minutes: int = 2,
     max_minutes: int = 1439,
+    k: int = 3,
     until: str | None = None,
 ) -> DataFrame:
-    """Run (or resume) the study in ``run_dir``; returns zone, n, r.
+    """Run (or resume) the study in ``run_dir`` with the ``k`` nearest stations of each zone; returns zone, n, r.
 
     ``until`` names a stage after which the run stops (raising ``StopRun``);
     a later call on the same folder carries on from there.  A folder that
@@ -49,7 +52,7 @@ def run_study(
     run_dir = run_dir or new_run_dir(spark, "rain_study")
     limits = dict(first_year=first_year, last_year=last_year, min_minutes=min_minutes, max_minutes=max_minutes)
 
-    settings = spark.createDataFrame([(base_dir, *limits.values())], ["base_dir", *limits])
+    settings = spark.createDataFrame([(base_dir, *limits.values(), k)], ["base_dir", *limits, "k"])
     begun = join_path(run_dir, "settings")
     if not is_complete(spark, begun):
         write_parquet(settings, begun)
@@ -57,8 +60,14 @@ def run_study(
         raise ValueError(f"{run_dir} holds a run with other settings: {found}")
 
     def stage(name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        path = join_path(run_dir, name)
-        out = spark.read.parquet(path) if is_complete(spark, path) else write_parquet(build(), path, partition_by)
+        path, columns = join_path(run_dir, name), join_path(run_dir, "schemas", name)
+        if is_complete(spark, path):  # a stage without rows has no file to take the schema from
+            schema = StructType.fromJson(json.loads(spark.read.parquet(columns).first()[0]))
+            out = spark.read.schema(schema).parquet(path).select(*schema.names)
+        else:
+            built = build()
+            write_parquet(spark.createDataFrame([(built.schema.json(),)], "schema string"), columns)
+            out = write_parquet(built, path, partition_by)
         if name == until:
             raise StopRun(name)
         return out
@@ -78,8 +87,8 @@ def run_study(
     )
     zone_day_norm = stage("zone_day_norm", lambda: scaling.normalise_zone_day(zone_day, bounds))
     centres = stage("zone_centres", lambda: geo.zone_centres(shapes))
-    nearest = stage("nearest_stations", lambda: geo.nearest_stations(centres, geo.located_stations(inventory)))
-    lookup = stage("lookup", lambda: geo.station_lookup(nearest, centres))
+    nearest = stage("nearest_stations", lambda: geo.nearest_stations(centres, geo.located_stations(inventory), k))
+    lookup = stage("lookup", lambda: geo.station_lookup(nearest, centres, k))
     usage = stage("station_usage", lambda: geo.station_usage(nearest))
     stage("station_coverage", lambda: geo.station_coverage(inventory, usage))
     stage("weather_retention", lambda: W.retention_counts(weather_lines, usage))

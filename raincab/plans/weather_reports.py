@@ -9,6 +9,7 @@ from raincab.functions.calendar import study_days
 from raincab.operators import rain_gaps, weather as W
 from raincab.plans import building_blocks as B
 from raincab.sources import tables, versions
+from raincab.sources.by_file import lines_of, store_by_file
 from raincab.sources.sinks import append_lines
 from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
@@ -82,12 +83,12 @@ RANKED_SCHEMA = (
 )
 
 
-def new_deliveries(lines: DataFrame, arrivals: DataFrame, done: DataFrame, until_year: int | None) -> DataFrame:
-    """Files of ``lines`` that arrived up to the end of a year (all if None) and aren't in ``done``.
+def new_deliveries(files: DataFrame, arrivals: DataFrame, done: DataFrame, until_year: int | None) -> DataFrame:
+    """Those of ``files`` that arrived up to the end of a year (all if None) and aren't in ``done``.
 
     Files without a known arrival count as the earliest.
     """
-    files = lines.select("source_file").distinct().join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
+    files = files.select("source_file").distinct().join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
     if until_year is not None:
         files = files.filter(F.col("arrived_at").isNull() | (F.year("arrived_at") <= until_year))
     return files.select("source_file").distinct().join(done, "source_file", "left_anti")
@@ -100,10 +101,17 @@ def delivery_years(arrivals: DataFrame) -> list[int | None]:
 
 
 def merge_weather_deliveries(
-    spark: SparkSession, lines: DataFrame, arrivals: DataFrame, table_dir: str, until_year: int | None = None
+    spark: SparkSession,
+    lines: DataFrame,
+    arrivals: DataFrame,
+    table_dir: str,
+    until_year: int | None = None,
+    files: DataFrame | None = None,
 ) -> int:
     """Upsert the files delivered up to the end of a year (all if None) that no earlier call took.
 
+    ``files`` names the files of ``lines``, where they are known without reading these.
+
     The list of merged files is written last and commits the call, so a call
     that stopped half way is redone, and delivering a file again changes
     nothing.  Returns the number of files merged.
@@ -112,10 +120,10 @@ def merge_weather_deliveries(
     last = versions.latest_version(spark, files_dir)
     done = versions.read_latest(spark, files_dir, "source_file string")
     version = 0 if last is None else last + 1
-    new = write_parquet(new_deliveries(lines, arrivals, done, until_year), join_path(table_dir, "due", f"v={version}"))
+    new = write_parquet(new_deliveries(lines if files is None else files, arrivals, done, until_year), join_path(table_dir, "due", f"v={version}"))
     if not (found := new.count()):
         return 0
-    delivered = W.ranked_reports(W.parse_weather_lines(lines.join(new, "source_file", "left_semi")), arrivals)
+    delivered = W.ranked_reports(W.parse_weather_lines(lines_of(lines, new)), arrivals)
     stored = versions.read_latest(spark, reports_dir, RANKED_SCHEMA, before=version)
     versions.write_version(W.merge_ranked(stored, delivered), reports_dir, version)
     versions.write_version(done.unionByName(new), files_dir, version)
@@ -148,8 +156,9 @@ def weather_latest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     table_dir = new_run_dir(spark, "weather_latest_reports")
     arrivals = tables.file_arrivals(spark, base_dir).filter("dataset = 'weather'")
+    lines, files = store_by_file(spark, tables.weather_lines(spark, base_dir), join_path(table_dir, "raw"))
     for year in delivery_years(arrivals):
-        merge_weather_deliveries(spark, tables.weather_lines(spark, base_dir), arrivals, table_dir, year)
+        merge_weather_deliveries(spark, lines, arrivals, table_dir, year, files)
     return W.current_reports(versions.read_latest(spark, join_path(table_dir, "reports"), RANKED_SCHEMA))
 
 

@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from raincab.plans import incremental, rain_reports, study_run, trip_reports
+from raincab.operators import analysis
+from raincab.plans import building_blocks, incremental, rain_reports, study_run, trip_reports, weather_reports
 from raincab.sources import tables
-from raincab.sources.stages import is_complete, join_path, new_run_dir
+from raincab.sources.by_file import store_by_file
+from raincab.sources.stages import is_complete, join_path, new_run_dir, write_parquet
 
 
 def _same(a, b, cols, tol=1e-9):
@@ -47,6 +49,42 @@ def test_study_run_resumes_after_a_stop(spark, sf001):
         assert is_complete(spark, join_path(run_dir, name))
 
 
+def test_study_run_takes_as_many_stations_as_asked(spark, sf001):
+    two = study_run.run_study(spark, sf001, run_dir=(run_dir := new_run_dir(spark, "two_stations")), k=2)
+    lookup = building_blocks.lookup(spark, sf001).withColumn("w3", F.lit(None).cast("string"))
+    joined = analysis.zone_rain_join(building_blocks.zone_day_norm(spark, sf001), lookup, building_blocks.weather(spark, sf001))
+    _same(two, analysis.rain_correlation(analysis.first_reported_rain(joined)), ["zone", "n", "r"])
+    with pytest.raises(ValueError, match="other settings"):
+        study_run.run_study(spark, sf001, run_dir=run_dir)
+
+
+def test_study_run_without_trips_resumes(spark, sf001):
+    base = new_run_dir(spark, "no_trips")
+    for name in ("trip_lines", "weather_lines", "zone_shapes", "station_inventory"):
+        rows = tables.read_table(spark, sf001, name)
+        write_parquet(rows.limit(0) if name == "trip_lines" else rows, tables.table_path(base, name))
+    run_dir = new_run_dir(spark, "no_trips_study")
+    with pytest.raises(study_run.StopRun):
+        study_run.run_study(spark, base, run_dir=run_dir, until="lookup")
+    assert study_run.run_study(spark, base, run_dir=run_dir).count() == 0
+    assert study_run.run_study(spark, base, run_dir=run_dir).columns == ["zone", "n", "r"]
+
+
+def test_only_the_folders_of_due_files_are_opened(spark, tmp_path):
+    rows = [(f"f{i}.csv", n, f'"S{i}","N","1","2","3","2018-01-0{n + 1}","1","0.{n}1",,,,') for i in range(3) for n in range(2)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    arrivals = spark.createDataFrame([(f"f{i}.csv", dt.datetime(2017 + i, 5, 1)) for i in range(3)], "source_file string, arrived_at timestamp_ntz")
+    stored, files = store_by_file(spark, lines, str(tmp_path / "raw"))
+    for part in (tmp_path / "raw" / "lines" / "source_file=f1.csv").glob("*.parquet"):
+        part.write_bytes(b"can't be read")  # made up: fails any job that opens this file
+    for year, taken in ((2017, 1), (2017, 0)):
+        assert weather_reports.merge_weather_deliveries(spark, stored, arrivals, str(tmp_path / "out"), year, files) == taken
+    with pytest.raises(Exception, match="f1.csv"):
+        weather_reports.merge_weather_deliveries(spark, stored, arrivals, str(tmp_path / "out"), 2018, files)
+    again, files = store_by_file(spark, lines.union(spark.createDataFrame([("new.csv", 1, "x")], lines.schema)), str(tmp_path / "raw"))
+    assert files.count() == 4 and again.filter("source_file IN ('new.csv', 'f0.csv')").count() == 3
+
+
 def test_incremental_runs_are_idempotent_and_end_equal(spark, sf001):
     lines = tables.trip_lines(spark, sf001)
     arrivals = tables.file_arrivals(spark, sf001)
