@@ -104,6 +104,26 @@ SENTENCES = {
     "spdx": ["SPDX-License-Identifier"],  # ends there: the licences follow a colon
 }
 
+# Identifier -> names by which short notices such as "Licensed under the MIT License" call a licence, in normalised form.
+SHORT_NAMES = {
+    "mit-short": ["mit", "expat"],
+    "apache-2": ["apache 2 0", "apache license 2 0", "apache license version 2 0", "apache v2", "apache v2 0"],
+    "bsd-3-short": ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"],
+    "bsd-2-short": ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
+    "isc-short": ["isc"],
+    "gpl-2": ["gplv2", "gpl v2", "gpl 2 0", "gnu gpl v2", "gnu general public license v2 0", "gnu general public license version 2"],
+    "gpl-3": ["gplv3", "gpl v3", "gpl 3 0", "gnu gpl v3", "gnu general public license v3 0", "gnu general public license version 3"],
+    "lgpl-3": ["lgplv3", "lgpl v3", "gnu lesser general public license v3 0", "gnu lesser general public license version 3"],
+    "agpl-3": ["agplv3", "agpl v3", "gnu affero general public license v3 0", "gnu affero general public license version 3"],
+    "mpl-2": ["mpl 2 0", "mozilla public license 2 0", "mozilla public license version 2 0"],
+    "cc-by": ["cc by 4 0", "creative commons attribution 4 0"],
+    "cc-by-sa": ["cc by sa 4 0", "creative commons attribution sharealike 4 0", "creative commons attribution share alike 4 0"],
+    "cc-by-nc": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0"],
+    "cc-by-nd": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0"],
+    "cc0": ["cc0", "cc0 1 0", "creative commons zero 1 0"],
+    "unlicense": ["unlicense"],
+}
+
 # Ordered rules: licence (SPDX identifier) and the sentence identifiers that must follow each other.
 RULES = [
     ("Apache-2.0", ["apache-2", "apache-copy", "as-is-unless"]),
@@ -115,6 +135,9 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-3-short"]),
+    ("BSD-2-Clause", ["bsd-2-short"]),
+    ("ISC", ["isc-short"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-only", ["gpl-2"]),
@@ -137,16 +160,26 @@ RULES = [
 
 # The holder's name may hold full stops, so it is replaced before sentences are cut.
 HOLDER = r"(?i)\bneither the names? of .{1,300}? nor (?:the )?names? of (?:its|the|any|other|their) contributors"
+# "License: MIT" on a line of its own, before sentences are cut at the colon.
+LABEL = r"(?im)^([^\p{L}\n]*)licen[sc]e:[ \t]+(?=[\p{L}\p{N}])"
+_NAMES = "|".join(sorted((name for names in SHORT_NAMES.values() for name in names), key=len, reverse=True))
+SHORT_NOTICE = (
+    r"^(?:(?:(?:this|the|our|all) (?:\S+ ){1,4}?|text |content |code )(?:is |are ))?(?:made )?"
+    r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
+    rf"({_NAMES})(?: international| universal)?(?: licen[sc]e)?(?: (?:see|additional|as found in|which can be found) .*)?$"
+)
 SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 
 
 def normalised_sentence(sentence: Column) -> Column:
     """Lower case, with every run of other characters than letters and digits as one space.
 
-    The program's name before "is free software" becomes "this program".
+    The program's name before "is free software" becomes "this program", and a
+    short notice keeps the licence's name only.
     """
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, r"^.{1,100}? is free software you can", "this program is free software you can")
+    words = F.regexp_replace(words, r"^.{1,100}? is free software you can", "this program is free software you can")
+    return F.when(F.contains(words, F.lit(" under ")), F.regexp_replace(words, SHORT_NOTICE, "licensed under $1")).otherwise(words)
 
 
 def spdx_licences(text: Column) -> Column:
@@ -167,7 +200,7 @@ def _cut(passages: Column) -> Column:
     """
     end = r"(?<=[.!?])\s+|(?<=:)\s+(?![a-z])"
     holder = "Neither the name of the copyright holder nor the names of its contributors"
-    passages = F.transform(passages, lambda p: F.regexp_replace(p, HOLDER, holder))
+    passages = F.transform(passages, lambda p: F.regexp_replace(F.regexp_replace(p, HOLDER, holder), LABEL, "Licensed under "))
     return F.flatten(F.transform(passages, lambda p: F.transform(F.split(p, end), normalised_sentence)))
 
 
@@ -185,6 +218,7 @@ def wrapped_sentences(text: Column) -> Column:
 def known_sentences(spark: SparkSession) -> DataFrame:
     """(sentence, id): the table of known sentences, normalised."""
     listed = [(s, i) for i, found in SENTENCES.items() for s in found]
+    listed += [(f"licensed under {name}", i) for i, names in SHORT_NAMES.items() for name in names]
     table = spark.createDataFrame(listed, "sentence STRING, id STRING")
     return table.select(normalised_sentence(F.col("sentence")).alias("sentence"), "id").distinct()
 
