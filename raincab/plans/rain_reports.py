@@ -221,13 +221,14 @@ def _study_ctes() -> str:
     from raincab.plans.weather_reports import WEATHER_CTES
 
     return _zone_day_ctes() + "," + GEO_CTES + "," + WEATHER_CTES + """,
+reported AS (
+  SELECT n.zone, w.day, list(w.rain) FILTER (rank = 1) AS first, list(w.rain) FILTER (rank = 2) AS second,
+         list(w.rain) FILTER (rank = 3) AS third
+  FROM nearest n JOIN weather w USING (station) GROUP BY ALL),
 joined AS (
-  SELECT z.day, z.weekday, z.zone, z.rides_norm, z.minutes_norm, c.rain AS r1, d.rain AS r2, e.rain AS r3
-  FROM zone_day_norm z
-  LEFT JOIN lookup l ON z.zone = l.zone
-  LEFT JOIN weather c ON l.w1 = c.station AND z.day = c.day
-  LEFT JOIN weather d ON l.w2 = d.station AND z.day = d.day
-  LEFT JOIN weather e ON l.w3 = e.station AND z.day = e.day),
+  SELECT day, weekday, zone, rides_norm, minutes_norm, r1, r2, unnest(coalesce(third, [NULL])) AS r3 FROM (
+    SELECT * EXCLUDE (second), unnest(coalesce(second, [NULL])) AS r2 FROM (
+      SELECT *, unnest(coalesce(first, [NULL])) AS r1 FROM zone_day_norm LEFT JOIN reported USING (zone, day)))),
 first_rain AS (
   SELECT day, zone, rides_norm, minutes_norm, coalesce(r1, r2, r3) AS rain,
          (CASE WHEN r1 IS NOT NULL THEN 1 WHEN r2 IS NOT NULL THEN 2 ELSE 3 END)::INTEGER AS source_rank

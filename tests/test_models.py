@@ -6,8 +6,10 @@ import datetime as dt
 import decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from raincab.operators import sketches
 from raincab.operators.modeling import bootstrap_correlation, model_features, rain_demand_model
 
 
@@ -84,3 +86,17 @@ def test_zone_level_carries_over_to_held_out_days(spark):
     rows = _zone_days(spark, n_days=500).withColumn("rides_norm", F.col("rides_norm") + F.col("zone") / 5)
     terms = {r.term: r for r in rain_demand_model(rows).collect()}
     assert terms["r2_held_out"].estimate > 0.9
+
+
+@pytest.mark.parametrize("accuracy", [200, 2000])
+def test_approximate_quantiles_stay_within_their_limits(spark, accuracy):
+    rng = np.random.default_rng(accuracy)
+    first = dt.date(2018, 1, 7)  # a Sunday
+    minutes = {0: [5] * 3000 + [900], 1: rng.integers(2, 1440, 40_000).tolist(), 2: [7], 5: rng.geometric(0.02, 20_000).tolist()}
+    rows = [(first + dt.timedelta(day), int(m)) for day, found in minutes.items() for m in found]
+    found = sketches.minutes_quantiles_by_weekday(spark.createDataFrame(rows, "day date, minutes bigint").repartition(20), accuracy).collect()
+    assert {r.weekday: r.trips for r in found} == {day: len(m) for day, m in minutes.items()}
+    for row in found:
+        all_minutes = np.array(minutes[row.weekday])
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert (all_minutes < value).mean() <= q + 0.01 and (all_minutes <= value).mean() >= q - 0.01
