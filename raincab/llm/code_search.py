@@ -75,7 +75,8 @@ def _lookup(queries: DataFrame, index: DataFrame, flips: DataFrame, radius: int,
         own = F.bit_count(_segment(differ, cut))
         first &= F.when(probes["segment"] > i, own > radius).otherwise(own >= radius)
     same = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"])
-    return probes.join(index, same & first).select("query_id", "code", F.bit_count(differ).alias("distance"))
+    # Spark can't foresee how many probes there are, and would send them all to every task.
+    return probes.hint("merge").join(index, same & first).select("query_id", "code", F.bit_count(differ).alias("distance"))
 
 
 def nearest_codes(spark: SparkSession, vectors: DataFrame, asks: Column, k: int = 10) -> DataFrame:
