@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.operators import analysis as A, geo, profiling, scaling, significance
+from raincab.operators import analysis as A, geo, neighbours, outlines, profiling, scaling, significance
 from raincab.plans import building_blocks as B
 from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
@@ -93,6 +93,21 @@ def rain_effect_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     return significance.rain_effect_significance(_first_rain(spark, base_dir))
 
 
+def zone_neighbour_effect(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Each zone's correlation with rain beside that of the zones around it.
+
+    The table of adjoining zones and the citywide likeness with its chance level
+    are stored as ``adjoining`` and ``likeness`` in ``run_dir``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "zone_neighbour_effect")
+    edges = write_parquet(outlines.outline_edges(tables.zone_shapes(spark, base_dir)), join_path(run_dir, "edges"))
+    adjoining = write_parquet(neighbours.adjoining_zones(edges), join_path(run_dir, "adjoining"))
+    effects = neighbours.neighbour_effect(zone_rain_correlation(spark, base_dir), adjoining, edges)
+    effects = write_parquet(effects, join_path(run_dir, "effects"))
+    write_parquet(neighbours.citywide_likeness(effects, adjoining), join_path(run_dir, "likeness"))
+    return effects
+
+
 def zone_rain_duration_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, Pearson r between first-reported rain and scaled minutes."""
     return A.rain_correlation(_first_rain(spark, base_dir), "minutes_norm")
