@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.operators import geo, outlines
+from raincab.operators import geo, outlines, station_shares
 from raincab.plans import building_blocks as B
 from raincab.sources import tables
 from raincab.sources.sinks import read_stage, write_lines, write_stage
@@ -74,6 +74,11 @@ def station_zone_containment(spark: SparkSession, base_dir: str) -> DataFrame:
     return outlines.matched_zones(outlines.containing_zones(B.stations(spark, base_dir), edges), B.lookup(spark, base_dir))
 
 
+def zone_station_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One station for every zone, so that no station serves too many and the total distance is least."""
+    return station_shares.share_stations(B.centres(spark, base_dir), B.stations(spark, base_dir))
+
+
 # The zone and station matching in plain SQL over the raw tables, as an
 # independent statement of the same rules: bounding-box centres from every
 # coordinate pair written in the WKT, then the three nearest located
