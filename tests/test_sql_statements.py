@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from raincab.plans import hourly_reports, rain_reports, station_reports, study_files, study_run, trip_reports, weather_reports
+from raincab.plans import hourly_reports, rain_reports, station_reports, study_checks, study_files, study_run, trip_reports, weather_reports
 
 CASES = [
     (station_reports.zone_centres, station_reports.ZONE_CENTRES_SQL),
@@ -78,6 +78,7 @@ CASES = [
     (hourly_reports.route_minutes_in_rain, hourly_reports.ROUTE_MINUTES_IN_RAIN_SQL),
     (hourly_reports.matched_rain_effect, hourly_reports.MATCHED_RAIN_EFFECT_SQL),
     (hourly_reports.rain_onset_demand, hourly_reports.RAIN_ONSET_DEMAND_SQL),
+    (study_checks.study_robustness, study_checks.STUDY_ROBUSTNESS_SQL),
     (study_files.export_study_files, study_files.EXPORT_STUDY_FILES_SQL),
 ]
 
