@@ -9,7 +9,10 @@ bit changed), longer chains are tested on the joined rows, and what is left is
 compared in full.
 
 Documents with the same fingerprint are one node throughout, however many they
-are, so copies are never paired.
+are, so copies are never paired.  Nor are all fingerprints of a dense cluster: each
+is first compared with two others of its join key only, which puts nearly all of the
+cluster in a few groups.  The full search then leaves out pairs within a group and
+gives one link for each two groups that belong together.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raincab.llm.components import smallest_reachable
@@ -79,28 +82,57 @@ def _masks(max_bits: int) -> list[list[int]]:
     return [[_signed(sum(ring[(i + j) % len(ring)] for j in range(n + 1))) for n in range(len(ring))] for i in range(len(ring))]
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): the pairs a < b of different fingerprints in ``fp`` that differ in ``max_bits`` bits at most."""
+def _keys(max_bits: int) -> list[Column]:
+    """The join keys of a fingerprint: its first two segments from each start on the ring."""
     if max_bits < 1:
         raise ValueError("max_bits must be 1 at least; equal fingerprints need no search")
-    cut, masks = segments(max_bits + 1), _masks(max_bits)
-    fp = F.col("fp")
-    index, probes = [], []
-    for i, chain in enumerate(masks):
-        pair = fp.bitwiseAND(F.lit(chain[min(1, max_bits)]))
+    first_two = [chain[1] for chain in _masks(max_bits)]
+    return [F.struct(F.lit(i).alias("first"), F.col("fp").bitwiseAND(F.lit(mask)).alias("key")) for i, mask in enumerate(first_two)]
+
+
+def links(prints: DataFrame, max_bits: int = MAX_BITS, group: str = "fp") -> DataFrame:
+    """(a, b): the groups a < b of which some fingerprints in ``fp`` differ in ``max_bits`` bits at most.
+
+    Every fingerprint is a group of its own unless the column ``group`` says otherwise.
+    """
+    keys, cut, masks = _keys(max_bits), segments(max_bits + 1), _masks(max_bits)
+    probes = []
+    for i, key in enumerate(keys):
         low, width = cut[(i + 1) % len(cut)]
-        index.append(F.struct(F.lit(i).alias("first"), pair.alias("key")))
         changed = [0, *(1 << (low + j) for j in range(width))]
-        probes += [F.struct(F.lit(i).alias("first"), pair.bitwiseXOR(F.lit(_signed(c))).alias("key")) for c in changed]
-    right = prints.select(fp.alias("b"), F.inline(F.array(*index)))
-    left = prints.select(fp.alias("a"), F.inline(F.array(*probes)))
+        probes += [F.struct(key["first"].alias("first"), key["key"].bitwiseXOR(F.lit(_signed(c))).alias("key")) for c in changed]
+    right = prints.select(F.col("fp").alias("b"), F.col(group).alias("group_b"), F.inline(F.array(*keys)))
+    left = prints.select(F.col("fp").alias("a"), F.col(group).alias("group_a"), F.inline(F.array(*probes)))
     differ = F.col("a").bitwiseXOR(F.col("b"))
     near = F.bit_count(differ) <= max_bits
     for n in range(2, max_bits):
         chains = F.array(*[F.lit(chain[n]) for chain in masks])
         near &= F.bit_count(differ.bitwiseAND(F.get(chains, left["first"]))) <= n
     same = (left["first"] == right["first"]) & (left["key"] == right["key"])
-    return left.join(right, same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    apart = (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
+    found = left.join(right, same & apart & near)
+    return found.select(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")).distinct()
+
+
+def nearby_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): some of the links, two at most for each fingerprint and join key: to the one before it and to the first."""
+    keyed = prints.select("fp", F.inline(F.array(*_keys(max_bits))))
+    in_order = Window.partitionBy("first", "key").orderBy("fp")
+    others = F.array(F.lag("fp").over(in_order), F.first("fp").over(in_order))
+    pairs = keyed.select(F.col("fp").alias("b"), others.alias("others")).select("b", F.explode("others").alias("a"))
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    return pairs.filter((F.col("a") != F.col("b")) & near).select("a", "b").distinct()
+
+
+def linked_groups(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fp, root): each of the different fingerprints in ``fp`` with the name of all that it is linked to over any number of links."""
+    folder = new_run_dir(spark, "simhash-groups")
+    nearby = write_parquet(nearby_links(prints, max_bits), join_path(folder, "nearby"))
+    grouped = prints.select("fp").join(smallest_reachable(spark, nearby).withColumnRenamed("node", "fp"), "fp", "left")
+    grouped = write_parquet(grouped.select("fp", F.coalesce("root", "fp").alias("group")), join_path(folder, "groups"))
+    between = write_parquet(links(grouped, max_bits, "group"), join_path(folder, "between"))
+    roots = smallest_reachable(spark, between).withColumnRenamed("node", "group")
+    return grouped.join(roots, "group", "left").select("fp", F.coalesce("root", "group").alias("root"))
 
 
 def near_duplicates(
@@ -116,9 +148,7 @@ def near_duplicates(
     folder = new_run_dir(spark, "simhash")
     prints = write_parquet(with_fingerprints(docs, words_each), join_path(folder, "prints"))
     nodes = write_parquet(prints.groupBy("fp").agg(F.min("doc_id").alias("smallest")), join_path(folder, "nodes"))
-    found = write_parquet(links(nodes.select("fp"), max_bits), join_path(folder, "links"))
-    roots = smallest_reachable(spark, found).withColumnRenamed("node", "fp")
-    rooted = nodes.join(roots, "fp", "left").select("fp", "smallest", F.coalesce("root", "fp").alias("root"))
+    rooted = nodes.join(linked_groups(spark, nodes, max_bits), "fp")
     named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
 

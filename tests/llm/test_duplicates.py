@@ -100,6 +100,29 @@ def test_fingerprints_within_the_distance_are_linked_whatever_bits_differ(spark)
         assert {frozenset(p) for p in found} == want
 
 
+def _signed(x):
+    return x - (1 << 64) if x >> 63 else x
+
+
+def test_a_dense_cluster_needs_few_links(spark):
+    centre, far = 0x9E3779B97F4A7C15, 0x0123456789ABCDEF
+    flips = [1 << i | 1 << j for i in range(40) for j in range(i)]
+    chain = [far ^ ((1 << 3 * i) - 1) for i in range(20)]  # each is linked to the next ones only
+    prints = {x: x for x in [centre, *(centre ^ f for f in flips), *chain]}
+    table = spark.createDataFrame([(_signed(x),) for x in prints], "fp bigint")
+    nearby = simhash.nearby_links(table)
+    assert len(flips) < nearby.count() < 10 * len(prints)
+    roots = components.smallest_reachable(spark, nearby)
+    grouped = table.join(roots, table.fp == roots.node, "left").selectExpr("fp", "coalesce(root, fp) AS part")
+    assert simhash.links(grouped, group="part").count() < len(chain)
+    found, want = defaultdict(set), defaultdict(set)
+    for row in simhash.linked_groups(spark, table).collect():
+        found[row.root].add(row.fp)
+    for x, start in _components(prints, 4).items():
+        want[start].add(_signed(x))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, want.values())) and len(want) == 2
+
+
 def test_near_duplicates_of_documents(spark):
     rng = np.random.default_rng(4)
     words = np.array([f"w{i}" for i in range(500)])
