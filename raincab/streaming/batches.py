@@ -8,16 +8,15 @@ rewrites the same folders with the same rows.  Nothing is counted twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from raincab.sources.stages import join_path, path_exists
+from raincab.sources import versions
+from raincab.sources.stages import join_path, write_parquet
 
 LANDING_SCHEMA = "source_file string, line_no bigint, line string"
 LINE_KEY = ["source_file", "line_no"]
+FILES_SCHEMA = "source_file string, batch bigint, is_new boolean"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,46 +37,46 @@ def batch_folder(root: str, batch_id: int) -> str:
     return join_path(root, f"batch={batch_id:08d}")
 
 
-def batch_files(batch: DataFrame) -> list[str]:
-    """Names of the raw files in a micro-batch (at most the files taken per trigger)."""
-    return [r[0] for r in batch.select("source_file").distinct().collect()]
-
-
-def _file_folder(root: str, source_file: str) -> str:
-    """Folder of one raw file's lines in the ledger; named by a digest, which is safe in any path."""
-    return join_path(root, f"file={hashlib.md5(source_file.encode()).hexdigest()}")
+def batch_files(batch: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
+    """Record which raw files a micro-batch brought; returns them as (source_file, batch, is_new).
 
-
-def _read_ledger(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
-    """Rows of those of the given ledger folders that exist; no others are listed."""
-    found = [f for f in folders if path_exists(spark, f)]
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*found).select(*schema.names)
+    ``is_new`` is false for files that an earlier batch brought too.  The record has
+    one row per file and batch, so it stays small however many lines the files have.
+    """
+    root = join_path(ledger_root, "files")
+    before = versions.read_latest(batch.sparkSession, root, FILES_SCHEMA, before=batch_id)
+    known = before.select("source_file", F.lit(False).alias("is_new")).distinct()
+    own = batch.select("source_file").distinct().join(known, "source_file", "left").select(
+        "source_file", F.lit(batch_id).cast("bigint").alias("batch"), F.coalesce("is_new", F.lit(True)).alias("is_new")
+    )
+    files = versions.write_version(before.unionByName(own).coalesce(1), root, batch_id)
+    return files.filter(F.col("batch") == batch_id)
 
 
-def fresh_lines(batch: DataFrame, ledger_root: str, batch_id: int, files: list[str]) -> DataFrame:
+def fresh_lines(batch: DataFrame, files: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
     """Lines of the batch that no earlier batch recorded in the ledger.
 
-    Only the folders of the batch's own files are opened, however many files
-    came before.
+    ``files`` are the batch's files from ``batch_files``.  Only the earlier batches
+    that brought some of them too are opened; mostly there are none.
     """
-    keys = StructType([*batch.select(*LINE_KEY).schema.fields, StructField("batch", IntegerType())])
-    seen = _read_ledger(batch.sparkSession, ledger_root, [_file_folder(ledger_root, f) for f in files], keys)
-    seen = seen.filter(F.col("batch") < batch_id).select(*LINE_KEY).distinct()
-    return batch.select("source_file", "line_no", "line").join(seen, LINE_KEY, "left_anti")
-
-
-def record_lines(lines: DataFrame, ledger_root: str, batch_id: int, files: list[str]) -> DataFrame:
-    """Record a batch's lines in the ledger, by file and batch; returns them read back.
-
-    A batch that is repeated replaces its own folders only.
+    spark = batch.sparkSession
+    lines = batch.select("source_file", "line_no", "line")
+    again = files.filter(~F.col("is_new")).select("source_file")
+    before = versions.read_latest(spark, join_path(ledger_root, "files"), FILES_SCHEMA, before=batch_id)
+    opened = before.join(again, "source_file", "left_semi").select("batch").distinct().collect()
+    if not opened:
+        return lines
+    folders = [batch_folder(join_path(ledger_root, "lines"), r.batch) for r in opened]
+    seen = spark.read.schema(batch.select(*LINE_KEY).schema).parquet(*folders)
+    return lines.join(seen.join(again, "source_file", "left_semi"), LINE_KEY, "left_anti")
+
+
+def record_lines(lines: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
+    """Record a batch's lines in the ledger; returns them read back.
+
+    A batch that is repeated replaces its own folder only.
     """
-    keyed = lines.withColumns({"file": F.md5("source_file"), "batch": F.lit(batch_id)})
-    writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file", "batch").parquet(ledger_root)
-    own = [join_path(_file_folder(ledger_root, f), f"batch={batch_id}") for f in files]
-    return _read_ledger(lines.sparkSession, ledger_root, own, lines.schema)
+    return write_parquet(lines, batch_folder(join_path(ledger_root, "lines"), batch_id))
 
 
 def add_totals(current: DataFrame, delta: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:

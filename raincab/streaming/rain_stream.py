@@ -28,24 +28,16 @@ def daily_rain_batch(out_dir: str, used_stations: DataFrame):
     """The ``foreachBatch`` commit of the daily rain stream."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            files = batch_files(batch)
-            ledger = join_path(out_dir, "lines")
-            fresh = fresh_lines(batch, ledger, batch_id, files)
-            stored = record_lines(fresh.select("source_file", "line_no").distinct(), ledger, batch_id, files)
-            # Only lines recorded by this batch count, read back through the ledger.
-            new_lines = batch.select("source_file", "line_no", "line").join(stored, ["source_file", "line_no"], "left_semi")
-            weather = W.clean_weather(W.keep_used_station_lines(new_lines, used_stations))
-            delta = weather.groupBy("day").agg(
-                F.sum("rain").cast("decimal(18,2)").alias("rain_total"), F.count(F.lit(1)).cast("bigint").alias("n")
-            )
-            root = join_path(out_dir, "daily_rain")
-            current = versions.read_latest(spark, root, RAIN_STATE_SCHEMA, before=batch_id)
-            versions.write_version(add_totals(current, delta, ["day"], RAIN_MEASURES), root, batch_id)
-        finally:
-            batch.unpersist()
+        ledger = join_path(out_dir, "ledger")
+        new_lines = fresh_lines(batch, batch_files(batch, ledger, batch_id), ledger, batch_id)
+        record_lines(new_lines.select("source_file", "line_no").distinct(), ledger, batch_id)
+        weather = W.clean_weather(W.keep_used_station_lines(new_lines, used_stations))
+        delta = weather.groupBy("day").agg(
+            F.sum("rain").cast("decimal(18,2)").alias("rain_total"), F.count(F.lit(1)).cast("bigint").alias("n")
+        )
+        root = join_path(out_dir, "daily_rain")
+        current = versions.read_latest(batch.sparkSession, root, RAIN_STATE_SCHEMA, before=batch_id)
+        versions.write_version(add_totals(current, delta, ["day"], RAIN_MEASURES), root, batch_id)
 
     return commit
 

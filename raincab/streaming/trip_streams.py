@@ -1,6 +1,6 @@
 """Streaming trip roll-ups: zone-day totals and watermarked citywide days.
 
-Raw trip files arrive one by one in a landing folder.  Each micro-batch is
+Raw trip files arrive in a landing folder.  Each micro-batch is
 cleaned with exactly the batch job's rules (``raincab.operators.trips``),
 checked against a ledger of lines already counted, and merged into a
 versioned totals table.  The zone-day table is small (one row per zone and
@@ -10,7 +10,7 @@ per-trip work is only ever done on the batch's new lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,35 +37,30 @@ ZONE_DAY_MEASURES = {
 CITY_LATE_SCHEMA = "day date, rides bigint, minutes bigint, late_rides bigint"
 CLOSED_SCHEMA = "day date, rides bigint, minutes bigint, batch bigint, source_file string, closed_at timestamp_ntz"
 CITY_LATE_MEASURES = {"rides": "bigint", "minutes": "bigint", "late_rides": "bigint"}
-CLOCK_SCHEMA = "clock timestamp_ntz"
+CLOCK_SCHEMA = "clock timestamp_ntz, deliveries bigint"
 
 # A pickup day closes this many days after it starts: 90 days after it ends.
 CLOSE_AFTER_DAYS = 91
 
 
-def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, files: list[str], **limits) -> DataFrame:
-    """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags."""
-    ledger = join_path(out_dir, "lines")
-    fresh = fresh_lines(batch, ledger, batch_id, files)
-    tagged = record_lines(tagged_trip_lines(fresh, **limits), ledger, batch_id, files)
+def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, **limits) -> tuple[DataFrame, DataFrame]:
+    """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags and the files."""
+    ledger = join_path(out_dir, "ledger")
+    files = batch_files(batch, ledger, batch_id)
+    tagged = record_lines(tagged_trip_lines(fresh_lines(batch, files, ledger, batch_id), **limits), ledger, batch_id)
     rejected_lines(tagged).write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "trip_rejects"), batch_id))
-    return tagged
+    return tagged, files
 
 
 def zone_day_batch(out_dir: str, **limits):
     """The ``foreachBatch`` commit of the zone-day stream."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            tagged = _classify_batch(batch, batch_id, out_dir, batch_files(batch), **limits)
-            delta = T.zone_day_totals(kept_trips(tagged))
-            root = join_path(out_dir, "zone_day")
-            current = versions.read_latest(spark, root, ZONE_DAY_SCHEMA, before=batch_id)
-            versions.write_version(add_totals(current, delta, ["day", "zone"], ZONE_DAY_MEASURES), root, batch_id)
-        finally:
-            batch.unpersist()
+        tagged, _ = _classify_batch(batch, batch_id, out_dir, **limits)
+        delta = T.zone_day_totals(kept_trips(tagged))
+        root = join_path(out_dir, "zone_day")
+        current = versions.read_latest(batch.sparkSession, root, ZONE_DAY_SCHEMA, before=batch_id)
+        versions.write_version(add_totals(current, delta, ["day", "zone"], ZONE_DAY_MEASURES), root, batch_id)
 
     return commit
 
@@ -102,49 +97,48 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
     record is late.  The stream's clock is the latest delivery seen.  Days
     whose closing time the clock has passed are appended once to
     ``closed_days``; trips for them that come later only raise
-    ``late_rides``.
+    ``late_rides``.  A batch may hold any number of deliveries: each day is
+    closed by the very delivery that passes its closing time.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            files = batch_files(batch)
-            tagged = _classify_batch(batch, batch_id, out_dir, files, **limits)
-            delivered = arrivals.filter(F.col("source_file").isin(files)).select(
-                "source_file", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
-            )
-            trips = kept_trips(tagged).select("source_file", "day", "minutes").join(
-                F.broadcast(delivered), "source_file", "left"
-            )
-            closes = F.date_add(F.col("day"), close_after_days).cast("timestamp_ntz")
-            on_time = F.coalesce(F.col("arrived_at") < closes, F.lit(False))
-            delta = trips.groupBy("day").agg(
-                F.count_if(on_time).cast("bigint").alias("rides"),
-                F.sum(F.when(on_time, F.col("minutes")).otherwise(F.lit(0))).cast("bigint").alias("minutes"),
-                F.count_if(~on_time).cast("bigint").alias("late_rides"),
-            )
-            state_root = join_path(out_dir, "city_day")
-            clock_root = join_path(out_dir, "clock")
-            current = versions.read_latest(spark, state_root, CITY_LATE_SCHEMA, before=batch_id)
-            state = versions.write_version(
-                add_totals(current, delta, ["day"], CITY_LATE_MEASURES), state_root, batch_id
-            )
-            before = versions.read_latest(spark, clock_root, CLOCK_SCHEMA, before=batch_id)
-            clock = before.unionByName(delivered.select(F.col("arrived_at").alias("clock"))).agg(F.max("clock").alias("clock"))
-            versions.write_version(clock, clock_root, batch_id)
-            # Days that the clock passes in this batch, each closed by the first delivery at or after its closing time.
-            passed = state.filter("rides > 0").select("day", "rides", "minutes", closes.alias("closes"))
-            passed = passed.join(F.broadcast(before), F.col("clock") >= F.col("closes"), "left_anti")
-            closed = passed.join(F.broadcast(delivered), F.col("arrived_at") >= F.col("closes"))
-            closed = closed.groupBy("day", "rides", "minutes").agg(F.min(F.struct("arrived_at", "source_file")).alias("by"))
-            closed = closed.select(
-                "day", "rides", "minutes", F.lit(batch_id + 1).cast("bigint").alias("batch"),
-                "by.source_file", F.col("by.arrived_at").alias("closed_at"),
-            )
-            closed.write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "closed_days"), batch_id))
-        finally:
-            batch.unpersist()
+        tagged, files = _classify_batch(batch, batch_id, out_dir, **limits)
+        delivered = files.join(arrivals, "source_file").select(
+            "source_file", "is_new", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
+        )
+        trips = kept_trips(tagged).select("source_file", "day", "minutes").join(
+            F.broadcast(delivered), "source_file", "left"
+        )
+        closes = F.date_add(F.col("day"), close_after_days).cast("timestamp_ntz")
+        on_time = F.coalesce(F.col("arrived_at") < closes, F.lit(False))
+        delta = trips.groupBy("day").agg(
+            F.count_if(on_time).cast("bigint").alias("rides"),
+            F.sum(F.when(on_time, F.col("minutes")).otherwise(F.lit(0))).cast("bigint").alias("minutes"),
+            F.count_if(~on_time).cast("bigint").alias("late_rides"),
+        )
+        state_root = join_path(out_dir, "city_day")
+        clock_root = join_path(out_dir, "clock")
+        current = versions.read_latest(spark, state_root, CITY_LATE_SCHEMA, before=batch_id)
+        state = versions.write_version(add_totals(current, delta, ["day"], CITY_LATE_MEASURES), state_root, batch_id)
+        before = versions.read_latest(spark, clock_root, CLOCK_SCHEMA, before=batch_id)
+        new = delivered.filter("is_new").select("source_file", "arrived_at")
+        ticks = before.unionByName(new.select(F.col("arrived_at").alias("clock"), F.lit(1).cast("bigint").alias("deliveries")))
+        clock = ticks.agg(F.max("clock").alias("clock"), F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("deliveries"))
+        versions.write_version(clock, clock_root, batch_id)
+        # Days that the clock passes in this batch, each closed by the first delivery at or after its closing time.
+        passed = state.filter("rides > 0").select("day", "rides", "minutes", closes.alias("closes"))
+        passed = passed.join(F.broadcast(before), F.col("clock") >= F.col("closes"), "left_anti")
+        in_order = Window.partitionBy(F.lit(1)).orderBy("arrived_at", "source_file")
+        earlier = before.agg(F.coalesce(F.max("deliveries"), F.lit(0)).alias("earlier"))
+        numbered = new.withColumn("number", F.row_number().over(in_order)).crossJoin(F.broadcast(earlier))
+        closed = passed.join(F.broadcast(numbered), F.col("arrived_at") >= F.col("closes"))
+        first = F.min(F.struct("arrived_at", "source_file", (F.col("earlier") + F.col("number")).alias("delivery")))
+        closed = closed.groupBy("day", "rides", "minutes").agg(first.alias("by")).select(
+            "day", "rides", "minutes", F.col("by.delivery").cast("bigint").alias("batch"),
+            "by.source_file", F.col("by.arrived_at").alias("closed_at"),
+        )
+        closed.write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "closed_days"), batch_id))
 
     return commit
 
@@ -176,8 +170,8 @@ def current_city_day_late(spark: SparkSession, out_dir: str) -> DataFrame:
 def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every day with an on-time trip, as emitted on closing.
 
-    ``batch`` (from 1), ``source_file`` and ``closed_at`` name the batch and
-    the delivery that closed it.
+    ``batch``, ``source_file`` and ``closed_at`` name the delivery that closed
+    it: its number in order of arrival (from 1), its file and its time.
     """
     root = join_path(out_dir, "closed_days")
     if not path_exists(spark, root):
