@@ -1,15 +1,15 @@
 """Streaming alerts on weather stations that stop reporting rain.
 
-Every micro-batch is one delivered file and has its time of arrival.  The state has
-one row per station: the latest day it reported, and the open alert if it is silent.
-It is stored as a version per batch, next to the alerts that the batch ended, so a
-batch that is repeated after a stop replaces its own work: no alert is lost or raised
-twice.
+Report files are delivered one after the other, each with its time of arrival; a
+micro-batch may hold any number of them.  The state has one row per station: the latest
+day it reported, and the open alert if it is silent.  It is stored as a version per
+batch, next to the alerts that the batch ended, so a batch that is repeated after a stop
+replaces its own work: no alert is lost or raised twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,46 +22,66 @@ STATE_SCHEMA = "station string, latest date, last_day date, raised_at timestamp_
 ALERT_COLUMNS = ["station", "last_day", "raised_at", "ended_at"]
 
 
-def next_state(state: DataFrame, reports: DataFrame, moment: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
-    """The state after a delivery, with ``ended`` for alerts that it ends.
+def silence_changes(state: DataFrame, reports: DataFrame, delivered: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """The stations' alerts after a batch of deliveries, and those that ended in it.
 
-    ``reports`` has station and day, ``moment`` one row with ``arrived_at``.  A station
-    is silent from midnight ``silent_days`` after its latest day.  ``last_day`` and
-    ``raised_at`` describe its alert and are NULL without one.
+    ``reports`` has source_file, station and day, ``delivered`` the batch's files with
+    ``arrived_at``.  A station is silent from midnight ``silent_days`` after its latest
+    day.  That can change only with a delivery that has reports of it, or with the first
+    delivery at or after such a midnight, so a station is looked at only then.  Rows
+    with ``ended_at`` are ended alerts; each station has one row without, its new state,
+    in which ``last_day`` and ``raised_at`` are NULL if it isn't silent.
     """
-    seen = reports.groupBy("station").agg(F.max("day").alias("new"))
-    both = state.join(seen, "station", "full").withColumn("latest", F.greatest("latest", "new")).join(F.broadcast(moment))
-    silent = F.col("arrived_at") >= F.date_add("latest", silent_days).cast("timestamp_ntz")
-    is_open = F.col("raised_at").isNotNull()
-    return both.select(
-        "station",
-        "latest",
-        F.when(is_open, F.col("last_day")).when(silent, F.col("latest")).alias("last_day"),
-        F.when(is_open, F.col("raised_at")).when(silent, F.col("arrived_at")).alias("raised_at"),
-        F.when(is_open & ~silent, F.col("arrived_at")).alias("ended_at"),
+    files = delivered.select("source_file", F.struct("arrived_at", "source_file").alias("delivery"))
+    days = reports.join(F.broadcast(files), "source_file", "left").groupBy("station", "delivery").agg(F.max("day").alias("day"))
+    # What was known before the batch has no delivery and comes first; so do reports in files without a time of arrival.
+    days = days.select("station", "delivery", "day", F.lit(None).cast("date").alias("open_day"), F.lit(None).cast("timestamp_ntz").alias("open_at"))
+    days = days.unionByName(
+        state.select("station", F.lit(None).cast(days.schema["delivery"].dataType).alias("delivery"), F.col("latest").alias("day"),
+                     F.col("last_day").alias("open_day"), F.col("raised_at").alias("open_at"))
     )
+    midnight = F.date_add("day", silent_days).cast("timestamp_ntz")
+    passing = days.select("day").distinct().join(F.broadcast(files), F.col("delivery.arrived_at") >= midnight)
+    passing = passing.groupBy("day").agg(F.min("delivery").alias("delivery"))
+    checks = days.select("station", "day").distinct().join(F.broadcast(passing), "day").select("station", "delivery")
+    looks = days.unionByName(checks, allowMissingColumns=True).groupBy("station", "delivery").agg(
+        *[F.max(c).alias(c) for c in ("day", "open_day", "open_at")]
+    )
+    in_order = Window.partitionBy("station").orderBy(F.col("delivery").asc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at = F.col("delivery.arrived_at")
+    looks = looks.withColumn("latest", F.max("day").over(so_far)).withColumn(
+        "silent", F.when(F.col("delivery").isNull(), F.col("open_at").isNotNull())
+        .otherwise(F.coalesce(at >= F.date_add("latest", silent_days).cast("timestamp_ntz"), F.lit(False)))
+    )
+    looks = looks.withColumn("was_silent", F.lag("silent", 1, False).over(in_order))
+    raised = F.when(F.col("silent") & ~F.col("was_silent"), F.struct(
+        F.coalesce("open_day", "latest").alias("last_day"), F.coalesce("open_at", at).alias("raised_at")))
+    looks = looks.withColumn("alert", F.last(raised, ignorenulls=True).over(so_far)).withColumn(
+        "is_last", F.lead(F.lit(False), 1, True).over(in_order)
+    )
+    ended = looks.filter(F.col("was_silent") & ~F.col("silent")).select("station", "latest", "alert.*", at.alias("ended_at"))
+    now = looks.filter("is_last").withColumn("alert", F.when(F.col("silent"), F.col("alert")))
+    return ended.unionByName(now.select("station", "latest", "alert.*", F.lit(None).cast("timestamp_ntz").alias("ended_at")))
 
 
 def silence_batch(arrivals: DataFrame, out_dir: str):
     """The ``foreachBatch`` commit of the alert stream."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         names = batch.select("source_file").distinct()
-        moment = arrivals.join(names, "source_file", "left_semi").agg(F.max(F.col("arrived_at").cast("timestamp_ntz")).alias("arrived_at"))
+        delivered = arrivals.join(names, "source_file", "left_semi").select("source_file", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"))
         reports = W.parse_weather_lines(batch).filter("rain IS NOT NULL")
         root = join_path(out_dir, "state")
-        state = versions.read_latest(spark, root, STATE_SCHEMA, before=batch_id)
-        after = versions.write_version(next_state(state, reports, moment), join_path(out_dir, "changes"), batch_id)
-        goes_on = F.col("ended_at").isNull()
-        kept = [F.when(goes_on, F.col(c)).alias(c) for c in ("last_day", "raised_at")]
-        versions.write_version(after.select("station", "latest", *kept), root, batch_id)
+        state = versions.read_latest(batch.sparkSession, root, STATE_SCHEMA, before=batch_id)
+        after = versions.write_version(silence_changes(state, reports, delivered), join_path(out_dir, "changes"), batch_id)
+        versions.write_version(after.filter("ended_at IS NULL").drop("ended_at"), root, batch_id)
 
     return commit
 
 
 def start_silence_stream(lines: DataFrame, arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Watch all report lines delivered so far, one file a batch, in order of arrival."""
+    """Watch all report lines delivered so far; batches hold whole files and come in order of arrival."""
     writer = lines.writeStream.foreachBatch(silence_batch(arrivals, out_dir)).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(availableNow=True).start()
 
