@@ -9,6 +9,9 @@ already.  A cell's share of its words is the probability with which its document
 are kept, drawn by a hash of their ids: in expectation the kept words have the
 target mixture.
 
+Documents of scarce cells may also be taken several times (``most_copies``).  Then
+scarce text needn't hold back the rest, and the default targets lift rare values fully.
+
 Values that a target names but no document has can't be met.  Every result carries
 the target and the reached share of its source, language and topic, and
 ``reached_shares`` lists them all.
@@ -23,7 +26,7 @@ from raincab.sources.stages import join_path, new_run_dir, write_parquet
 
 MARGINALS = ("source", "lang", "topic")
 EVENNESS = 0.8
-MOST_LIFT = 1.05  # no value's default target is above its present share by more than this factor
+MOST_LIFT = 1.05  # without copies, no value's default target is above its present share by more than this factor
 TOLERANCE = 1e-5
 MOST_SWEEPS = 100
 
@@ -47,11 +50,11 @@ def _cell_columns(docs: DataFrame) -> list[Column]:
     return [F.coalesce(c.cast("string"), F.lit("")).alias(f"_{m}") for m, c in known.items()]
 
 
-def default_targets(cells: DataFrame, marginal: str, evenness: float = EVENNESS) -> DataFrame:
+def default_targets(cells: DataFrame, marginal: str, evenness: float = EVENNESS, most_lift: float = MOST_LIFT) -> DataFrame:
     """(value, share): the present word shares of a marginal, with the frequent values cut back a little.
 
     Shares are raised to ``evenness``, which lifts the rare values, but none by
-    more than ``MOST_LIFT``: a value with few words can't hold back all others.  The
+    more than ``most_lift``: a value with few words can't hold back all others.  The
     frequent values give up only what the rare ones gain.
     """
     sums = cells.groupBy(F.col(f"_{marginal}").alias("value")).agg(F.sum("words").cast("double").alias("w"))
@@ -59,16 +62,17 @@ def default_targets(cells: DataFrame, marginal: str, evenness: float = EVENNESS)
     has = F.col("w") / F.sum("w").over(everything)
     even = F.pow("w", F.lit(evenness)) / F.sum(F.pow("w", F.lit(evenness))).over(everything)
     shares = sums.select("value", has.alias("has"), (even - has).alias("wish"))
-    gain = F.when(F.col("wish") > 0, F.least("wish", F.col("has") * (MOST_LIFT - 1))).otherwise(0.0)
+    gain = F.when(F.col("wish") > 0, F.least("wish", F.col("has") * (most_lift - 1))).otherwise(0.0)
     cut = F.greatest(-F.col("wish"), F.lit(0.0))
     paid = F.coalesce(F.try_divide(F.sum(gain).over(everything), F.sum(cut).over(everything)), F.lit(0.0))
     return shares.select("value", (F.col("has") + gain - cut * paid).alias("share"))
 
 
-def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame], kept_words: float = 1.0) -> DataFrame:
+def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame], kept_words: float = 1.0, most_copies: int = 1) -> DataFrame:
     """Add ``weight`` to the cells: the words to keep of each, fitted to the target shares of every marginal.
 
-    ``kept_words`` is the largest share of all words to keep.  Values without a
+    ``kept_words`` is the largest share of all words to keep, and no cell gives more than
+    ``most_copies`` times its words.  Values without a
     target keep no weight.  Each sweep over the marginals is stored; they end when
     no weight changes any more.
     """
@@ -91,8 +95,8 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame], k
         fitted = fitted.drop("before")
     scarcest = fitted.filter("weight > 0").agg(F.min(F.col("words") / F.col("weight"))).first()[0] or 0.0
     total_weight = F.sum("weight").over(Window.partitionBy(F.lit(1)))
-    kept = F.least(F.lit(scarcest), F.lit(kept_words) * F.col("total") / total_weight)
-    weight = F.when(F.col("weight") > 0, F.least(F.col("weight") * kept, "words")).otherwise(0.0)
+    kept = F.least(F.lit(scarcest * most_copies), F.lit(kept_words) * F.col("total") / total_weight)
+    weight = F.when(F.col("weight") > 0, F.least(F.col("weight") * kept, F.col("words") * most_copies)).otherwise(0.0)
     return fitted.select(*[f"_{m}" for m in MARGINALS], "words", weight.alias("weight"))
 
 
@@ -109,15 +113,16 @@ def reached_shares(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame
 
 
 def sampling_rates(
-    spark: SparkSession, docs: DataFrame, targets: dict[str, DataFrame] | None = None
+    spark: SparkSession, docs: DataFrame, targets: dict[str, DataFrame] | None = None, most_copies: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Per cell the probability ``_rate`` with which its documents are kept, and the target and reached shares."""
+    """Per cell how often its documents are taken on average (``_rate``), and the target and reached shares."""
     folder = new_run_dir(spark, "mixing")
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     cells = docs.select(*_cell_columns(docs), (words + 1).alias("words")).groupBy(*[f"_{m}" for m in MARGINALS])
     cells = write_parquet(cells.agg(F.sum("words").alias("words")), join_path(folder, "cells"))
-    targets = {m: default_targets(cells, m) for m in MARGINALS} | (targets or {})
-    raked = rake(spark, cells, targets).withColumn("_rate", F.col("weight") / F.col("words"))
+    lift = max(MOST_LIFT, most_copies)
+    targets = {m: default_targets(cells, m, most_lift=lift) for m in MARGINALS} | (targets or {})
+    raked = rake(spark, cells, targets, most_copies=most_copies).withColumn("_rate", F.col("weight") / F.col("words"))
     raked = write_parquet(raked, join_path(folder, "rates"))
     shares = write_parquet(reached_shares(raked, targets), join_path(folder, "shares"))
     return raked.drop("words", "weight"), shares
@@ -129,28 +134,32 @@ def _drawn(doc_id: Column, seed: int) -> Column:
 
 
 def mixture(
-    spark: SparkSession, docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 5
+    spark: SparkSession, docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 5, most_copies: int = 1
 ) -> DataFrame:
-    """One row per document: doc_id, source, lang, topic, probability, kept, and the target and reached share of each.
+    """One row per document: doc_id, source, lang, topic, probability, kept, copies, and the target and reached share of each.
 
     ``targets`` gives (value, share) tables by marginal; those left out are
     the present shares made a little more even.  Missing sources, languages and
     topics are values of their own.  Every document counts one word besides those of
     its text, so empty texts can be drawn too.  Rows with equal ids are kept or
-    dropped together, and an empty table gives an empty result.
+    dropped together, and an empty table gives an empty result.  ``copies`` says how
+    often a document is taken, ``most_copies`` times at most.
     """
-    rates, shares = sampling_rates(spark, docs, targets)
+    rates, shares = sampling_rates(spark, docs, targets, most_copies)
     for m in MARGINALS:
         own = shares.filter(F.col("marginal") == m)
         own = own.select(F.col("value").alias(f"_{m}"), F.col("target").alias(f"{m}_target"), F.col("reached").alias(f"{m}_reached"))
         rates = rates.join(own, f"_{m}")
     keys = [f"_{m}" for m in MARGINALS]
     rows = docs.select("doc_id", *_cell_columns(docs)).join(rates, keys)
+    whole = F.floor("_rate")
+    copies = (whole + (_drawn(F.col("doc_id"), seed) < F.col("_rate") - whole).cast("int")).cast("int")
     return rows.select(
         "doc_id",
         *[F.col(k).alias(m) for k, m in zip(keys, MARGINALS)],
-        F.col("_rate").alias("probability"),
-        (_drawn(F.col("doc_id"), seed) < F.col("_rate")).alias("kept"),
+        F.least("_rate", F.lit(1.0)).alias("probability"),
+        (copies > 0).alias("kept"),
+        copies.alias("copies"),
         *[f"{m}_{side}" for m in MARGINALS for side in ("target", "reached")],
     )
 

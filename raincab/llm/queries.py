@@ -36,8 +36,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sampling probability of every document, and whether it is drawn."""
-    return mixing.mixture(spark, read_table(spark, base_dir, "documents"))
+    """How often every document is taken for the mixture: never, once, or up to four times where text is scarce."""
+    return mixing.mixture(spark, read_table(spark, base_dir, "documents"), most_copies=4)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

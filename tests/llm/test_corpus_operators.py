@@ -128,6 +128,16 @@ def test_all_marginals_reach_their_targets(spark):
         assert stated[f"{m}_reached"].to_numpy() == pytest.approx(share.to_numpy(), rel=1e-6)
 
 
+def test_copies_let_rare_values_gain_without_dropping_the_rest(spark):
+    docs = _docs(spark, [(i, "word " * 99, "a" if i % 50 else "b", "en") for i in range(5000)])
+    found = mixing.mixture(spark, docs, most_copies=4).groupBy("source").agg(F.sum("copies").alias("n"), F.first("source_target").alias("target"), F.max("copies").alias("most")).collect()
+    n = {r.source: r.n for r in found}
+    assert sum(n.values()) == pytest.approx(5000, rel=0.02) and max(r.most for r in found) <= 4
+    even = 0.02**0.8 / (0.02**0.8 + 0.98**0.8)
+    assert {r.source: r.target for r in found} == pytest.approx({"a": 1 - even, "b": even})
+    assert n["b"] / sum(n.values()) == pytest.approx(even, rel=0.1)
+
+
 def test_targets_without_supply_are_reported(spark):
     docs = _docs(spark, [(i, "word " * 9, "a", "en") for i in range(50)])
     target = spark.createDataFrame([("a", 0.9), ("b", 0.1)], "value string, share double")
