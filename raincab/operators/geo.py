@@ -25,6 +25,7 @@ from raincab.functions.geo import (
     vertex_lats,
     vertex_lons,
 )
+from raincab.functions.text import evaluate_once
 from raincab.sources.stages import stage_root
 
 # Average number of stations per grid cell the search aims for.
@@ -37,14 +38,16 @@ def zone_centres(shapes: DataFrame) -> DataFrame:
     """Midpoint of each shape record's bounding box over all its coordinates.
 
     One row per record: zone (the record id), location_id, lat, lon.  An
-    empty or NULL geometry gives NULL lat and lon.  Runs row by row, no shuffle.
+    empty or NULL geometry gives NULL lat and lon.  Runs row by row, no shuffle,
+    and reads each outline's text once.
     """
     wkt = F.col("geometry_wkt")
-    return shapes.select(
+    vertices = evaluate_once(shapes, _lats=vertex_lats(wkt), _lons=vertex_lons(wkt))
+    return vertices.select(
         F.col("object_id").cast("int").alias("zone"),
         F.col("location_id").cast("int").alias("location_id"),
-        box_midpoint(vertex_lats(wkt)).alias("lat"),
-        box_midpoint(vertex_lons(wkt)).alias("lon"),
+        box_midpoint(F.col("_lats")).alias("lat"),
+        box_midpoint(F.col("_lons")).alias("lon"),
     )
 
 
@@ -121,6 +124,8 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
         "r_full",
         F.greatest(F.col("zx") - cx0, cx1 - F.col("zx"), F.col("zy") - cy0, cy1 - F.col("zy"), F.lit(0)),
     )
+    stage_root(centres.sparkSession)  # names a checkpoint folder in local sessions without one
+    zones = zones.checkpoint()  # every search below starts from here, not from the outlines
 
     settled_parts = []
     pending = zones
@@ -146,7 +151,6 @@ def nearest_stations(centres: DataFrame, stations: DataFrame, k: int = 3) -> Dat
         done_cond = (F.col("r_full") <= r) | (
             (F.col("_found") >= k) & (F.col("_kth") < F.lit(r * size * (1 - _BOUND_SLACK)))
         )
-        stage_root(centres.sparkSession)  # names a checkpoint folder in local sessions without one
         judged = judged.withColumn("_done", done_cond).checkpoint()
         settled_parts.append(judged.filter("_done").select(
             "zone", F.col("rank").cast("int"), "station", "distance"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raincab.functions.text import parse_weather_csv
-from raincab.operators import analysis, weather
+from raincab.operators import analysis, geo, weather
 from raincab.plans import incremental, rain_reports, station_reports, study_run, trip_reports, weather_reports
 from raincab.plans.sql_views import join_in_sql
 from raincab.sources import tables
@@ -108,3 +108,14 @@ def test_lookup_output_is_replaced_and_kept_lines_are_appended(spark, sf001):
         lines = weather_reports.keep_used_station_lines(spark, sf001, kept).count()
         assert spark.read.text(lookup).count() == rows
         assert spark.read.text(kept).count() == run * lines
+
+
+def test_zone_centres_read_each_outline_once(spark):
+    outline = F.format_string("MULTIPOLYGON (((0 %d, 2 1, 2 4, 0 0)))", F.col("id") - 2)
+    shapes = spark.range(1).select(
+        F.col("id").cast("int").alias("object_id"), F.lit(7).alias("location_id"), outline.alias("geometry_wkt")
+    )
+    centres = geo.located_centres(geo.zone_centres(shapes))
+    assert [tuple(r) for r in centres.collect()] == [(0, 1.0, 1.0)]
+    plan = centres._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2  # one for the latitudes, one for the longitudes
