@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincab.sources.stages import SUCCESS_MARKER, is_complete, join_path
+from raincab.sources.stages import SUCCESS_MARKER, is_complete, join_path, write_parquet
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -58,15 +58,14 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the newest committed version (below ``before``), or no rows with ``schema``."""
+    """Rows of the newest committed version (below ``before``), or no rows; ``schema`` is that of the table."""
     v = latest_version(spark, root, before)
     if v is None:
         return spark.createDataFrame([], schema)
-    return read_version(spark, root, v)
+    return spark.read.schema(schema).parquet(version_path(root, v))
 
 
 def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     """Commit ``df`` as ``version`` (replacing an unfinished or equal earlier write); returns it read back."""
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_parquet(df, path)

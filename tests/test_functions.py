@@ -23,6 +23,12 @@ def test_split_drops_trailing_empty_fields(spark):
     assert all(r.x is None for r in out)
 
 
+def test_split_drops_commas_before_a_line_break_too(spark):
+    df = spark.createDataFrame([("a,b,,\r",), ("a,b,\n",), ("a,b,, ",), ("a,b\r",), (None,)], "line string")
+    got = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+    assert got == [["a", "b\r"], ["a", "b\n"], ["a", "b", "", " "], ["a", "b\r"], None]
+
+
 def test_timestamp_needs_a_time_part(spark):
     df = spark.createDataFrame(
         [("2018-03-01 10:00:00",), ("2018-03-01",), ("2018-02-30 10:00:00",), ("garbage",), (None,)], "t string"

@@ -7,6 +7,7 @@ import decimal
 import os
 import tempfile
 
+from raincab.sources import versions
 from raincab.sources.sinks import (
     append_lines,
     read_joined,
@@ -85,3 +86,15 @@ def test_points_station_list_and_joined(spark):
     text = "".join(open(os.path.join(jpath, f)).read() for f in os.listdir(jpath) if f.startswith("part-"))
     assert "NULL" in text and "1.0E-5" in text
     assert read_joined(spark, jpath).collect() == joined.collect()
+
+
+def test_opening_a_stored_version_starts_no_job(spark):
+    root = os.path.join(tempfile.mkdtemp(), "table")
+    spark.sparkContext.setJobGroup("write a version", "")
+    versions.write_version(spark.range(3), root, 0)
+    written = len(spark.sparkContext.statusTracker().getJobIdsForGroup("write a version"))
+    spark.sparkContext.setJobGroup("open a version", "")
+    stored = versions.read_latest(spark, root, "id bigint")
+    opened = len(spark.sparkContext.statusTracker().getJobIdsForGroup("open a version"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (written, opened) == (1, 0) and sorted(r.id for r in stored.collect()) == [0, 1, 2]
