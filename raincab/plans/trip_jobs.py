@@ -9,6 +9,8 @@ reads that table with partition pruning instead of rescanning the raw files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,19 @@ from raincab.operators import trips as T
 from raincab.sources.stages import join_path, write_parquet
 
 
-def tagged_trip_lines(lines: DataFrame, **limits) -> DataFrame:
-    """One narrow row per distinct trip line with its class; text kept for rejects only."""
-    tagged = T.tag_trip_lines(lines, **limits).select(
+TYPED_COLUMNS = ["pickup", "dropoff", "day", "zone", "minutes", "passengers", "distance", "fare", "tip", "month"]
+
+
+def tagged_trip_lines(lines: DataFrame, typed: Sequence[str] = TYPED_COLUMNS, **limits) -> DataFrame:
+    """One narrow row per distinct trip line with its class; text kept for rejects only.
+
+    ``typed`` names the typed trip columns to keep.  Every line is checked in full
+    whichever they are, but fewer columns make the removal of copies cheaper.
+    """
+    month = F.when(F.col("line_class") == T.KEPT, month_start(F.col("day")))
+    tagged = T.tag_trip_lines(lines, **limits).withColumn("month", month).select(
         "source_file", "line_no", "line_class", "reason",
-        F.when(F.col("line_class") == T.REJECTED, F.col("line")).alias("line"),
-        "pickup", "dropoff", "day", "zone", "minutes", "passengers", "distance", "fare", "tip",
-        F.when(F.col("line_class") == T.KEPT, month_start(F.col("day"))).alias("month"),
+        F.when(F.col("line_class") == T.REJECTED, F.col("line")).alias("line"), *typed,
     )
     return T.distinct_lines(tagged)
 
@@ -35,8 +43,8 @@ def stage_trip_lines(lines: DataFrame, out_dir: str, **limits) -> DataFrame:
 
 
 def kept_trips(tagged: DataFrame) -> DataFrame:
-    """Valid trips from a classified table (one row per line)."""
-    return tagged.filter(F.col("line_class") == T.KEPT).select(*T.CLEAN_COLUMNS)
+    """Valid trips from a classified table (one row per line), with the trip columns that it keeps."""
+    return tagged.filter(F.col("line_class") == T.KEPT).select(*[c for c in T.CLEAN_COLUMNS if c in tagged.columns])
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:

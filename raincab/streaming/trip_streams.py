@@ -43,11 +43,17 @@ CLOCK_SCHEMA = "clock timestamp_ntz, deliveries bigint"
 CLOSE_AFTER_DAYS = 91
 
 
-def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, **limits) -> tuple[DataFrame, DataFrame]:
-    """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags and the files."""
+def _classify_batch(
+    batch: DataFrame, batch_id: int, out_dir: str, typed: list[str], **limits
+) -> tuple[DataFrame, DataFrame]:
+    """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags and the files.
+
+    Of the typed trip columns, the ledger keeps only ``typed``: those that the stream sums.
+    """
     ledger = join_path(out_dir, "ledger")
     files = batch_files(batch, ledger, batch_id)
-    tagged = record_lines(tagged_trip_lines(fresh_lines(batch, files, ledger, batch_id), **limits), ledger, batch_id)
+    tagged = tagged_trip_lines(fresh_lines(batch, files, ledger, batch_id), typed, **limits)
+    tagged = record_lines(tagged, ledger, batch_id)
     rejected_lines(tagged).write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "trip_rejects"), batch_id))
     return tagged, files
 
@@ -56,7 +62,8 @@ def zone_day_batch(out_dir: str, **limits):
     """The ``foreachBatch`` commit of the zone-day stream."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        tagged, _ = _classify_batch(batch, batch_id, out_dir, **limits)
+        summed = ["day", "zone", "minutes", "passengers", "distance", "fare", "tip"]
+        tagged, _ = _classify_batch(batch, batch_id, out_dir, summed, **limits)
         delta = T.zone_day_totals(kept_trips(tagged))
         root = join_path(out_dir, "zone_day")
         current = versions.read_latest(batch.sparkSession, root, ZONE_DAY_SCHEMA, before=batch_id)
@@ -103,7 +110,7 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged, files = _classify_batch(batch, batch_id, out_dir, **limits)
+        tagged, files = _classify_batch(batch, batch_id, out_dir, ["day", "minutes"], **limits)
         delivered = files.join(arrivals, "source_file").select(
             "source_file", "is_new", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
         )
