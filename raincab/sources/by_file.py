scheduled_study_refresh: find new files once and shuffle their lines once

Symptom: Storing newly delivered lines by file read every line three times and shuffled the full text twice.
Evidence: With 351,107 trip lines, the job that stores them read 702,214 rows in 6 stages and shuffled 40.9 MB. It searched for the new files again, though their names were known, and joined them to the lines by a shuffle.
Fix: The names already found are sent to all tasks, so lines are filtered while they are read and shuffled only to be stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 976 s, shuffle 5.49 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.99 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 290 -> 290 MB; at 6 GB of input CPU 4114 -> 3237 s, shuffle 31.06 -> 19.05 GB, spill 0.00 -> 0.00 GB, read 16.47 -> 16.37 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1227 -> 1019 s, shuffle 5.49 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.99 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 290 -> 290 MB.

@@ -28,12 +28,13 @@ def store_by_file(spark: SparkSession, lines: DataFrame, folder: str) -> tuple[D
     new = lines.select("source_file").distinct().join(known, "source_file", "left_anti")
     found = [r.source_file for r in new.collect()]
     if found or versions.latest_version(spark, names) is None:
+        added = spark.createDataFrame([(f,) for f in sorted(found)], "source_file string")
         part = F.floor(F.col("line_no") / LINES_PER_PART)
-        rows = lines.join(new, "source_file", "left_semi").repartition("source_file", part)
+        # The names are few, so the lines are shuffled only once, by file.
+        rows = lines.join(F.broadcast(added), "source_file", "left_semi").repartition("source_file", part)
         writer = rows.select("line_no", "line", "source_file").write.mode("overwrite").partitionBy("source_file")
         writer.option("partitionOverwriteMode", "dynamic").parquet(join_path(folder, "lines"))
         version = versions.latest_version(spark, names)
-        added = spark.createDataFrame([(f,) for f in sorted(found)], "source_file string")
         versions.write_version(known.unionByName(added), names, 0 if version is None else version + 1)
     stored = spark.read.schema(LINES_SCHEMA).parquet(join_path(folder, "lines"))
     return stored.select("source_file", "line_no", "line"), versions.read_latest(spark, names, "source_file string")

@@ -85,6 +85,21 @@ def test_only_the_folders_of_due_files_are_opened(spark, tmp_path):
     assert files.count() == 4 and again.filter("source_file IN ('new.csv', 'f0.csv')").count() == 3
 
 
+def test_new_lines_are_read_once_for_their_files_and_once_to_be_stored(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    rows = [(f"f{i % 3}.csv", i // 3, f"made-up line {i}") for i in range(30)] * 2  # every row comes twice
+
+    def note(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(note), "source_file string, line_no bigint, line string")
+    stored, files = store_by_file(spark, lines, str(tmp_path / "raw"))
+    assert read.value == 2 * len(rows)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
+    assert sorted(r.source_file for r in files.collect()) == ["f0.csv", "f1.csv", "f2.csv"]
+
+
 def test_incremental_runs_are_idempotent_and_end_equal(spark, sf001):
     lines = tables.trip_lines(spark, sf001)
     arrivals = tables.file_arrivals(spark, sf001)
