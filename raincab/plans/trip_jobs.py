streaming_closed_city_days: take a batch's files and totals from one pass

Symptom: Every batch read its lines four times: to list the files they came from, to classify them, to quarantine rejects and to add up the days.
Evidence: With 3,510,524 lines in 36 files, the query read 21.07 million rows. Listing the files and adding up the days took 10.0 CPU seconds.
Fix: Lines are classified first, then counted by file, class and day. The files and the day totals come from these few counts. Only if a file was delivered before are its new lines told apart and counted again.
Effect: at 1 GB of input CPU 1071 -> 1104 s, shuffle 2.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3978 -> 3787 s, shuffle 14.84 -> 14.90 GB, spill 11.51 -> 11.51 GB, read 27.10 -> 17.19 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1097 -> 951 s, shuffle 2.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.88 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -42,9 +42,10 @@ def stage_trip_lines(lines: DataFrame, out_dir: str, **limits) -> DataFrame:
     return write_parquet(tagged_trip_lines(lines, **limits), path, partition_by=["line_class"])
 
 
-def kept_trips(tagged: DataFrame) -> DataFrame:
-    """Valid trips from a classified table (one row per line), with the trip columns that it keeps."""
-    return tagged.filter(F.col("line_class") == T.KEPT).select(*[c for c in T.CLEAN_COLUMNS if c in tagged.columns])
+def kept_trips(tagged: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Valid trips from a classified table, with the trip columns that it keeps and its ``extra`` columns."""
+    kept = [c for c in T.CLEAN_COLUMNS if c in tagged.columns]
+    return tagged.filter(F.col("line_class") == T.KEPT).select(*kept, *extra)
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:

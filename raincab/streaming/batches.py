@@ -57,18 +57,18 @@ def fresh_lines(batch: DataFrame, files: DataFrame, ledger_root: str, batch_id:
     """Lines of the batch that no earlier batch recorded in the ledger.
 
     ``files`` are the batch's files from ``batch_files``.  Only the earlier batches
-    that brought some of them too are opened; mostly there are none.
+    that brought some of them too are opened; mostly there are none, and ``batch``
+    is returned as it is.
     """
     spark = batch.sparkSession
-    lines = batch.select("source_file", "line_no", "line")
     again = files.filter(~F.col("is_new")).select("source_file")
     before = versions.read_latest(spark, join_path(ledger_root, "files"), FILES_SCHEMA, before=batch_id)
     opened = before.join(again, "source_file", "left_semi").select("batch").distinct().collect()
     if not opened:
-        return lines
+        return batch
     folders = [batch_folder(join_path(ledger_root, "lines"), r.batch) for r in opened]
     seen = spark.read.schema(batch.select(*LINE_KEY).schema).parquet(*folders)
-    return lines.join(seen.join(again, "source_file", "left_semi"), LINE_KEY, "left_anti")
+    return batch.join(seen.join(again, "source_file", "left_semi"), LINE_KEY, "left_anti")
 
 
 def record_lines(lines: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from raincab.operators import trips as T
 from raincab.plans.trip_jobs import kept_trips, rejected_lines, tagged_trip_lines
 from raincab.sources import versions
-from raincab.sources.stages import join_path, path_exists
+from raincab.sources.stages import join_path, path_exists, write_parquet
 from raincab.streaming.batches import (
     add_totals,
     batch_files,
@@ -43,19 +43,42 @@ CLOCK_SCHEMA = "clock timestamp_ntz, deliveries bigint"
 CLOSE_AFTER_DAYS = 91
 
 
-def _classify_batch(
-    batch: DataFrame, batch_id: int, out_dir: str, typed: list[str], **limits
-) -> tuple[DataFrame, DataFrame]:
-    """Tag the batch's new lines, store them as the ledger, quarantine rejects; returns the stored tags and the files.
+def _classify_batch(batch: DataFrame, batch_id: int, out_dir: str, typed: list[str], **limits) -> DataFrame:
+    """Tag the batch's new lines, store them as the ledger and quarantine rejects; returns the stored tags.
 
     Of the typed trip columns, the ledger keeps only ``typed``: those that the stream sums.
     """
     ledger = join_path(out_dir, "ledger")
     files = batch_files(batch, ledger, batch_id)
-    tagged = tagged_trip_lines(fresh_lines(batch, files, ledger, batch_id), typed, **limits)
-    tagged = record_lines(tagged, ledger, batch_id)
+    lines = fresh_lines(batch.select("source_file", "line_no", "line"), files, ledger, batch_id)
+    tagged = record_lines(tagged_trip_lines(lines, typed, **limits), ledger, batch_id)
+    _quarantine(tagged, batch_id, out_dir)
+    return tagged
+
+
+def _quarantine(tagged: DataFrame, batch_id: int, out_dir: str) -> None:
     rejected_lines(tagged).write.mode("overwrite").parquet(batch_folder(join_path(out_dir, "trip_rejects"), batch_id))
-    return tagged, files
+
+
+def _count_by_file(batch: DataFrame, batch_id: int, out_dir: str, **limits) -> tuple[DataFrame, DataFrame]:
+    """Tag, store and quarantine the batch's lines; returns the new ones' counts by file, class and day, and the files.
+
+    One pass over the stored lines gives both.  The ledger also takes lines that an earlier
+    batch brought; only if there are such files are the new lines told apart and counted again.
+    """
+    ledger = join_path(out_dir, "ledger")
+    tagged = record_lines(tagged_trip_lines(batch, ["day", "minutes"], **limits), ledger, batch_id)
+
+    def counted(lines: DataFrame, name: str) -> DataFrame:
+        sums = [F.count(F.lit(1)).alias("rides"), F.sum("minutes").alias("minutes")]
+        counts = lines.groupBy("source_file", "line_class", "day").agg(*sums)
+        return write_parquet(counts, batch_folder(join_path(out_dir, name), batch_id))
+
+    counts = counted(tagged, "file_days")
+    files = batch_files(counts, ledger, batch_id)
+    new = fresh_lines(tagged, files, ledger, batch_id)
+    _quarantine(new, batch_id, out_dir)
+    return counts if new is tagged else counted(new, "new_file_days"), files
 
 
 def zone_day_batch(out_dir: str, **limits):
@@ -63,7 +86,7 @@ def zone_day_batch(out_dir: str, **limits):
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         summed = ["day", "zone", "minutes", "passengers", "distance", "fare", "tip"]
-        tagged, _ = _classify_batch(batch, batch_id, out_dir, summed, **limits)
+        tagged = _classify_batch(batch, batch_id, out_dir, summed, **limits)
         delta = T.zone_day_totals(kept_trips(tagged))
         root = join_path(out_dir, "zone_day")
         current = versions.read_latest(batch.sparkSession, root, ZONE_DAY_SCHEMA, before=batch_id)
@@ -110,19 +133,17 @@ def city_day_late_batch(out_dir: str, arrivals: DataFrame, close_after_days: int
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged, files = _classify_batch(batch, batch_id, out_dir, ["day", "minutes"], **limits)
+        counts, files = _count_by_file(batch, batch_id, out_dir, **limits)
         delivered = files.join(arrivals, "source_file").select(
             "source_file", "is_new", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
         )
-        trips = kept_trips(tagged).select("source_file", "day", "minutes").join(
-            F.broadcast(delivered), "source_file", "left"
-        )
+        trips = kept_trips(counts, ["rides"]).join(F.broadcast(delivered), "source_file", "left")
         closes = F.date_add(F.col("day"), close_after_days).cast("timestamp_ntz")
         on_time = F.coalesce(F.col("arrived_at") < closes, F.lit(False))
         delta = trips.groupBy("day").agg(
-            F.count_if(on_time).cast("bigint").alias("rides"),
-            F.sum(F.when(on_time, F.col("minutes")).otherwise(F.lit(0))).cast("bigint").alias("minutes"),
-            F.count_if(~on_time).cast("bigint").alias("late_rides"),
+            F.sum(F.when(on_time, F.col("rides")).otherwise(F.lit(0))).alias("rides"),
+            F.sum(F.when(on_time, F.col("minutes")).otherwise(F.lit(0))).alias("minutes"),
+            F.sum(F.when(on_time, F.lit(0)).otherwise(F.col("rides"))).alias("late_rides"),
         )
         state_root = join_path(out_dir, "city_day")
         clock_root = join_path(out_dir, "clock")
